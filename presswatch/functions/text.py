@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("string")
-def _shortest_decimal(values: pd.Series) -> pd.Series:
-    out = [
-        None if v is None or pd.isna(v) else np.format_float_positional(v, unique=True, trim="-")
-        for v in values
-    ]
-    return pd.Series(out, dtype=object)
+def _shortest_decimal_udf():
+    # Built inside a function so Spark ships it by value: executors need only numpy and pandas.
+    def shortest(values: pd.Series) -> pd.Series:
+        out = [
+            None if v is None or pd.isna(v) else np.format_float_positional(v, unique=True, trim="-")
+            for v in values
+        ]
+        return pd.Series(out, dtype=object)
+
+    return pandas_udf(shortest, "string")
 
 
 def shortest_decimal(col: Column | str) -> Column:
@@ -27,7 +30,7 @@ def shortest_decimal(col: Column | str) -> Column:
     UDF.  It is applied to aggregated cells only.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return _shortest_decimal(c)
+    return _shortest_decimal_udf()(c)
 
 
 def country_label(country: Column | str, tone: Column | str) -> Column:

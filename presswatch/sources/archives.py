@@ -90,33 +90,12 @@ def describe_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def _entry_lines(text: str) -> list[str]:
-    parts = text.split("\n")
-    last = parts.pop()
-    lines = [p[:-1] if p.endswith("\r") else p for p in parts]
-    if last:
-        lines.append(last)
-    return lines
-
-
-def _read_archive(path: str, content: bytes) -> list[tuple]:
-    rows: list[tuple] = []
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        for info in zf.infolist():
-            if info.is_dir():
-                continue
-            data = zf.read(info)
-            if not data:
-                rows.append((path, info.filename, None, None, 0))
-                continue
-            text = data.decode("utf-8", errors="replace")
-            for no, line in enumerate(_entry_lines(text), start=1):
-                rows.append((path, info.filename, no, line, len(data)))
-    return rows
-
-
 def _unzip(on_error: str):
-    names = [f.name for f in schemas.ARCHIVE_LINES.fields]
+    """The executor-side function of ``unzip_lines``.
+
+    Everything it calls is defined inside it, so Spark ships it by value and
+    executors need only the standard library and pyarrow.
+    """
     arrow_schema = pa.schema(
         [
             ("path", pa.string()),
@@ -126,9 +105,35 @@ def _unzip(on_error: str):
             ("entry_size", pa.int64()),
         ]
     )
+    limit = LINES_PER_BATCH
+
+    def entry_lines(text: str) -> list[str]:
+        # LF ends a line and a CR just before it is dropped; the empty rest after
+        # a final LF is no line, a last line without LF is one.
+        parts = text.split("\n")
+        last = parts.pop()
+        lines = [p[:-1] if p.endswith("\r") else p for p in parts]
+        if last:
+            lines.append(last)
+        return lines
+
+    def read_archive(path: str, content: bytes) -> list[tuple]:
+        rows: list[tuple] = []
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            for info in zf.infolist():
+                if info.is_dir():
+                    continue
+                data = zf.read(info)
+                if not data:
+                    rows.append((path, info.filename, None, None, 0))
+                    continue
+                text = data.decode("utf-8", errors="replace")
+                for no, line in enumerate(entry_lines(text), start=1):
+                    rows.append((path, info.filename, no, line, len(data)))
+        return rows
 
     def flush(buf: list[tuple]) -> pa.RecordBatch:
-        cols = list(zip(*buf)) if buf else [[] for _ in names]
+        cols = list(zip(*buf))
         return pa.RecordBatch.from_arrays(
             [pa.array(list(c), type=arrow_schema.field(i).type) for i, c in enumerate(cols)],
             schema=arrow_schema,
@@ -142,14 +147,14 @@ def _unzip(on_error: str):
             for i, path in enumerate(paths):
                 content = contents[i].as_py() or b""
                 try:
-                    rows = _read_archive(path, content)
+                    rows = read_archive(path, content)
                 except Exception as exc:  # a truncated or corrupt archive
                     if on_error == "fail":
                         raise RuntimeError(f"unreadable feed archive {path}: {exc!r}") from exc
                     rows = [(path, None, None, None, None)]
                 for row in rows:
                     buf.append(row)
-                    if len(buf) >= LINES_PER_BATCH:
+                    if len(buf) >= limit:
                         yield flush(buf)
                         buf = []
         if buf:
