@@ -195,6 +195,52 @@ def load_mentions(listing: DataFrame, media: DataFrame, mentions_location: str,
     sinks.sink_append(laid, mentions_location, partition_by=("MentionDate",))
 
 
+# Reference SQL (DuckDB) of the ingest queries over the typed feed tables.
+DAY_OF_INT_SQL = "CASE WHEN length(CAST({x} AS VARCHAR)) = 8 THEN try_strptime(CAST({x} AS VARCHAR), '%Y%m%d')::DATE END"
+
+EVENT_COLUMNS_SQL = (
+    "GlobalEventID, " + DAY_OF_INT_SQL.format(x="Day") + " AS Day, Actor1Code, Actor1Name, Actor1CountryCode, "
+    "Actor1Geo_CountryCode, Actor2Code, Actor2CountryCode, Actor2Geo_CountryCode"
+)
+
+
+def events_sql(condition: str) -> str:
+    return f"SELECT {EVENT_COLUMNS_SQL} FROM event_export e WHERE {condition}"
+
+
+EVENTS_SHORT_SQL = (
+    "SELECT GlobalEventID, " + DAY_OF_INT_SQL.format(x="Day") + " AS Day, Actor1Code, Actor1Name, "
+    "Actor1CountryCode, Actor1Geo_CountryCode FROM event_export"
+)
+
+MENTIONS_FROM_FEED_SQL = """
+SELECT m.GlobalEventID, m.MentionIdentifier, m.MentionDocTone,
+       CASE WHEN length(CAST(m.MentionTimeDate AS VARCHAR)) = 14
+            THEN try_strptime(substr(CAST(m.MentionTimeDate AS VARCHAR), 1, 8), '%Y%m%d')::DATE END AS MentionDate,
+       s.FIPSCountryCode AS CountryCode
+FROM event_mentions m JOIN media_sources s ON m.MentionSourceName = s.DomainName
+WHERE m.MentionType = 1
+"""
+
+MENTIONS_SHORT_SQL = """
+SELECT m.GlobalEventID, try_strptime(CAST(m.MentionTimeDate AS VARCHAR), '%Y%m%d%H%M%S') AS MentionTimeDate,
+       m.MentionType, f.country AS FIPSCountryCode, m.MentionDocTone
+FROM event_mentions m
+LEFT JOIN (SELECT DomainName, MIN(FIPSCountryCode) AS country FROM media_sources GROUP BY DomainName) f
+       ON m.MentionSourceName = f.DomainName
+"""
+
+PARSE_FEED_INSTANTS_SQL = """
+SELECT GlobalEventID,
+       try_strptime(CAST(MentionTimeDate AS VARCHAR), '%Y%m%d%H%M%S') AS mention_instant,
+       CASE WHEN length(CAST(MentionTimeDate AS VARCHAR)) = 14
+            THEN try_strptime(substr(CAST(MentionTimeDate AS VARCHAR), 1, 8), '%Y%m%d')::DATE END AS mention_day,
+       try_strptime(CAST(EventTimeDate AS VARCHAR), '%Y%m%d%H%M%S') AS event_instant
+FROM event_mentions
+"""
+
+DEDUPE_MENTIONS_SQL = "SELECT DISTINCT * FROM event_mentions"
+
 # ---------------------------------------------------------------- stored tables
 
 

@@ -17,7 +17,7 @@ from presswatch.functions.text import count_label, country_label
 from presswatch.functions.tones import FIXED_TONE_EDGES, tone_class
 from presswatch.operators import analytics
 from presswatch.operators.filters import filter_day, filter_day_range, filter_tone_class
-from presswatch.plans.opinions import daily_opinions_frame
+from presswatch.plans.opinions import CELLS_CTE, daily_opinions_frame
 
 QUANTILE_PROBS = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
 
@@ -116,6 +116,49 @@ DEFAULT_TONE_CLASS = 1
 DEFAULT_DAY = "2025-10-05"
 DEFAULT_RANGE = ("2025-10-01", "2025-11-01")
 
+# Reference SQL (DuckDB) of the map views over the default parameters.
+TONE_CLASS_SQL = "CASE WHEN AvgTone IS NULL THEN NULL WHEN AvgTone < -6 THEN 0 WHEN AvgTone < 0 THEN 1 WHEN AvgTone < 2 THEN 2 WHEN AvgTone < 7 THEN 3 ELSE 4 END"
+
+TONE_CLASSES_SQL = f"{CELLS_CTE} SELECT day, country, AvgTone, {TONE_CLASS_SQL} AS tone_class FROM cells"
+
+COUNTRIES_IN_TONE_CLASS_SQL = (
+    f"{CELLS_CTE} SELECT day, country, AvgTone, Num_Mentions FROM cells WHERE {TONE_CLASS_SQL} = {DEFAULT_TONE_CLASS}"
+)
+
+DAILY_TONE_QUANTILES_SQL = f"""{CELLS_CTE}
+""" + "\nUNION ALL\n".join(
+    f"SELECT day, CAST({p} AS DOUBLE) AS p, CAST(ceil(quantile_cont(AvgTone, {p})) AS BIGINT) AS edge "
+    "FROM cells WHERE AvgTone IS NOT NULL GROUP BY day"
+    for p in QUANTILE_PROBS
+)
+
+DAILY_MAX_MENTIONS_SQL = f"{CELLS_CTE} SELECT day, MAX(Num_Mentions) AS max_mentions FROM cells GROUP BY day"
+
+BAR_SCALE_SQL = f"""{CELLS_CTE}
+SELECT day, country, Num_Mentions, Num_Mentions / MAX(Num_Mentions) OVER (PARTITION BY day) AS bar FROM cells
+"""
+
+SORT_COUNTRIES_SQL = f"""{CELLS_CTE}
+SELECT day, country, Num_Mentions, AvgTone,
+       CAST(row_number() OVER (PARTITION BY day ORDER BY country ASC NULLS LAST) AS INTEGER) AS position
+FROM cells
+"""
+
+DAILY_SORTED_TONES_SQL = f"""{CELLS_CTE}
+SELECT day, list_sort(list(AvgTone) FILTER (WHERE AvgTone IS NOT NULL)) AS tones FROM cells GROUP BY day
+"""
+
+FORMAT_DAYS_SQL = f"""{CELLS_CTE}
+SELECT DISTINCT day, strftime(day, '%Y%m%d') AS day_key, strftime(day, '%a %b %d %Y') AS heading FROM cells
+"""
+
+MENTION_GEOGRAPHY_SQL = f"""{CELLS_CTE}
+SELECT day, country, Num_Mentions, Num_Mentions / SUM(Num_Mentions) OVER (PARTITION BY day) AS share
+FROM cells WHERE day >= DATE '{DEFAULT_RANGE[0]}' AND day < DATE '{DEFAULT_RANGE[1]}'
+"""
+
+DAY_SNAPSHOT_SQL = f"{CELLS_CTE} SELECT day, country, Num_Mentions, AvgTone FROM cells WHERE day = DATE '{DEFAULT_DAY}'"
+
 
 def tone_classes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tone_classes(daily_opinions_frame(spark, tables_dir))

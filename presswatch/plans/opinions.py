@@ -256,8 +256,14 @@ def approx_mention_tone_quantiles(mentions: DataFrame, media: DataFrame, events:
     return agg.weighted_quantile_parts(joined, OPINION_KEYS, "tone")
 
 
-DAILY_OPINIONS_SQL = """
-SELECT try_strptime(substr(CAST(m.MentionTimeDate AS VARCHAR), 1, 8), '%Y%m%d')::DATE AS day,
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what each job returns; the tests compare the jobs with it.
+
+MENTION_DAY_SQL = "CASE WHEN length(CAST(m.MentionTimeDate AS VARCHAR)) = 14 THEN try_strptime(substr(CAST(m.MentionTimeDate AS VARCHAR), 1, 8), '%Y%m%d')::DATE END"
+MENTION_INSTANT_SQL = "try_strptime(CAST(m.MentionTimeDate AS VARCHAR), '%Y%m%d%H%M%S')"
+
+DAILY_OPINIONS_SQL = f"""
+SELECT {MENTION_DAY_SQL} AS day,
        s.FIPSCountryCode AS country,
        COUNT(*) AS Num_Mentions,
        AVG(m.MentionDocTone) AS AvgTone
@@ -268,6 +274,97 @@ WHERE m.MentionType = 1
 GROUP BY 1, 2
 """
 
+DAILY_OPINIONS_TRUNCATED_SQL = f"""
+SELECT {MENTION_DAY_SQL} AS day,
+       s.FIPSCountryCode AS country,
+       COUNT(*) AS Num_Mentions,
+       AVG(trunc(m.MentionDocTone)) AS AvgTone
+FROM event_mentions m
+JOIN media_sources s ON m.MentionSourceName = s.DomainName
+JOIN event_export e ON e.GlobalEventID = m.GlobalEventID AND e.Actor1Code = 'USAGOV'
+WHERE m.MentionType = 1
+GROUP BY 1, 2
+"""
+
+DAILY_OPINIONS_SEMI_SQL = f"""
+SELECT {MENTION_DAY_SQL} AS day,
+       s.FIPSCountryCode AS country,
+       COUNT(*) AS Num_Mentions,
+       AVG(m.MentionDocTone) AS AvgTone
+FROM event_mentions m
+JOIN media_sources s ON m.MentionSourceName = s.DomainName
+WHERE m.MentionType = 1
+  AND EXISTS (SELECT 1 FROM event_export e WHERE e.GlobalEventID = m.GlobalEventID AND e.Actor1Code = 'USAGOV')
+GROUP BY 1, 2
+"""
+
+PRESET_CONDITIONS_SQL = {
+    "code": "e.Actor1Code = 'USAGOV'",
+    "code_or_country": "(e.Actor1Code = 'USAGOV' OR (e.Actor1Code = 'GOV' AND e.Actor1CountryCode = 'USA'))",
+    "geo": "(e.Actor1Code = 'GOV' AND e.Actor1Geo_CountryCode = 'US')",
+    "name_geo": "(e.Actor1Code = 'GOV' AND e.Actor1Geo_CountryCode = 'US' AND e.Actor1Name = 'PRESIDENT')",
+    "code_or_geo": "(e.Actor1Code = 'USAGOV' OR (e.Actor1Code = 'GOV' AND e.Actor1Geo_CountryCode = 'US'))",
+}
+
+DAILY_OPINIONS_BY_PRESET_SQL = "\nUNION ALL\n".join(
+    f"""
+SELECT '{name}' AS preset, {MENTION_DAY_SQL} AS day, s.FIPSCountryCode AS country,
+       COUNT(*) AS Num_Mentions, AVG(m.MentionDocTone) AS AvgTone
+FROM event_mentions m
+JOIN media_sources s ON m.MentionSourceName = s.DomainName
+JOIN event_export e ON e.GlobalEventID = m.GlobalEventID AND {cond}
+WHERE m.MentionType = 1
+GROUP BY 1, 2, 3
+"""
+    for name, cond in PRESET_CONDITIONS_SQL.items()
+)
+
+NOTEBOOK_MENTIONS_SQL = """
+SELECT m.*, f.country AS first_country
+FROM event_mentions m
+LEFT JOIN (SELECT DomainName, MIN(FIPSCountryCode) AS country FROM media_sources GROUP BY DomainName) f
+       ON m.MentionSourceName = f.DomainName
+WHERE m.MentionType = 1 AND m.MentionTimeDate BETWEEN {start} AND {end}
+  AND EXISTS (SELECT 1 FROM event_export e WHERE e.GlobalEventID = m.GlobalEventID AND e.Actor1Code = 'USAGOV')
+"""
+
+
+def worldwide_opinion_sql(start: int, end: int) -> str:
+    return f"""
+SELECT first_country AS country, COUNT(*) AS Num_Mentions, AVG(MentionDocTone) AS AvgTone
+FROM ({NOTEBOOK_MENTIONS_SQL.format(start=start, end=end)}) q
+GROUP BY 1
+"""
+
+
+def country_moving_opinion_sql(country: str, start: int, end: int) -> str:
+    return f"""
+WITH q AS ({NOTEBOOK_MENTIONS_SQL.format(start=start, end=end)}),
+     b AS (SELECT time_bucket(INTERVAL 12 HOUR, try_strptime(CAST(MentionTimeDate AS VARCHAR), '%Y%m%d%H%M%S')) AS b, MentionDocTone
+           FROM q WHERE first_country = '{country}')
+SELECT b - k * INTERVAL 12 HOUR AS Date, COUNT(*) AS NumberOfMentions, AVG(MentionDocTone) AS AvgDocTone
+FROM b CROSS JOIN (VALUES (0), (1)) t(k)
+GROUP BY 1
+"""
+
+
+SLIDING_OPINION_BY_COUNTRY_SQL = f"""
+WITH j AS (
+  SELECT time_bucket(INTERVAL 12 HOUR, {MENTION_INSTANT_SQL}) AS b, s.FIPSCountryCode AS country, m.MentionDocTone AS tone
+  FROM event_mentions m
+  JOIN media_sources s ON m.MentionSourceName = s.DomainName
+  JOIN event_export e ON e.GlobalEventID = m.GlobalEventID AND e.Actor1Code = 'USAGOV'
+  WHERE m.MentionType = 1
+)
+SELECT b - k * INTERVAL 12 HOUR AS window_start, b - k * INTERVAL 12 HOUR + INTERVAL 24 HOUR AS window_end,
+       country, COUNT(*) AS Num_Mentions, AVG(tone) AS AvgTone
+FROM j CROSS JOIN (VALUES (0), (1)) t(k)
+GROUP BY 1, 2, 3
+"""
+
+# The cells every map view starts from.
+CELLS_CTE = f"WITH cells AS ({DAILY_OPINIONS_SQL})"
+
 # ---------------------------------------------------------------- stored tables
 
 
@@ -316,6 +413,10 @@ DEFAULT_END = 20251130234500
 DEFAULT_COUNTRY = "US"
 
 
+WORLDWIDE_OPINION_SQL = worldwide_opinion_sql(DEFAULT_START, DEFAULT_END)
+COUNTRY_MOVING_OPINION_SQL = country_moving_opinion_sql(DEFAULT_COUNTRY, DEFAULT_START, DEFAULT_END)
+
+
 def worldwide_opinion_job(spark: SparkSession, tables_dir: str, start: int = DEFAULT_START, end: int = DEFAULT_END, closed: str = "both") -> DataFrame:
     t = feed(spark, tables_dir)
     return worldwide_opinion(t.event_mentions, t.media_sources, t.event_export, start, end, closed)

@@ -131,6 +131,47 @@ def validate_opinion_cells(cells: DataFrame, codes: DataFrame) -> DataFrame:
     return marked.select("Day", "Country", "Mention", "Avg", F.explode(problems).alias("problem"))
 
 
+# Reference SQL (DuckDB) of the reports.
+MEDIA_DOMAIN_CONFLICTS_SQL = """
+SELECT DomainName, list_sort(list(DISTINCT FIPSCountryCode) FILTER (WHERE FIPSCountryCode IS NOT NULL)) AS countries,
+       COUNT(*) AS listings
+FROM media_sources GROUP BY DomainName
+HAVING COUNT(DISTINCT FIPSCountryCode) >= 2
+"""
+
+UNKNOWN_DOMAINS_SQL = """
+SELECT MentionSourceName, COUNT(*) AS mentions
+FROM event_mentions m
+WHERE MentionType = 1 AND MentionSourceName IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM media_sources s WHERE s.DomainName = m.MentionSourceName)
+GROUP BY 1
+"""
+
+ORPHAN_MENTIONS_SQL = """
+SELECT CASE WHEN length(CAST(MentionTimeDate AS VARCHAR)) = 14
+            THEN try_strptime(substr(CAST(MentionTimeDate AS VARCHAR), 1, 8), '%Y%m%d')::DATE END AS day,
+       COUNT(*) AS total,
+       COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM event_export e WHERE e.GlobalEventID = m.GlobalEventID)) AS orphans
+FROM event_mentions m WHERE MentionType = 1
+GROUP BY 1
+"""
+
+VALIDATE_OPINION_CELLS_SQL = """
+WITH c AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY Day, Country) AS n,
+         CASE WHEN length(CAST(Day AS VARCHAR)) = 8 THEN try_strptime(CAST(Day AS VARCHAR), '%Y%m%d') END AS d
+  FROM opinion_cells
+)
+SELECT Day, Country, Mention, Avg, 'bad_day' AS problem FROM c WHERE d IS NULL
+UNION ALL
+SELECT Day, Country, Mention, Avg, 'bad_country' FROM c
+WHERE Country <> 'XXX' AND Country NOT IN (SELECT iso_alpha3 FROM country_codes WHERE iso_alpha3 IS NOT NULL)
+UNION ALL
+SELECT Day, Country, Mention, Avg, 'null_avg' FROM c WHERE Avg IS NULL
+UNION ALL
+SELECT Day, Country, Mention, Avg, 'repeated_key' FROM c WHERE n > 1
+"""
+
 # ---------------------------------------------------------------- stored tables
 
 

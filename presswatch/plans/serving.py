@@ -24,7 +24,7 @@ from presswatch.functions.tones import tone_class
 from presswatch.operators import aggregates as agg
 from presswatch.operators.countries import to_alpha2, to_alpha3
 from presswatch.operators.filters import filter_day_range, filter_int_day_range
-from presswatch.plans.opinions import daily_opinions_frame, feed
+from presswatch.plans.opinions import CELLS_CTE, daily_opinions_frame, feed
 
 MAX_UNIVERSE = 10_000
 
@@ -194,6 +194,43 @@ DEFAULT_DAY_KEY = "20251005"
 DEFAULT_MEASURE = "Tone"
 
 
+# Reference SQL (DuckDB) of the serving queries over the default parameters.
+_LO, _HI = (f"DATE '{d[:4]}-{d[4:6]}-{d[6:]}'" for d in DEFAULT_RANGE)
+
+OPINION_RECORDS_SQL = f"{CELLS_CTE} SELECT * FROM cells WHERE day >= {_LO} AND day < {_HI}"
+
+OPINION_RECORDS_V1_SQL = f"""
+SELECT Day, Country, Mention, Avg FROM opinion_cells
+WHERE Day >= {int(DEFAULT_RANGE[0])} AND Day < {int(DEFAULT_RANGE[1])}
+"""
+
+FIPS_ALPHA3_SQL = "COALESCE((SELECT c.iso_alpha3 FROM country_codes c WHERE c.fips_code = regexp_replace({x}, '[^\\p{{L}}]', '', 'g')), 'XXX')"
+ISO_ALPHA3_SQL = "COALESCE((SELECT MIN(c.iso_alpha3) FROM country_codes c WHERE c.iso_alpha2 = regexp_replace({x}, '[^\\p{{L}}]', '', 'g')), 'XXX')"
+
+RECODE_COUNTRIES_FIPS_SQL = f"""
+SELECT FIPSCountryCode, {FIPS_ALPHA3_SQL.format(x='FIPSCountryCode')} AS alpha3
+FROM (SELECT DISTINCT FIPSCountryCode FROM media_sources)
+"""
+
+RECODE_COUNTRIES_ISO_SQL = f"""
+SELECT FIPSCountryCode, {ISO_ALPHA3_SQL.format(x='FIPSCountryCode')} AS alpha3
+FROM (SELECT DISTINCT FIPSCountryCode FROM media_sources)
+"""
+
+ALPHA3_TO_ALPHA2_SQL = """
+SELECT Country, COALESCE((SELECT MIN(c.iso_alpha2) FROM country_codes c WHERE c.iso_alpha3 = Country), 'XX') AS alpha2
+FROM (SELECT DISTINCT Country FROM opinion_cells)
+"""
+
+PAYLOAD_ROWS_SQL = f"""{CELLS_CTE}
+SELECT strftime(day, '%Y%m%d') AS day_key, alpha3, SUM(Num_Mentions) AS frequency,
+       SUM(AvgTone * Num_Mentions) FILTER (WHERE AvgTone IS NOT NULL)
+         / SUM(Num_Mentions) FILTER (WHERE AvgTone IS NOT NULL) AS tone
+FROM (SELECT *, {FIPS_ALPHA3_SQL.format(x='country')} AS alpha3 FROM cells WHERE day >= {_LO} AND day < {_HI})
+GROUP BY 1, 2
+"""
+
+
 def _range_dates(start: str, end: str) -> tuple[dt.date, dt.date]:
     return parse_bound(start), parse_bound(end)
 
