@@ -208,6 +208,12 @@ def events_sql(condition: str) -> str:
     return f"SELECT {EVENT_COLUMNS_SQL} FROM event_export e WHERE {condition}"
 
 
+EVENTS_FROM_EXPORT_SQL = events_sql("e.Actor1Code = 'USAGOV'")
+EVENTS_ACTOR_CODE_OR_COUNTRY_SQL = events_sql("(e.Actor1Code = 'USAGOV' OR (e.Actor1Code = 'GOV' AND e.Actor1CountryCode = 'USA'))")
+EVENTS_ACTOR_GEO_SQL = events_sql("(e.Actor1Code = 'GOV' AND e.Actor1Geo_CountryCode = 'US')")
+EVENTS_ACTOR_NAME_GEO_SQL = events_sql("(e.Actor1Code = 'GOV' AND e.Actor1Geo_CountryCode = 'US' AND e.Actor1Name = 'PRESIDENT')")
+EVENTS_ACTOR_CODE_OR_GEO_SQL = events_sql("(e.Actor1Code = 'USAGOV' OR (e.Actor1Code = 'GOV' AND e.Actor1Geo_CountryCode = 'US'))")
+
 EVENTS_SHORT_SQL = (
     "SELECT GlobalEventID, " + DAY_OF_INT_SQL.format(x="Day") + " AS Day, Actor1Code, Actor1Name, "
     "Actor1CountryCode, Actor1Geo_CountryCode FROM event_export"

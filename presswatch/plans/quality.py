@@ -132,6 +132,8 @@ def validate_opinion_cells(cells: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) of the reports.
+MEDIA_SQL = "SELECT DomainName, FIPSCountryCode, CountryHumanName FROM media_sources"
+
 MEDIA_DOMAIN_CONFLICTS_SQL = """
 SELECT DomainName, list_sort(list(DISTINCT FIPSCountryCode) FILTER (WHERE FIPSCountryCode IS NOT NULL)) AS countries,
        COUNT(*) AS listings
