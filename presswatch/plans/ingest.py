@@ -195,7 +195,7 @@ def load_mentions(listing: DataFrame, media: DataFrame, mentions_location: str,
     sinks.sink_append(laid, mentions_location, partition_by=("MentionDate",))
 
 
-# Reference SQL (DuckDB) of the ingest queries over the typed feed tables.
+# Expected-result SQL (DuckDB) of the ingest queries over the typed feed tables.
 DAY_OF_INT_SQL = "CASE WHEN length(CAST({x} AS VARCHAR)) = 8 THEN try_strptime(CAST({x} AS VARCHAR), '%Y%m%d')::DATE END"
 
 EVENT_COLUMNS_SQL = (

@@ -116,7 +116,7 @@ DEFAULT_TONE_CLASS = 1
 DEFAULT_DAY = "2025-10-05"
 DEFAULT_RANGE = ("2025-10-01", "2025-11-01")
 
-# Reference SQL (DuckDB) of the map views over the default parameters.
+# Expected-result SQL (DuckDB) of the map views over the default parameters.
 TONE_CLASS_SQL = "CASE WHEN AvgTone IS NULL THEN NULL WHEN AvgTone < -6 THEN 0 WHEN AvgTone < 0 THEN 1 WHEN AvgTone < 2 THEN 2 WHEN AvgTone < 7 THEN 3 ELSE 4 END"
 
 TONE_CLASSES_SQL = f"{CELLS_CTE} SELECT day, country, AvgTone, {TONE_CLASS_SQL} AS tone_class FROM cells"

@@ -256,7 +256,7 @@ def approx_mention_tone_quantiles(mentions: DataFrame, media: DataFrame, events:
     return agg.weighted_quantile_parts(joined, OPINION_KEYS, "tone")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating
 # what each job returns; the tests compare the jobs with it.
 
 MENTION_DAY_SQL = "CASE WHEN length(CAST(m.MentionTimeDate AS VARCHAR)) = 14 THEN try_strptime(substr(CAST(m.MentionTimeDate AS VARCHAR), 1, 8), '%Y%m%d')::DATE END"

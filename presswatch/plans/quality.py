@@ -131,7 +131,7 @@ def validate_opinion_cells(cells: DataFrame, codes: DataFrame) -> DataFrame:
     return marked.select("Day", "Country", "Mention", "Avg", F.explode(problems).alias("problem"))
 
 
-# Reference SQL (DuckDB) of the reports.
+# Expected-result SQL (DuckDB) of the reports.
 MEDIA_SQL = "SELECT DomainName, FIPSCountryCode, CountryHumanName FROM media_sources"
 
 MEDIA_DOMAIN_CONFLICTS_SQL = """

@@ -194,7 +194,7 @@ DEFAULT_DAY_KEY = "20251005"
 DEFAULT_MEASURE = "Tone"
 
 
-# Reference SQL (DuckDB) of the serving queries over the default parameters.
+# Expected-result SQL (DuckDB) of the serving queries over the default parameters.
 _LO, _HI = (f"DATE '{d[:4]}-{d[4:6]}-{d[6:]}'" for d in DEFAULT_RANGE)
 
 OPINION_RECORDS_SQL = f"{CELLS_CTE} SELECT * FROM cells WHERE day >= {_LO} AND day < {_HI}"
