@@ -61,8 +61,12 @@ def holds(condition: Column) -> Column:
 
 
 def filter_events(events: DataFrame, condition: Column | None = None) -> DataFrame:
-    """Events whose first actor meets ``condition`` (default: code ``USAGOV``)."""
-    return events.where(holds(actor_code() if condition is None else condition))
+    """Events whose first actor meets ``condition`` (default: code ``USAGOV``).
+
+    ``where`` drops rows whose condition is NULL, so the bare comparison keeps
+    exact semantics and stays pushable into the Parquet scan.
+    """
+    return events.where(actor_code() if condition is None else condition)
 
 
 def filter_web_mentions(mentions: DataFrame) -> DataFrame:
