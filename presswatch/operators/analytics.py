@@ -27,6 +27,19 @@ def position_in_day(key: str = "country", day: str = "day") -> Column:
     return F.row_number().over(Window.partitionBy(day).orderBy(F.col(key).asc_nulls_last()))
 
 
+def first_row(df: DataFrame, *order_by: str) -> DataFrame:
+    """One row of a table, made repeatable by an explicit order."""
+    return df.orderBy(*order_by).limit(1)
+
+
+def project_measures(cells: DataFrame, keys=("day", "country"), measures=("Num_Mentions", "AvgTone")) -> DataFrame:
+    """Cells as one row per (keys, measure): ``measure`` names the column and
+    ``value`` holds it as a double, so each measure can be served on its own."""
+    return cells.select(*keys, *[F.col(m).cast("double").alias(m) for m in measures]).unpivot(
+        list(keys), list(measures), "measure", "value"
+    )
+
+
 def pair_class_edges(edges: DataFrame, group: str = "day", pos: str = "i", edge: str = "edge") -> DataFrame:
     """Legend entries from ordered class edges.
 

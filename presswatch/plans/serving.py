@@ -22,13 +22,10 @@ from presswatch.functions.dates import day_key, day_of_text
 from presswatch.functions.text import count_label, country_label
 from presswatch.functions.tones import tone_class
 from presswatch.operators import aggregates as agg
-from presswatch.operators.countries import to_alpha2, to_alpha3
+from presswatch.operators.countries import fill_countries, map_universe, to_alpha2, to_alpha3
 from presswatch.operators.filters import filter_day_range, filter_int_day_range
 from presswatch.plans.opinions import CELLS_CTE, daily_opinions_frame, feed
 
-MAX_UNIVERSE = 10_000
-
-
 def parse_bound(text: str) -> dt.date:
     """A ``yyyyMMdd`` request bound; anything else fails the request."""
     if not (isinstance(text, str) and len(text) == 8 and text.isdigit()):
@@ -153,14 +150,7 @@ def map_frames(opinions: DataFrame, codes: DataFrame, start, end) -> DataFrame:
     cells = filter_day_range(opinions, start, end)
     merged = merged_cells(cells, codes, "fips", "merge")
     day_max = merged.groupBy("day").agg(F.max("count").alias("_max"))
-    universe = [
-        r.iso_alpha3
-        for r in codes.where(F.col("on_map") & F.col("iso_alpha3").isNotNull()).select("iso_alpha3").distinct().limit(MAX_UNIVERSE + 1).collect()
-    ]
-    if len(universe) > MAX_UNIVERSE:
-        raise ValueError("country universe larger than a code table can be")
-    days = cells.select("day").distinct()
-    grid = days.select("day", F.explode(F.array(*[F.lit(c) for c in sorted(universe)] or [F.lit(None).cast("string")])).alias("alpha3")).where(F.col("alpha3").isNotNull())
+    grid = fill_countries(cells.select("day").distinct(), map_universe(codes))
     framed = grid.join(merged, ["day", "alpha3"], "left").join(day_max, "day", "left")
     return framed.select(
         "day",

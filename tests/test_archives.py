@@ -9,9 +9,12 @@ import zipfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from presswatch.plans import ingest, quality
 from presswatch.sources import archives as arc
 from tests import fixtures as fx
+from tests.compare import assert_same_rows
 
 
 def event_line(gid, day="20170101", code="USAGOV", tone="1.5", name="PRESIDENT"):
@@ -146,3 +149,17 @@ def test_scan_by_regex_reads_no_content(spark, feed_dir):
         ("20170101001500.export.CSV.zip", "export", "2017-01-01 00:15:00"),
     ]
     assert "content" not in df.columns
+
+
+def test_tsv_reader_matches_line_parser(spark, feed_dir, scratch_dir):
+    from presswatch.sources.tsv import read_events_tsv, read_mentions_tsv
+
+    lines = arc.record_lines(ingest.unzip_feed_lines(listing(spark, feed_dir)).where(F.col("line").isNotNull()))
+    for kind, reader, parser in (
+        ("export", read_events_tsv, arc.parse_event_lines),
+        ("mentions", read_mentions_tsv, arc.parse_mention_lines),
+    ):
+        chosen = lines.where(F.col("path").contains(f".{kind}."))
+        path = os.path.join(scratch_dir, f"{kind}.tsv")
+        chosen.select("line").write.text(path)
+        assert_same_rows(reader(spark, path).collect(), parser(chosen).collect())

@@ -230,3 +230,13 @@ def test_map_views_over_cells(spark):
 def test_events_day_is_null_when_impossible(spark):
     out = rows_by(ingest.events_short(fx.events(spark)), "GlobalEventID")
     assert out[(4,)].Day is None and out[(1,)].Day == D1
+
+
+def test_measures_split_and_first_row(spark):
+    cells = opinions.daily_opinions(fx.mentions(spark), fx.media(spark), fx.events(spark))
+    long = analytics.project_measures(cells)
+    assert long.count() == 2 * cells.count()
+    us = {r.measure: r.value for r in long.where((F.col("day") == D1) & (F.col("country") == "US")).collect()}
+    assert us["Num_Mentions"] == 4.0 and close(us["AvgTone"], 0.55)
+    first = analytics.first_row(cells, "day", "country").collect()
+    assert [(r.day, r.country) for r in first] == [(D1, "JA")]
