@@ -18,11 +18,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.errors import AnalysisException
+
 from presswatch import schemas, session
-from presswatch.functions.dates import mention_day
+from presswatch.operators import aggregates as agg
+from presswatch.plans import opinions
 from presswatch.plans.ingest import events_from_export, mentions_from_feed
 from presswatch.plans.opinions import daily_opinions, feed
 from presswatch.sources import sinks
+from presswatch.sources.archives import stamp_of
 
 MENTIONS_SORT = ["CountryCode"]
 
@@ -55,48 +59,99 @@ def reload_days(spark: SparkSession, location: str, fresh: DataFrame, days: Iter
     return spark.read.parquet(location)
 
 
-def stage_feed_mentions(rows: DataFrame) -> DataFrame:
-    """Raw mention rows with their ``mention_day`` partition column."""
-    return rows.withColumn("mention_day", mention_day("MentionTimeDate"))
+CONTRIBUTIONS = "feed_file string, day date, country string, n bigint, tone_sum double, tone_n bigint, feed_group string"
+
+# Stamp characters naming a staging partition: 8 groups files by day, 10 by hour,
+# 14 gives every file its own partition (for feeds with large files).
+DEFAULT_GROUP_CHARS = 8
+
+
+def _ensure_table(spark: SparkSession, location: str, schema, partition_by: str) -> None:
+    """Create an empty partitioned Parquet table at ``location`` unless one exists."""
+    try:
+        spark.read.schema(schema).parquet(location).limit(0).collect()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        spark.createDataFrame([], schema).write.partitionBy(partition_by).parquet(location)
+
+
+def feed_group(group_chars: int = DEFAULT_GROUP_CHARS):
+    """The staging partition of a row: the leading characters of its file's stamp."""
+    return F.substring(stamp_of(F.col("feed_file")), 1, group_chars)
 
 
-def refresh_opinions(
+def file_contributions(rows: DataFrame, media: DataFrame, events: DataFrame) -> DataFrame:
+    """Additive opinion parts of raw mention rows per (feed_file, day, country)."""
+    return opinions.opinion_parts_of(rows, media, events, ["feed_file", "day", "country"], carry=("feed_file",))
+
+
+def _replace_files(spark: SparkSession, location: str, schema, fresh: DataFrame, files: DataFrame, groups: list[str]) -> None:
+    """Replace the rows of ``files`` in a table partitioned by ``feed_group``:
+    the groups holding them are rebuilt from their other rows plus ``fresh``."""
+    current = spark.read.schema(schema).parquet(location).where(F.col("feed_group").isin(groups))
+    kept = current.join(files, "feed_file", "left_anti")
+    rebuilt = kept.unionByName(fresh.select(*current.columns))
+    # The rebuilt groups are read from the partitions about to be overwritten: cut the lineage first.
+    session.checkpoint_root(spark)
+    sinks.overwrite_partitions(rebuilt.checkpoint(eager=True), location, "feed_group")
+
+
+def load_mention_files(
     spark: SparkSession,
     staged_location: str,
+    contributions_location: str,
     opinions_location: str,
-    new_rows: DataFrame,
+    rows: DataFrame,
     media: DataFrame,
     events: DataFrame,
+    group_chars: int = DEFAULT_GROUP_CHARS,
 ) -> DataFrame:
-    """Load new mention files into the staged mentions table and recompute the
-    opinions of the mention days they touch.
-
-    ``staged_location`` holds raw mention rows partitioned by ``mention_day``;
-    ``new_rows`` are the rows of the new files (``feed_file`` names the file).
-    Rows already loaded from those files are replaced, so a file never counts
-    twice; touched days of the opinions table are overwritten, other days are
-    left as they are.  Returns the whole opinions table.
+    """Load whole mention files and bring the opinions table up to date.
+
+    * ``staged_location``: raw mention rows, partitioned by ``feed_group`` (the
+      leading ``group_chars`` characters of the file stamp).  Rows already
+      loaded from the given files are replaced, so a file never counts twice.
+    * ``contributions_location``: each file's additive opinion parts per (day,
+      country), laid out and replaced the same way.
+    * ``opinions_location``: the opinions table partitioned by day.  Only the
+      days the files touch, before or after the reload, are recomputed, from
+      the contributions of every file, and overwritten.
+
+    The work is proportional to the new files' groups plus the small
+    contributions table; raw mentions of other groups are never read again.
+    Loading the same files twice changes nothing.  Returns the whole opinions
+    table.
     """
-    staged = spark.read.parquet(staged_location)
-    files = new_rows.select("feed_file").distinct()
-    fresh = stage_feed_mentions(new_rows).select(*staged.columns)
-    old_of_files = staged.join(F.broadcast(files), "feed_file", "left_semi")
-    touched = [
-        r.mention_day
-        for r in fresh.select("mention_day").union(old_of_files.select("mention_day")).distinct().collect()
-    ]
-    if not touched:
-        return spark.read.parquet(opinions_location)
-    kept = staged.where(F.col("mention_day").isin(touched)).join(F.broadcast(files), "feed_file", "left_anti")
-    rebuilt = kept.select(*staged.columns).unionByName(fresh)
-    # Cut the lineage from the partitions about to be overwritten.
-    session.checkpoint_root(spark)
-    rebuilt = rebuilt.checkpoint(eager=True)
-    sinks.overwrite_days(rebuilt, staged_location, "mention_day")
-    days_rows = spark.read.parquet(staged_location).where(F.col("mention_day").isin(touched))
-    fresh_opinions = daily_opinions(days_rows, media, events)
-    sinks.overwrite_days(fresh_opinions, opinions_location, "day", ["country"])
-    return spark.read.parquet(opinions_location).select("day", "country", "Num_Mentions", "AvgTone")
+    staged_schema = schemas.struct_of(schemas.MENTION_FIELDS + [("feed_file", schemas.S), ("feed_group", schemas.S)])
+    _ensure_table(spark, staged_location, staged_schema, "feed_group")
+    _ensure_table(spark, contributions_location, CONTRIBUTIONS, "feed_group")
+    _ensure_table(spark, opinions_location, schemas.OPINIONS, "day")
+
+    names = [r.feed_file for r in rows.select("feed_file").distinct().collect()]
+    if not names:
+        return spark.read.schema(schemas.OPINIONS).parquet(opinions_location).select(*schemas.OPINIONS.fieldNames())
+    files = F.broadcast(spark.createDataFrame([(n,) for n in names], "feed_file string"))
+    groups = sorted({n[:group_chars] for n in names})
+
+    old = spark.read.schema(CONTRIBUTIONS).parquet(contributions_location).where(F.col("feed_group").isin(groups))
+    touched = {r.day for r in old.join(files, "feed_file", "left_semi").select("day").distinct().collect()}
+
+    fresh_rows = rows.withColumn("feed_group", feed_group(group_chars))
+    _replace_files(spark, staged_location, staged_schema, fresh_rows, files, groups)
+    fresh = file_contributions(fresh_rows, media, events).withColumn("feed_group", feed_group(group_chars))
+    _replace_files(spark, contributions_location, CONTRIBUTIONS, fresh, files, groups)
+
+    contributions = spark.read.schema(CONTRIBUTIONS).parquet(contributions_location)
+    touched |= {r.day for r in contributions.where(F.col("feed_group").isin(groups)).join(files, "feed_file", "left_semi").select("day").distinct().collect()}
+    days = sorted(d for d in touched if d is not None)
+    keys = ["day", "country"]
+    in_days = F.col("day").isin(days) if days else F.lit(False)
+    if None in touched:
+        in_days = in_days | F.col("day").isNull()
+    recomputed = agg.finish_opinions(agg.merge_parts(contributions.where(in_days), keys), keys)
+    sinks.overwrite_days(recomputed, opinions_location, "day", ["country"])
+    return spark.read.schema(schemas.OPINIONS).parquet(opinions_location).select(*schemas.OPINIONS.fieldNames())
 
 
 def export_opinions_json(opinions: DataFrame, folder: str) -> DataFrame:

@@ -57,12 +57,14 @@ def _tone(tone: str) -> Column:
     raise ValueError(f"tone must be 'exact' or 'truncate', got {tone!r}")
 
 
-def listed_mentions(mentions: DataFrame, media: DataFrame, tone: str = "exact") -> DataFrame:
+def listed_mentions(mentions: DataFrame, media: DataFrame, tone: str = "exact", carry: Sequence[str] = ()) -> DataFrame:
     """Web mentions paired with every exact publisher listing, as weighted rows:
-    ``GlobalEventID``, ``MentionTimeDate``, ``day``, ``country``, ``tone``, ``w``."""
-    web = web_mentions(mentions, *MENTION_COLUMNS)
+    ``GlobalEventID``, ``MentionTimeDate``, ``day``, ``country``, ``tone``, ``w``,
+    plus the ``carry`` columns."""
+    web = web_mentions(mentions, *MENTION_COLUMNS, *carry)
     listed = join_listings(web, media)
     return listed.select(
+        *carry,
         "GlobalEventID",
         "MentionTimeDate",
         mention_day("MentionTimeDate").alias("day"),
@@ -90,6 +92,22 @@ def _opinions_of_events(
     return agg.merge_parts(joined, keys, F.col("n_events"))
 
 
+def opinion_parts_of(
+    mentions: DataFrame,
+    media: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    condition: Column | None = None,
+    tone: str = "exact",
+    carry: Sequence[str] = (),
+    max_event_ids: int = MAX_BROADCAST_EVENT_IDS,
+) -> DataFrame:
+    """Additive opinion parts (``n``, ``tone_sum``, ``tone_n``) per ``keys`` over
+    the batch job's join; ``keys`` may use ``day``, ``country`` and ``carry``."""
+    rows = listed_mentions(mentions, media, tone, carry)
+    return _opinions_of_events(rows, events, keys, condition, max_event_ids)
+
+
 def daily_opinions(
     mentions: DataFrame,
     media: DataFrame,
@@ -104,8 +122,7 @@ def daily_opinions(
     join); a NULL country forms its own row; ``tone="truncate"`` truncates each
     tone toward zero before averaging.
     """
-    rows = listed_mentions(mentions, media, tone)
-    parts = _opinions_of_events(rows, events, OPINION_KEYS, condition, max_event_ids)
+    parts = opinion_parts_of(mentions, media, events, OPINION_KEYS, condition, tone, max_event_ids=max_event_ids)
     return agg.finish_opinions(parts, OPINION_KEYS)
 
 

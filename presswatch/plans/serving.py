@@ -22,7 +22,7 @@ from presswatch.functions.dates import day_key, day_of_text
 from presswatch.functions.text import count_label, country_label
 from presswatch.functions.tones import tone_class
 from presswatch.operators import aggregates as agg
-from presswatch.operators.countries import fill_countries, map_universe, to_alpha2, to_alpha3
+from presswatch.operators.countries import map_universe, to_alpha2, to_alpha3
 from presswatch.operators.filters import filter_day_range, filter_int_day_range
 from presswatch.plans.opinions import CELLS_CTE, daily_opinions_frame, feed
 
@@ -125,10 +125,11 @@ def payload_json(payload: DataFrame) -> DataFrame:
 
 def payload_rows(payload: DataFrame) -> DataFrame:
     """Unnest a payload: one row per (day_key, alpha3) path of ``Frequency`` with
-    the ``Tone`` value at the same path."""
-    freq = agg.unnest_map(payload.select("Frequency"), "Frequency", "day_key", "alpha3", "frequency")
-    tone = agg.unnest_map(payload.select("Tone"), "Tone", "day_key", "alpha3", "tone")
-    return freq.join(tone, ["day_key", "alpha3"], "left").select("day_key", "alpha3", "frequency", "tone")
+    the ``Tone`` value at the same path (NULL when absent)."""
+    days = payload.select(F.explode("Frequency").alias("day_key", "_counts"), "Tone")
+    paths = days.select("day_key", F.explode("_counts").alias("alpha3", "frequency"), "Tone")
+    tone = F.try_element_at(F.try_element_at(F.col("Tone"), F.col("day_key")), F.col("alpha3"))
+    return paths.select("day_key", "alpha3", "frequency", tone.alias("tone"))
 
 
 PAYLOAD_READ_SCHEMA = "struct<Frequency: map<string, map<string, double>>, Tone: map<string, map<string, double>>>"
@@ -146,12 +147,28 @@ def decode_payload(texts: DataFrame, day: str, measure: str, col: str = "payload
 
 def map_frames(opinions: DataFrame, codes: DataFrame, start, end) -> DataFrame:
     """For each day in ``[start, end)`` and each country drawn on the map: tone,
-    class, labels, count, bar height and the country's rank in the day."""
+    class, labels, count, bar height and the country's rank in the day.
+
+    The merged cells are read once: each day's cells become one map (at most
+    one entry per country), the day's largest count is taken over all of them
+    (``XXX`` and countries off the map included), and the day row fans out over
+    the sorted map universe, looking each country up in the day's map.
+    """
     cells = filter_day_range(opinions, start, end)
     merged = merged_cells(cells, codes, "fips", "merge")
-    day_max = merged.groupBy("day").agg(F.max("count").alias("_max"))
-    grid = fill_countries(cells.select("day").distinct(), map_universe(codes))
-    framed = grid.join(merged, ["day", "alpha3"], "left").join(day_max, "day", "left")
+    per_day = merged.groupBy("day").agg(
+        F.map_from_entries(F.collect_list(F.struct("alpha3", F.struct("count", "tone")))).alias("_cells"),
+        F.max("count").alias("_max"),
+    )
+    universe = map_universe(codes)
+    grid = per_day.select(
+        "day",
+        "_cells",
+        "_max",
+        F.posexplode(F.array(*[F.lit(c) for c in universe]) if universe else F.array().cast("array<string>")).alias("_pos", "alpha3"),
+    )
+    cell = F.try_element_at(F.col("_cells"), F.col("alpha3"))
+    framed = grid.select("day", "alpha3", "_max", "_pos", cell["count"].alias("count"), cell["tone"].alias("tone"))
     return framed.select(
         "day",
         "alpha3",
@@ -161,7 +178,7 @@ def map_frames(opinions: DataFrame, codes: DataFrame, start, end) -> DataFrame:
         "count",
         F.when(F.col("count").isNotNull(), count_label("count")).alias("count_label"),
         (F.col("count") / F.col("_max")).alias("bar"),
-        F.row_number().over(Window.partitionBy("day").orderBy("alpha3")).cast("int").alias("rank"),
+        (F.col("_pos") + 1).cast("int").alias("rank"),
     )
 
 

@@ -60,6 +60,18 @@ def overwrite_days(df: DataFrame, location: str, date_col: str, sort_cols: Seque
     )
 
 
+def overwrite_partitions(df: DataFrame, location: str, partition_col: str, fmt: str = "parquet") -> None:
+    """Replace only the partitions of ``partition_col`` present in ``df``."""
+    (
+        df.repartition(partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .format(fmt)
+        .partitionBy(partition_col)
+        .save(location)
+    )
+
+
 def sink_by_key(
     df: DataFrame,
     table: str,

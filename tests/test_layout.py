@@ -67,14 +67,17 @@ def test_refresh_equals_full_recompute_and_is_idempotent(spark, sf0001, scratch_
     t = FeedTables(spark, sf0001)
     feed = t.event_mentions
     is_new = stamp_of(F.col("feed_file")) >= F.lit("20251015000000")
-    staged, table = os.path.join(scratch_dir, "staged"), os.path.join(scratch_dir, "opinions")
-    sinks.sink_by_date(layout.stage_feed_mentions(feed.where(~is_new)), staged, "mention_day")
-    opinions.store_opinions(opinions.daily_opinions(spark.read.parquet(staged), t.media_sources, t.event_export), table)
+    staged, contributions, table = (os.path.join(scratch_dir, n) for n in ("staged", "contributions", "opinions"))
+
+    def load(rows):
+        return layout.load_mention_files(spark, staged, contributions, table, rows, t.media_sources, t.event_export).collect()
+
+    old_only = load(feed.where(~is_new))
+    assert_same_rows(old_only, opinions.daily_opinions(feed.where(~is_new), t.media_sources, t.event_export).collect())
     full = opinions.daily_opinions(feed, t.media_sources, t.event_export).collect()
-    first = layout.refresh_opinions(spark, staged, table, feed.where(is_new), t.media_sources, t.event_export).collect()
-    assert_same_rows(first, full)
-    again = layout.refresh_opinions(spark, staged, table, feed.where(is_new), t.media_sources, t.event_export).collect()
-    assert_same_rows(again, full)
+    assert_same_rows(load(feed.where(is_new)), full)
+    assert_same_rows(load(feed.where(is_new)), full)
+    assert spark.read.parquet(staged).count() == feed.count()
 
 
 def test_export_json_reads_back_without_loss(spark, sf0001, scratch_dir):
