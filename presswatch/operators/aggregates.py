@@ -59,7 +59,7 @@ def finish_opinions(parts: DataFrame, keys: Sequence[str], count_name: str = "Nu
 
 def agg_opinions(df: DataFrame, keys: Sequence[str], tone: str = "tone") -> DataFrame:
     """Count (weights, NULL tones included) and mean of non-NULL tones per group."""
-    return finish_opinions(opinion_parts(df, keys, tone), [k if isinstance(k, str) else k for k in keys])
+    return finish_opinions(opinion_parts(df, keys, tone), keys)
 
 
 def sliding_window(ts: str, size: str = "24 hours", step: str = "12 hours") -> Column:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from presswatch.operators.filters import filter_events, filter_web_mentions, holds
+from presswatch.operators.filters import filter_events, filter_web_mentions
 
 # Row bounds below which a reduced side is broadcast to every task.
 MAX_BROADCAST_LISTINGS = 2_000_000
@@ -99,7 +99,7 @@ def join_events_weighted(
     multiplied by the number of matching rows.  ``semi=True`` (the notebook): a
     mention counts once when any matching row exists.
     """
-    ids, broadcast = sized_broadcast(event_multiplicity(events, condition), max_rows)
+    ids, _ = sized_broadcast(event_multiplicity(events, condition), max_rows)
     if semi:
         return mentions.join(ids.select("GlobalEventID"), "GlobalEventID", "left_semi")
     joined = mentions.join(ids, "GlobalEventID", "inner")
@@ -147,17 +147,3 @@ def web_mentions(mentions: DataFrame, *cols: str) -> DataFrame:
     """Web mentions with only the columns later steps read (pruned at the scan)."""
     return filter_web_mentions(mentions).select(*cols)
 
-
-__all__ = [
-    "event_ids",
-    "event_multiplicity",
-    "holds",
-    "join_events_weighted",
-    "join_listings",
-    "lookup_first_country",
-    "nested_events",
-    "publisher_first_country",
-    "publisher_listings",
-    "sized_broadcast",
-    "web_mentions",
-]

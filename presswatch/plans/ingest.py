@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from presswatch import schemas, session
 from presswatch.functions.dates import day_of_int, instant_of, mention_day
+from presswatch.functions.lines import split_fields, typed_field
 from presswatch.functions.tones import truncate_tone
-from presswatch.operators.filters import actor_code, filter_events, filter_web_mentions
+from presswatch.operators.filters import actor_code, actor_preset, filter_events, filter_web_mentions
 from presswatch.operators.joins import MAX_BROADCAST_LISTINGS, lookup_first_country, sized_broadcast
 from presswatch.plans.opinions import feed
 from presswatch.sources import archives as arc
@@ -158,9 +159,7 @@ def scan_feed_files_regex(listing: DataFrame, regex: str) -> DataFrame:
 
 def _typed(lines: DataFrame, positions: dict[str, int], fields: list[tuple[str, object]]) -> DataFrame:
     types = dict(fields)
-    parts = F.split(F.col("line"), "\t", -1)
-    from presswatch.functions.lines import typed_field
-
+    parts = split_fields("line")
     return lines.select(*[typed_field(parts, i, types[name]).alias(name) for name, i in positions.items()])
 
 
@@ -329,8 +328,6 @@ def load_media_csv(spark: SparkSession, path: str, key_col: str = "mentionsource
 
 
 def _preset_events_job(spark: SparkSession, tables_dir: str, preset: str) -> DataFrame:
-    from presswatch.operators.filters import actor_preset
-
     return events_from_export(feed(spark, tables_dir).event_export, actor_preset(preset))
 
 

@@ -11,14 +11,13 @@ meet in the final row.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswatch import schemas
-from presswatch.functions.dates import day_key, day_of_text
+from presswatch.functions.dates import day_key
 from presswatch.functions.text import count_label, country_label
 from presswatch.functions.tones import tone_class
 from presswatch.operators import aggregates as agg
@@ -302,5 +301,3 @@ def alpha3_to_alpha2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = feed(spark, tables_dir)
     return alpha3_to_alpha2(t.opinion_cells, t.country_codes)
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("Iterator", "TextIO")]

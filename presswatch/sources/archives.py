@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import fnmatch
 import io
-import re
 import zipfile
 from collections.abc import Iterator
 
@@ -27,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswatch import schemas
-from presswatch.functions.dates import day_of_int, instant_of
+from presswatch.functions.dates import instant_of
 from presswatch.functions.lines import split_fields, typed_field
 
 KINDS = ("export", "mentions")
@@ -201,13 +200,7 @@ def parse_mention_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     return parse_fields(lines, schemas.MENTION_FIELDS, keep)
 
 
-def event_day(col: str = "Day") -> Column:
-    return day_of_int(col)
-
-
 def stamp_of(path: Column | str = "path") -> Column:
     """The ``yyyyMMddHHmmss`` stamp leading a feed file name, as text."""
     return F.substring(file_name(path), 1, 14)
 
-
-FEED_NAME = re.compile(FEED_NAME_REGEX)

@@ -240,3 +240,23 @@ def test_measures_split_and_first_row(spark):
     assert us["Num_Mentions"] == 4.0 and close(us["AvgTone"], 0.55)
     first = analytics.first_row(cells, "day", "country").collect()
     assert [(r.day, r.country) for r in first] == [(D1, "JA")]
+
+
+def test_fill_countries_gives_every_day_every_country(spark):
+    from presswatch.operators.countries import fill_countries, map_universe
+
+    universe = map_universe(fx.codes(spark))
+    assert universe == ["AUS", "DEU", "FRA", "GBR", "GMB", "JPN", "USA"]
+    days = spark.createDataFrame([(D1,), (D2,)], "day date")
+    grid = fill_countries(days, universe).collect()
+    assert sorted((r.day, r.alpha3) for r in grid) == sorted((d, c) for d in (D1, D2) for c in universe)
+
+
+def test_stored_tables_read_in_any_format(spark, scratch_dir):
+    from presswatch import schemas
+    from presswatch.sources.tables import read_stored
+
+    cells = opinions.daily_opinions(fx.mentions(spark), fx.media(spark), fx.events(spark))
+    cells.write.json(f"{scratch_dir}/cells")
+    back = read_stored(spark, f"{scratch_dir}/cells", "json", schemas.OPINIONS).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted(map(tuple, cells.collect()), key=repr)
