@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from presswatch.operators.filters import filter_events, filter_web_mentions
 
@@ -113,34 +114,46 @@ def event_ids(events: DataFrame, condition: Column | None = None, max_rows: int
     return sized_broadcast(event_multiplicity(events, condition), max_rows)
 
 
+EVENT_FIELDS_NESTED = (
+    "GlobalEventID",
+    "Day",
+    "Actor1Code",
+    "Actor1Name",
+    "Actor1CountryCode",
+    "Actor1Geo_CountryCode",
+)
+
+
 def nested_events(
     mentions: DataFrame,
     events: DataFrame,
     condition: Column | None = None,
+    how: str = "left",
+    max_rows: int = MAX_BROADCAST_EVENT_IDS,
 ) -> DataFrame:
-    """Mentions with an ``events`` array of their matching event rows (``[]`` if none).
-
-    Events are grouped per id first (one shuffle of the filtered events), so
-    each mention row joins one array; repeats of an event stay in the array.
+    """Mentions with an ``events`` array of their matching event rows (``[]`` if
+    none), repeats of an event row kept in the array.
+
+    Matching events are reduced to one row per distinct event variant with its
+    number of copies, then to one short list of variants per id; the array is
+    expanded with ``array_repeat`` only on the joined rows.  An id stored a
+    million times is therefore one small row in every shuffle, never a
+    million-element group.
     """
-    per_id = (
-        filter_events(events, condition)
-        .groupBy("GlobalEventID")
-        .agg(
-            F.collect_list(
-                F.struct(
-                    "GlobalEventID",
-                    "Day",
-                    "Actor1Code",
-                    "Actor1Name",
-                    "Actor1CountryCode",
-                    "Actor1Geo_CountryCode",
-                )
-            ).alias("events")
-        )
+    variant = F.struct(*EVENT_FIELDS_NESTED)
+    per_variant = (
+        filter_events(events.select(*EVENT_FIELDS_NESTED), condition)
+        .groupBy("GlobalEventID", variant.alias("event"))
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    per_id = per_variant.groupBy("GlobalEventID").agg(
+        F.collect_list(F.struct("event", "copies")).alias("_variants")
     )
-    joined = mentions.join(per_id, "GlobalEventID", "left")
-    return joined.withColumn("events", F.coalesce("events", F.array().cast(per_id.schema["events"].dataType)))
+    per_id, _ = sized_broadcast(per_id, max_rows)
+    joined = mentions.join(per_id, "GlobalEventID", how)
+    expanded = F.flatten(F.transform("_variants", lambda v: F.array_repeat(v["event"], v["copies"].cast("int"))))
+    empty = F.array().cast(ArrayType(per_variant.schema["event"].dataType))
+    return joined.withColumn("events", F.coalesce(expanded, empty)).drop("_variants")
 
 
 def web_mentions(mentions: DataFrame, *cols: str) -> DataFrame:

@@ -74,7 +74,7 @@ def listed_mentions(mentions: DataFrame, media: DataFrame, tone: str = "exact",
     )
 
 
-def _opinions_of_events(
+def opinions_of_events(
     rows: DataFrame,
     events: DataFrame,
     keys: Sequence[str],
@@ -105,7 +105,7 @@ def opinion_parts_of(
     """Additive opinion parts (``n``, ``tone_sum``, ``tone_n``) per ``keys`` over
     the batch job's join; ``keys`` may use ``day``, ``country`` and ``carry``."""
     rows = listed_mentions(mentions, media, tone, carry)
-    return _opinions_of_events(rows, events, keys, condition, max_event_ids)
+    return opinions_of_events(rows, events, keys, condition, max_event_ids)
 
 
 def daily_opinions(
@@ -134,7 +134,13 @@ def daily_opinions_semi(mentions: DataFrame, media: DataFrame, events: DataFrame
     return agg.agg_opinions(kept, OPINION_KEYS)
 
 
-def daily_opinions_by_preset(mentions: DataFrame, media: DataFrame, events: DataFrame, presets: Sequence[str] | None = None) -> DataFrame:
+def daily_opinions_by_preset(
+    mentions: DataFrame,
+    media: DataFrame,
+    events: DataFrame,
+    presets: Sequence[str] | None = None,
+    max_event_ids: int = MAX_BROADCAST_EVENT_IDS,
+) -> DataFrame:
     """``daily_opinions`` for several actor presets side by side, in one pass.
 
     Each event id gets one multiplicity per preset in a single aggregation;
@@ -149,15 +155,23 @@ def daily_opinions_by_preset(mentions: DataFrame, media: DataFrame, events: Data
         .agg(*counts)
         .where(any_match)
     )
-    ids, _ = sized_broadcast(per_id, MAX_BROADCAST_EVENT_IDS)
-    rows = listed_mentions(mentions, media).join(ids, "GlobalEventID", "inner")
-    fan = F.explode(
-        F.array(*[F.struct(F.lit(p).alias("preset"), F.col(f"_n_{p}").alias("n_events")) for p in names])
-    ).alias("_p")
-    fanned = rows.select("day", "country", "tone", "w", fan).select(
-        F.col("_p.preset").alias("preset"), "day", "country", "tone", (F.col("w") * F.col("_p.n_events")).alias("w")
-    ).where(F.col("w") > 0)
-    return agg.agg_opinions(fanned, ["preset", *OPINION_KEYS])
+    ids, broadcast = sized_broadcast(per_id, max_event_ids)
+    keys = ["preset", *OPINION_KEYS]
+    rows = listed_mentions(mentions, media)
+    if broadcast:
+        joined = rows.join(ids, "GlobalEventID", "inner")
+        fan = F.explode(F.array(*[F.struct(F.lit(p).alias("preset"), F.col(f"_n_{p}").alias("k")) for p in names])).alias("_p")
+        fanned = joined.select("day", "country", "tone", "w", fan).select(
+            F.col("_p.preset").alias("preset"), "day", "country", "tone", (F.col("w") * F.col("_p.k")).alias("w")
+        ).where(F.col("w") > 0)
+        return agg.agg_opinions(fanned, keys)
+    # A large event side: collapse mentions per (event, day, country) before the shuffle join.
+    pre = agg.opinion_parts(rows, ["GlobalEventID", *OPINION_KEYS]).join(ids, "GlobalEventID", "inner")
+    fan = F.explode(F.array(*[F.struct(F.lit(p).alias("preset"), F.col(f"_n_{p}").alias("k")) for p in names])).alias("_p")
+    fanned = pre.select(*OPINION_KEYS, "n", "tone_sum", "tone_n", fan).where(F.col("_p.k") > 0).select(
+        F.col("_p.preset").alias("preset"), *OPINION_KEYS, "n", "tone_sum", "tone_n", F.col("_p.k").alias("k")
+    )
+    return agg.finish_opinions(agg.merge_parts(fanned, keys, F.col("k")), keys)
 
 
 def notebook_mentions(mentions: DataFrame, media: DataFrame, start: int, end: int, closed: str = "both") -> DataFrame:
@@ -197,7 +211,7 @@ def country_mentions(
     """One publisher country's web mentions in range, each with the array of its
     matching events; mentions without a matching event are left out."""
     rows = filter_country(notebook_mentions(mentions, media, start, end, closed), country, "FIPSCountryCode")
-    with_events = nested_events(rows, events, condition).where(F.size("events") > 0)
+    with_events = nested_events(rows, events, condition, how="inner")
     return with_events.select(
         "GlobalEventID",
         instant_of("MentionTimeDate").alias("MentionTimeDate"),
@@ -261,7 +275,7 @@ def sliding_opinion_by_country(
         "w",
     )
     keys = ["window_start", "window_end", "country"]
-    parts = _opinions_of_events(windowed, events, keys, condition, max_event_ids)
+    parts = opinions_of_events(windowed, events, keys, condition, max_event_ids)
     return agg.finish_opinions(parts, keys)
 
 

@@ -16,8 +16,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswatch.operators import aggregates as agg
-from presswatch.operators.joins import event_ids, join_listings, web_mentions
-from presswatch.plans.opinions import CELLS_CTE, MENTION_DAY_SQL, daily_opinions_frame, feed, opinion_parts_of
+from presswatch.operators.joins import MAX_BROADCAST_EVENT_IDS, join_listings, web_mentions
+from presswatch.plans.opinions import (
+    CELLS_CTE,
+    MENTION_DAY_SQL,
+    daily_opinions_frame,
+    feed,
+    opinion_parts_of,
+    opinions_of_events,
+)
 from presswatch.functions.dates import mention_day
 
 TREND_DAYS = 7
@@ -54,18 +61,20 @@ def top_countries_daily(cells: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
-def publisher_concentration(mentions: DataFrame, media: DataFrame, events: DataFrame) -> DataFrame:
+def publisher_concentration(
+    mentions: DataFrame, media: DataFrame, events: DataFrame, max_event_ids: int = MAX_BROADCAST_EVENT_IDS
+) -> DataFrame:
     """Per mention day: the number of publishers, the leading publisher (ties by
     domain) and its share, and the Herfindahl index (sum of squared shares)."""
     web = web_mentions(mentions, "GlobalEventID", "MentionTimeDate", "MentionSourceName")
-    listed = join_listings(web, media)
-    ids, _ = event_ids(events)
-    joined = listed.join(ids, "GlobalEventID", "inner").select(
+    listed = join_listings(web, media).select(
+        "GlobalEventID",
         mention_day("MentionTimeDate").alias("day"),
         F.col("MentionSourceName").alias("domain"),
-        (F.col("w") * F.col("n_events")).alias("w"),
+        F.lit(None).cast("double").alias("tone"),
+        "w",
     )
-    per_domain = joined.groupBy("day", "domain").agg(F.sum("w").cast("long").alias("n"))
+    per_domain = opinions_of_events(listed, events, ["day", "domain"], None, max_event_ids).select("day", "domain", "n")
     # The smallest (-count, domain) pair is the leading publisher, ties going to the smaller domain.
     lead = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("domain").alias("domain")))
     per_day = per_domain.groupBy("day").agg(

@@ -260,3 +260,18 @@ def test_stored_tables_read_in_any_format(spark, scratch_dir):
     cells.write.json(f"{scratch_dir}/cells")
     back = read_stored(spark, f"{scratch_dir}/cells", "json", schemas.OPINIONS).collect()
     assert sorted(map(tuple, back), key=repr) == sorted(map(tuple, cells.collect()), key=repr)
+
+
+def test_records_serve_as_one_json_array(spark):
+    import io
+    import json
+
+    cells = opinions.daily_opinions(fx.mentions(spark), fx.media(spark), fx.events(spark))
+    out = io.StringIO()
+    n = serving.write_json_array(serving.opinion_records(cells, "20170101", "20170103"), out)
+    records = json.loads(out.getvalue())
+    assert n == len(records) == 6
+    assert {"day", "country", "Num_Mentions"} <= set(records[0])
+    empty = io.StringIO()
+    assert serving.write_json_array(serving.opinion_records(cells, "20200101", "20200102"), empty) == 0
+    assert json.loads(empty.getvalue()) == []

@@ -101,3 +101,35 @@ def test_notebook_lookup_keeps_every_mention(spark, sf001):
     short = ingest.mentions_short(t.event_mentions, t.media_sources)
     assert short.count() == t.event_mentions.count()
     assert short.where(F.col("MentionTimeDate").isNull()).count() == 0
+
+
+def _same(a, b):
+    from tests.compare import assert_same_rows
+
+    assert_same_rows(a.collect(), b.collect())
+
+
+def test_shuffle_paths_equal_broadcast_paths(spark, sf001):
+    from presswatch.plans import trends
+
+    t = FeedTables(spark, sf001)
+    m, s, e = t.event_mentions, t.media_sources, t.event_export
+    _same(opinions.daily_opinions_by_preset(m, s, e, max_event_ids=0), opinions.daily_opinions_by_preset(m, s, e))
+    _same(trends.publisher_concentration(m, s, e, max_event_ids=0), trends.publisher_concentration(m, s, e))
+    _same(
+        opinions.sliding_opinion_by_country(m, s, e, max_event_ids=0),
+        opinions.sliding_opinion_by_country(m, s, e),
+    )
+
+
+def test_event_copies_expand_only_after_the_join(spark):
+    from presswatch.operators.joins import nested_events
+
+    # Made-up event stored 500 times and a mention of it.
+    events = spark.createDataFrame(
+        [(1, 20170101, "USAGOV", "PRESIDENT", "USA", "US")] * 500 + [(2, 20170101, "GOV", None, None, "US")],
+        "GlobalEventID long, Day int, Actor1Code string, Actor1Name string, Actor1CountryCode string, Actor1Geo_CountryCode string",
+    )
+    mentions = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "GlobalEventID long, id string")
+    got = {r.id: r.events for r in nested_events(mentions, events).collect()}
+    assert len(got["x"]) == 500 and got["y"] == [] and got["z"] == []
