@@ -190,8 +190,7 @@ def load_mentions(listing: DataFrame, media: DataFrame, mentions_location: str,
     """Append the web mentions of the selected archives to the mentions table,
     partitioned by mention day."""
     rows = mentions_of_archives(listing, media, glob, tone)
-    laid = rows.repartition("MentionDate").sortWithinPartitions("MentionDate", "CountryCode")
-    sinks.sink_append(laid, mentions_location, partition_by=("MentionDate",))
+    sinks.sink_append(sinks.clustered(rows, "MentionDate", ["CountryCode"]), mentions_location, partition_by=("MentionDate",))
 
 
 # Expected-result SQL (DuckDB) of the ingest queries over the typed feed tables.

@@ -29,6 +29,12 @@ def sink_overwrite(df: DataFrame, location: str, fmt: str = "parquet", partition
     writer.save(location)
 
 
+def clustered(df: DataFrame, partition_col: str, sort_cols: Sequence[str] = ()) -> DataFrame:
+    """Rows clustered by ``partition_col`` into reasonably sized tasks (large
+    values split by adaptive execution), sorted within each task."""
+    return df.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *sort_cols)
+
+
 def sink_by_date(
     df: DataFrame,
     location: str,
@@ -40,17 +46,20 @@ def sink_by_date(
     """Lay a table out by day for date-range reads.
 
     Rows are clustered by day before the write so each day is written by few
-    tasks (few files per partition), and sorted inside a day so Parquet
-    statistics let readers skip row groups.  With ``mode="overwrite"`` the
-    whole table is replaced; ``overwrite_days`` replaces only some days.
+    tasks (few files per partition), and sorted inside each file so Parquet
+    statistics let readers skip row groups.  The ``rebalance`` hint lets
+    adaptive execution split a day that is too large for one task into
+    several, so a heavy day never becomes one huge task.  With
+    ``mode="overwrite"`` the whole table is replaced; ``overwrite_days``
+    replaces only some days.
     """
-    laid = df.repartition(date_col).sortWithinPartitions(date_col, *sort_cols)
+    laid = clustered(df, date_col, sort_cols)
     laid.write.mode(mode).format(fmt).partitionBy(date_col).save(location)
 
 
 def overwrite_days(df: DataFrame, location: str, date_col: str, sort_cols: Sequence[str] = (), fmt: str = "parquet") -> None:
     """Replace only the day partitions present in ``df``; other days stay as they were."""
-    laid = df.repartition(date_col).sortWithinPartitions(date_col, *sort_cols)
+    laid = clustered(df, date_col, sort_cols)
     (
         laid.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -63,7 +72,7 @@ def overwrite_days(df: DataFrame, location: str, date_col: str, sort_cols: Seque
 def overwrite_partitions(df: DataFrame, location: str, partition_col: str, fmt: str = "parquet") -> None:
     """Replace only the partitions of ``partition_col`` present in ``df``."""
     (
-        df.repartition(partition_col)
+        clustered(df, partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .format(fmt)
