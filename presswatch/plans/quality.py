@@ -6,7 +6,7 @@ forms also write the quarantine tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswatch import session
@@ -116,8 +116,13 @@ def validate_opinion_cells(cells: DataFrame, codes: DataFrame) -> DataFrame:
     ``bad_country``, ``null_avg``, ``repeated_key``; a repeated row reports its
     problems again."""
     known = F.broadcast(codes.where(F.col("iso_alpha3").isNotNull()).select(F.col("iso_alpha3").alias("_c")).distinct().withColumn("_known", F.lit(True)))
-    marked = cells.join(known, cells["Country"] == known["_c"], "left").withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy("Day", "Country"))
+    # Rows per (Day, Country), counted with partial aggregation so a key holding
+    # many rows is one row per task before the shuffle; then joined back.
+    per_key = cells.groupBy(F.col("Day").alias("_d"), F.col("Country").alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    per_key, _ = sized_broadcast(per_key, MAX_BROADCAST_EVENT_IDS)
+    marked = (
+        cells.join(known, cells["Country"] == known["_c"], "left")
+        .join(per_key, cells["Day"].eqNullSafe(F.col("_d")) & cells["Country"].eqNullSafe(F.col("_k")), "left")
     )
     problems = F.filter(
         F.array(
