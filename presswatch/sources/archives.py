@@ -65,6 +65,30 @@ def list_archives(spark: SparkSession, root: str, glob: str = "*", recursive: bo
     )
 
 
+def scan_archives(spark: SparkSession, root: str, kind: str, glob: str = "*") -> DataFrame:
+    """The archives of one dataset under ``root`` named ``<glob>.<kind>.CSV.zip``.
+
+    The name filter is applied while listing (``pathGlobFilter``), so files of
+    other periods are never opened; a prefix such as ``20250901*`` selects a day.
+    """
+    name_pattern(kind, glob)
+    return list_archives(spark, root, f"{glob}.{kind}.CSV.zip")
+
+
+def scan_archives_regex(spark: SparkSession, root: str, regex: str) -> DataFrame:
+    """The archives under ``root`` whose file name contains a match of ``regex``.
+
+    Names are matched on a listing that reads no content; only the matching
+    files are then loaded.  The matched paths (file metadata, one string per
+    file) go through the driver, as any file listing does.
+    """
+    listing = list_archives(spark, root).select("path", "modificationTime", "length")
+    paths = [r.path for r in select_archives_regex(listing, regex).select("path").collect()]
+    if not paths:
+        return spark.createDataFrame([], schemas.ARCHIVE_LISTING)
+    return spark.read.format("binaryFile").load(paths)
+
+
 def select_archives(listing: DataFrame, kind: str, glob: str = "*") -> DataFrame:
     """Archives of one dataset whose name matches ``<glob>.<kind>.CSV.zip``."""
     return listing.where(file_name("path").rlike(name_pattern(kind, glob)))

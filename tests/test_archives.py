@@ -163,3 +163,20 @@ def test_tsv_reader_matches_line_parser(spark, feed_dir, scratch_dir):
         path = os.path.join(scratch_dir, f"{kind}.tsv")
         chosen.select("line").write.text(path)
         assert_same_rows(reader(spark, path).collect(), parser(chosen).collect())
+
+
+def test_scans_select_files_by_name(spark, feed_dir):
+    export = arc.scan_archives(spark, feed_dir, "export", "20170101*")
+    assert sorted(os.path.basename(r.path) for r in export.select("path").collect()) == [
+        "20170101000000.export.CSV.zip",
+        "20170101001500.export.CSV.zip",
+    ]
+    one = arc.scan_archives(spark, feed_dir, "mentions", "2017010100[0-9][0-9]00")
+    assert sorted(os.path.basename(r.path) for r in one.select("path").collect()) == [
+        "20170101000000.mentions.CSV.zip",
+        "20170101001500.mentions.CSV.zip",
+    ]
+    regex = arc.scan_archives_regex(spark, feed_dir, r"[.]gkg[.]")
+    assert [os.path.basename(r.path) for r in regex.collect()] == ["20170101000000.gkg.csv.zip"]
+    assert regex.first().content is not None
+    assert arc.scan_archives_regex(spark, feed_dir, r"^nothing$").count() == 0
