@@ -22,10 +22,14 @@ from presswatch.plans.opinions import (
     MENTION_DAY_SQL,
     daily_opinions_frame,
     feed,
+    listed_mentions,
     opinion_parts_of,
     opinions_of_events,
 )
-from presswatch.functions.dates import mention_day
+from presswatch.functions.dates import day_of_int, instant_of, mention_day
+from presswatch.operators.filters import filter_events
+from presswatch.operators.joins import sized_broadcast
+from presswatch.sources.archives import stamp_of
 
 TREND_DAYS = 7
 TOP_K = 5
@@ -93,6 +97,54 @@ def publisher_concentration(
     )
 
 
+def event_day_opinions(
+    mentions: DataFrame, media: DataFrame, events: DataFrame, max_event_ids: int = MAX_BROADCAST_EVENT_IDS
+) -> DataFrame:
+    """Per event day (the day the event happened, not the mention's) and
+    publisher country: mention count and mean tone over the batch job's join.
+
+    The event side is reduced to one row per (id, event day) with its number
+    of matching rows, so the join still never multiplies mention rows.
+    """
+    rows = listed_mentions(mentions, media)
+    per_event = (
+        filter_events(events.select("GlobalEventID", "Day", "Actor1Code"))
+        .groupBy("GlobalEventID", day_of_int("Day").alias("event_day"))
+        .agg(F.count(F.lit(1)).alias("n_events"))
+    )
+    per_event, broadcast = sized_broadcast(per_event, max_event_ids)
+    keys = ["event_day", "country"]
+    if broadcast:
+        joined = rows.join(per_event, "GlobalEventID", "inner").withColumn("w", F.col("w") * F.col("n_events"))
+        return agg.agg_opinions(joined, keys)
+    pre = agg.opinion_parts(rows, ["GlobalEventID", "country"]).join(per_event, "GlobalEventID", "inner")
+    return agg.finish_opinions(agg.merge_parts(pre, keys, F.col("n_events")), keys)
+
+
+# Mentions arriving later than one feed interval after their instant are late.
+FEED_INTERVAL_MINUTES = 15
+
+
+def arrival_delays(mentions: DataFrame) -> DataFrame:
+    """Per mention day: rows, rows that arrived in a file stamped more than one
+    feed interval after their instant, and the largest such delay in minutes.
+
+    A row's delay (its file's stamp minus its own instant) bounds how late it
+    can be for a stream's watermark, so the largest delay is a safe choice for
+    the sliding stream's allowed delay.
+    """
+    delay = (
+        F.unix_timestamp(instant_of(stamp_of(F.col("feed_file"))))
+        - F.unix_timestamp(instant_of("MentionTimeDate"))
+    ) / 60
+    rows = mentions.select(mention_day("MentionTimeDate").alias("day"), delay.alias("delay"))
+    return rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.when(F.col("delay") > FEED_INTERVAL_MINUTES, 1).otherwise(0)).cast("long").alias("late_rows"),
+        F.max("delay").cast("long").alias("max_delay_minutes"),
+    )
+
+
 # Expected-result SQL (DuckDB) of the trend queries over their defaults.
 JOINED_SQL = f"""
 SELECT {MENTION_DAY_SQL} AS day, s.FIPSCountryCode AS country, m.MentionSourceName AS domain, m.MentionDocTone AS tone
@@ -124,6 +176,28 @@ SELECT * FROM (
 ) WHERE rank <= {TOP_K}
 """
 
+EVENT_DAY_OPINIONS_SQL = f"""
+SELECT CASE WHEN length(CAST(e.Day AS VARCHAR)) = 8 THEN try_strptime(CAST(e.Day AS VARCHAR), '%Y%m%d')::DATE END AS event_day,
+       s.FIPSCountryCode AS country, COUNT(*) AS Num_Mentions, AVG(m.MentionDocTone) AS AvgTone
+FROM event_mentions m
+JOIN media_sources s ON m.MentionSourceName = s.DomainName
+JOIN event_export e ON e.GlobalEventID = m.GlobalEventID AND e.Actor1Code = 'USAGOV'
+WHERE m.MentionType = 1
+GROUP BY 1, 2
+"""
+
+ARRIVAL_DELAYS_SQL = f"""
+WITH r AS (
+  SELECT {MENTION_DAY_SQL} AS day,
+         (epoch(try_strptime(substr(m.feed_file, 1, 14), '%Y%m%d%H%M%S'))
+          - epoch(try_strptime(CAST(m.MentionTimeDate AS VARCHAR), '%Y%m%d%H%M%S'))) / 60 AS delay
+  FROM event_mentions m
+)
+SELECT day, COUNT(*) AS rows, COUNT(*) FILTER (WHERE delay > {FEED_INTERVAL_MINUTES}) AS late_rows,
+       CAST(MAX(delay) AS BIGINT) AS max_delay_minutes
+FROM r GROUP BY day
+"""
+
 PUBLISHER_CONCENTRATION_SQL = f"""
 WITH d AS (SELECT day, domain, COUNT(*) AS n FROM ({JOINED_SQL}) GROUP BY 1, 2)
 SELECT day, COUNT(*) AS publishers, SUM(n) AS mentions,
@@ -137,6 +211,15 @@ FROM d GROUP BY day
 # ---------------------------------------------------------------- stored tables
 
 
+def event_day_opinions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = feed(spark, tables_dir)
+    return event_day_opinions(t.event_mentions, t.media_sources, t.event_export)
+
+
+def arrival_delays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arrival_delays(feed(spark, tables_dir).event_mentions)
+
+
 def opinion_trend_job(spark: SparkSession, tables_dir: str, days: int = TREND_DAYS) -> DataFrame:
     t = feed(spark, tables_dir)
     return opinion_trend(t.event_mentions, t.media_sources, t.event_export, days)

@@ -116,6 +116,7 @@ def test_shuffle_paths_equal_broadcast_paths(spark, sf001):
     m, s, e = t.event_mentions, t.media_sources, t.event_export
     _same(opinions.daily_opinions_by_preset(m, s, e, max_event_ids=0), opinions.daily_opinions_by_preset(m, s, e))
     _same(trends.publisher_concentration(m, s, e, max_event_ids=0), trends.publisher_concentration(m, s, e))
+    _same(trends.event_day_opinions(m, s, e, max_event_ids=0), trends.event_day_opinions(m, s, e))
     _same(
         opinions.sliding_opinion_by_country(m, s, e, max_event_ids=0),
         opinions.sliding_opinion_by_country(m, s, e),
