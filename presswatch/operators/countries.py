@@ -47,7 +47,7 @@ def to_alpha3(df: DataFrame, codes: DataFrame, country: str = "country", system:
     """Recode a stored publisher country to ISO alpha-3.
 
     ``system="fips"`` reads the code as FIPS 10-4 (what the feed stores);
-    ``system="iso"`` reads it as ISO alpha-2, as the original API did, which
+    ``system="iso"`` reads it as ISO alpha-2, as some consumers do, which
     turns Germany's ``GM`` into Gambia.  Non-letters are stripped first.
     """
     table = {"fips": fips_to_alpha3_table, "iso": iso2_to_alpha3_table}[system](codes)

@@ -2,9 +2,9 @@
 
 Two semantics coexist and both are kept:
 
-* The batch job's: an inner join with every exact publisher listing and every
+* The counting join: an inner join with every exact publisher listing and every
   matching event row, so repeated listings and repeated events count again.
-* The notebook's: the publisher country is the first (smallest) listing, no
+* The lookup join: the publisher country is the first (smallest) listing, no
   mention is lost or multiplied, and a mention qualifies once when any
   matching event exists (a semi join).
 
@@ -96,8 +96,8 @@ def join_events_weighted(
 ) -> DataFrame:
     """Mentions of events meeting ``condition``.
 
-    ``semi=False`` (the batch job): every matching event row counts, so ``w`` is
-    multiplied by the number of matching rows.  ``semi=True`` (the notebook): a
+    ``semi=False`` (counting join): every matching event row counts, so ``w`` is
+    multiplied by the number of matching rows.  ``semi=True`` (lookup join): a
     mention counts once when any matching row exists.
     """
     ids, _ = sized_broadcast(event_multiplicity(events, condition), max_rows)

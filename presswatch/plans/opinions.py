@@ -2,9 +2,14 @@
 
 ``daily_opinions`` is the flagship job.  Per mention day (not event day) and
 publisher country it counts web mentions of events whose first actor is the
-US government and averages their tone.  Its variants keep the semantics the
-project has used over time: truncated tones, other actor presets, the
-notebook's semi join, one country's sliding window, and every country's.
+US government and averages their tone.  Its variants cover truncated tones,
+other actor presets, a semi join that counts each mention once, one country's
+sliding window, and every country's.
+
+Two join semantics are offered (see ``operators.joins``): the *counting join*,
+where every publisher listing and every matching event row counts, and the
+*lookup join*, where a mention takes its domain's first listed country and
+counts once when any matching event exists.
 
 Plan shape (see ``operators.joins``): web mentions are pruned to four columns
 at the scan, joined with the broadcast publisher listings, then with the
@@ -103,7 +108,7 @@ def opinion_parts_of(
     max_event_ids: int = MAX_BROADCAST_EVENT_IDS,
 ) -> DataFrame:
     """Additive opinion parts (``n``, ``tone_sum``, ``tone_n``) per ``keys`` over
-    the batch job's join; ``keys`` may use ``day``, ``country`` and ``carry``."""
+    the counting join; ``keys`` may use ``day``, ``country`` and ``carry``."""
     rows = listed_mentions(mentions, media, tone, carry)
     return opinions_of_events(rows, events, keys, condition, max_event_ids)
 
@@ -118,7 +123,7 @@ def daily_opinions(
 ) -> DataFrame:
     """``day, country, Num_Mentions, AvgTone`` over web mentions of matching events.
 
-    Every exact listing and every matching event row counts (the batch job's
+    Every exact listing and every matching event row counts (the counting
     join); a NULL country forms its own row; ``tone="truncate"`` truncates each
     tone toward zero before averaging.
     """
@@ -174,7 +179,7 @@ def daily_opinions_by_preset(
     return agg.finish_opinions(agg.merge_parts(fanned, keys, F.col("k")), keys)
 
 
-def notebook_mentions(mentions: DataFrame, media: DataFrame, start: int, end: int, closed: str = "both") -> DataFrame:
+def lookup_mentions(mentions: DataFrame, media: DataFrame, start: int, end: int, closed: str = "both") -> DataFrame:
     """Web mentions in an instant range with the first listing's country
     (``FIPSCountryCode``); unlisted domains are kept with a NULL country."""
     web = web_mentions(mentions, "GlobalEventID", "MentionTimeDate", "MentionType", "MentionSourceName", "MentionDocTone")
@@ -193,7 +198,7 @@ def worldwide_opinion(
 ) -> DataFrame:
     """Per publisher country (first listing), count and mean tone of web mentions
     in ``[start, end]`` that mention at least one matching event, each once."""
-    rows = notebook_mentions(mentions, media, start, end, closed)
+    rows = lookup_mentions(mentions, media, start, end, closed)
     kept = join_events_weighted(rows, events, condition, semi=True)
     return agg.agg_opinions(kept.withColumnRenamed("FIPSCountryCode", "country").withColumnRenamed("MentionDocTone", "tone"), ["country"])
 
@@ -210,7 +215,7 @@ def country_mentions(
 ) -> DataFrame:
     """One publisher country's web mentions in range, each with the array of its
     matching events; mentions without a matching event are left out."""
-    rows = filter_country(notebook_mentions(mentions, media, start, end, closed), country, "FIPSCountryCode")
+    rows = filter_country(lookup_mentions(mentions, media, start, end, closed), country, "FIPSCountryCode")
     with_events = nested_events(rows, events, condition, how="inner")
     return with_events.select(
         "GlobalEventID",
@@ -237,7 +242,7 @@ def country_moving_opinion(
     """One publisher country's qualifying mentions per sliding window:
     ``Date`` (window start), ``NumberOfMentions``, ``AvgDocTone``.  Filtering comes
     first, so windows at the range's edges are partial."""
-    rows = filter_country(notebook_mentions(mentions, media, start, end, closed), country, "FIPSCountryCode")
+    rows = filter_country(lookup_mentions(mentions, media, start, end, closed), country, "FIPSCountryCode")
     kept = join_events_weighted(rows, events, condition, semi=True)
     windowed = kept.select(
         agg.sliding_window(instant_of("MentionTimeDate"), size, step).alias("win"),
@@ -257,7 +262,7 @@ def sliding_opinion_by_country(
     max_event_ids: int = MAX_BROADCAST_EVENT_IDS,
 ) -> DataFrame:
     """Every publisher country's count and mean tone per sliding window over all
-    joined mentions (the batch job's join): ``window_start``, ``window_end``,
+    joined mentions (the counting join): ``window_start``, ``window_end``,
     ``country``, ``Num_Mentions``, ``AvgTone``."""
     rows = listed_mentions(mentions, media)
     windowed = rows.select(
@@ -350,7 +355,7 @@ GROUP BY 1, 2, 3
     for name, cond in PRESET_CONDITIONS_SQL.items()
 )
 
-NOTEBOOK_MENTIONS_SQL = """
+LOOKUP_MENTIONS_SQL = """
 SELECT m.*, f.country AS first_country
 FROM event_mentions m
 LEFT JOIN (SELECT DomainName, MIN(FIPSCountryCode) AS country FROM media_sources GROUP BY DomainName) f
@@ -363,14 +368,14 @@ WHERE m.MentionType = 1 AND m.MentionTimeDate BETWEEN {start} AND {end}
 def worldwide_opinion_sql(start: int, end: int) -> str:
     return f"""
 SELECT first_country AS country, COUNT(*) AS Num_Mentions, AVG(MentionDocTone) AS AvgTone
-FROM ({NOTEBOOK_MENTIONS_SQL.format(start=start, end=end)}) q
+FROM ({LOOKUP_MENTIONS_SQL.format(start=start, end=end)}) q
 GROUP BY 1
 """
 
 
 def country_moving_opinion_sql(country: str, start: int, end: int) -> str:
     return f"""
-WITH q AS ({NOTEBOOK_MENTIONS_SQL.format(start=start, end=end)}),
+WITH q AS ({LOOKUP_MENTIONS_SQL.format(start=start, end=end)}),
      b AS (SELECT time_bucket(INTERVAL 12 HOUR, try_strptime(CAST(MentionTimeDate AS VARCHAR), '%Y%m%d%H%M%S')) AS b, MentionDocTone
            FROM q WHERE first_country = '{country}')
 SELECT b - k * INTERVAL 12 HOUR AS Date, COUNT(*) AS NumberOfMentions, AVG(MentionDocTone) AS AvgDocTone
@@ -438,7 +443,7 @@ def daily_opinions_by_preset_job(spark: SparkSession, tables_dir: str) -> DataFr
     return daily_opinions_by_preset(t.event_mentions, t.media_sources, t.event_export)
 
 
-# The whole feed period as default instant range of the notebook queries.
+# The whole feed period as default instant range of the lookup-join queries.
 DEFAULT_START = 20250901000000
 DEFAULT_END = 20251130234500
 DEFAULT_COUNTRY = "US"

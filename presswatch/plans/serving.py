@@ -100,12 +100,13 @@ def opinion_payload(opinions: DataFrame, codes: DataFrame, start, end, system: s
 
 
 def opinion_payload_api(opinions: DataFrame, codes: DataFrame, start, end) -> DataFrame:
-    """The original API's payload: codes read as ISO alpha-2, first cell wins."""
+    """The ISO-reading payload: stored codes read as ISO alpha-2, the first cell
+    winning a collision instead of merging."""
     return opinion_payload(opinions, codes, start, end, system="iso", on_duplicate="first")
 
 
 def opinion_payload_v1(cells: DataFrame, codes: DataFrame, start: int, end: int) -> DataFrame:
-    """First API version's payload from stored v1 cells: integer day text ->
+    """The payload of stored v1 cells (integer days, ISO alpha-3): integer day text ->
     ISO alpha-2 -> summed count and count-weighted tone."""
     ranged = filter_int_day_range(cells, start, end, "Day")
     coded = to_alpha2(ranged, codes, "Country", "alpha2")

@@ -1,7 +1,7 @@
 """How opinion and its sources evolve: per-country trends, each day's leading
 countries, and how concentrated each day's coverage is among publishers.
 
-All three start from the batch job's joined mentions (web mentions of the
+They start from the counting join's mentions (web mentions of the
 actor's events from listed publishers, every listing and event row counting).
 Trends and rankings are window functions over aggregated cells (one row per
 day and country), so a window partition never holds more than one row per
@@ -101,7 +101,7 @@ def event_day_opinions(
     mentions: DataFrame, media: DataFrame, events: DataFrame, max_event_ids: int = MAX_BROADCAST_EVENT_IDS
 ) -> DataFrame:
     """Per event day (the day the event happened, not the mention's) and
-    publisher country: mention count and mean tone over the batch job's join.
+    publisher country: mention count and mean tone over the counting join.
 
     The event side is reduced to one row per (id, event day) with its number
     of matching rows, so the join still never multiplies mention rows.

@@ -96,7 +96,7 @@ def test_tone_quantiles_within_rank_error(spark, sf001):
             assert lo - slack <= target <= hi + slack
 
 
-def test_notebook_lookup_keeps_every_mention(spark, sf001):
+def test_first_listing_lookup_keeps_every_mention(spark, sf001):
     t = FeedTables(spark, sf001)
     short = ingest.mentions_short(t.event_mentions, t.media_sources)
     assert short.count() == t.event_mentions.count()
