@@ -66,14 +66,21 @@ CONTRIBUTIONS = "feed_file string, day date, country string, n bigint, tone_sum
 DEFAULT_GROUP_CHARS = 8
 
 
-def _ensure_table(spark: SparkSession, location: str, schema, partition_by: str) -> None:
-    """Create an empty partitioned Parquet table at ``location`` unless one exists."""
+def _read_table(spark: SparkSession, location: str, schema) -> DataFrame | None:
+    """The Parquet table at ``location`` with ``schema``, or None when none exists.
+
+    With the schema given, opening a table runs no job."""
     try:
-        spark.read.schema(schema).parquet(location).limit(0).collect()
+        return spark.read.schema(schema).parquet(location)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        spark.createDataFrame([], schema).write.partitionBy(partition_by).parquet(location)
+        return None
+
+
+def _read_or_empty(spark: SparkSession, location: str, schema) -> DataFrame:
+    table = _read_table(spark, location, schema)
+    return table if table is not None else spark.createDataFrame([], schema)
 
 
 def feed_group(group_chars: int = DEFAULT_GROUP_CHARS):
@@ -89,7 +96,11 @@ def file_contributions(rows: DataFrame, media: DataFrame, events: DataFrame) ->
 def _replace_files(spark: SparkSession, location: str, schema, fresh: DataFrame, files: DataFrame, groups: list[str]) -> None:
     """Replace the rows of ``files`` in a table partitioned by ``feed_group``:
     the groups holding them are rebuilt from their other rows plus ``fresh``."""
-    current = spark.read.schema(schema).parquet(location).where(F.col("feed_group").isin(groups))
+    table = _read_table(spark, location, schema)
+    if table is None:
+        sinks.overwrite_partitions(fresh.select(*schema.fieldNames()), location, "feed_group")
+        return
+    current = table.where(F.col("feed_group").isin(groups))
     kept = current.join(files, "feed_file", "left_anti")
     rebuilt = kept.unionByName(fresh.select(*current.columns))
     # The rebuilt groups are read from the partitions about to be overwritten: cut the lineage first.
@@ -124,25 +135,23 @@ def load_mention_files(
     table.
     """
     staged_schema = schemas.struct_of(schemas.MENTION_FIELDS + [("feed_file", schemas.S), ("feed_group", schemas.S)])
-    _ensure_table(spark, staged_location, staged_schema, "feed_group")
-    _ensure_table(spark, contributions_location, CONTRIBUTIONS, "feed_group")
-    _ensure_table(spark, opinions_location, schemas.OPINIONS, "day")
+    contributions_schema = spark.createDataFrame([], CONTRIBUTIONS).schema
 
     names = [r.feed_file for r in rows.select("feed_file").distinct().collect()]
     if not names:
-        return spark.read.schema(schemas.OPINIONS).parquet(opinions_location).select(*schemas.OPINIONS.fieldNames())
+        return _read_or_empty(spark, opinions_location, schemas.OPINIONS).select(*schemas.OPINIONS.fieldNames())
     files = F.broadcast(spark.createDataFrame([(n,) for n in names], "feed_file string"))
     groups = sorted({n[:group_chars] for n in names})
 
-    old = spark.read.schema(CONTRIBUTIONS).parquet(contributions_location).where(F.col("feed_group").isin(groups))
+    old = _read_or_empty(spark, contributions_location, contributions_schema).where(F.col("feed_group").isin(groups))
     touched = {r.day for r in old.join(files, "feed_file", "left_semi").select("day").distinct().collect()}
 
     fresh_rows = rows.withColumn("feed_group", feed_group(group_chars))
     _replace_files(spark, staged_location, staged_schema, fresh_rows, files, groups)
     fresh = file_contributions(fresh_rows, media, events).withColumn("feed_group", feed_group(group_chars))
-    _replace_files(spark, contributions_location, CONTRIBUTIONS, fresh, files, groups)
+    _replace_files(spark, contributions_location, contributions_schema, fresh, files, groups)
 
-    contributions = spark.read.schema(CONTRIBUTIONS).parquet(contributions_location)
+    contributions = spark.read.schema(contributions_schema).parquet(contributions_location)
     touched |= {r.day for r in contributions.where(F.col("feed_group").isin(groups)).join(files, "feed_file", "left_semi").select("day").distinct().collect()}
     days = sorted(d for d in touched if d is not None)
     keys = ["day", "country"]
