@@ -13,7 +13,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +55,9 @@ def reload_days(spark: SparkSession, location: str, fresh: DataFrame, days: Iter
     nothing.  Returns the table read back."""
     wanted = sorted(set(days))
     rows = fresh.where(F.col(date_col).isin(wanted))
+    present = {r[0] for r in rows.select(date_col).distinct().collect()}
     sinks.overwrite_days(rows, location, date_col, MENTIONS_SORT if date_col == "MentionDate" else ())
+    sinks.clear_partitions(spark, location, date_col, [d for d in wanted if d not in present])
     return spark.read.parquet(location)
 
 
@@ -105,7 +107,10 @@ def _replace_files(spark: SparkSession, location: str, schema, fresh: DataFrame,
     rebuilt = kept.unionByName(fresh.select(*current.columns))
     # The rebuilt groups are read from the partitions about to be overwritten: cut the lineage first.
     session.checkpoint_root(spark)
-    sinks.overwrite_partitions(rebuilt.checkpoint(eager=True), location, "feed_group")
+    rebuilt = rebuilt.checkpoint(eager=True)
+    present = {r.feed_group for r in rebuilt.select("feed_group").distinct().collect()}
+    sinks.overwrite_partitions(rebuilt, location, "feed_group")
+    sinks.clear_partitions(spark, location, "feed_group", [g for g in groups if g not in present])
 
 
 def load_mention_files(
@@ -117,9 +122,13 @@ def load_mention_files(
     media: DataFrame,
     events: DataFrame,
     group_chars: int = DEFAULT_GROUP_CHARS,
+    files: Sequence[str] | None = None,
 ) -> DataFrame:
     """Load whole mention files and bring the opinions table up to date.
 
+    ``files`` names the files being loaded (default: those present in
+    ``rows``); naming a file without rows replaces it with an empty version.
+
     * ``staged_location``: raw mention rows, partitioned by ``feed_group`` (the
       leading ``group_chars`` characters of the file stamp).  Rows already
       loaded from the given files are replaced, so a file never counts twice.
@@ -137,22 +146,22 @@ def load_mention_files(
     staged_schema = schemas.struct_of(schemas.MENTION_FIELDS + [("feed_file", schemas.S), ("feed_group", schemas.S)])
     contributions_schema = spark.createDataFrame([], CONTRIBUTIONS).schema
 
-    names = [r.feed_file for r in rows.select("feed_file").distinct().collect()]
+    names = list(files) if files is not None else [r.feed_file for r in rows.select("feed_file").distinct().collect()]
     if not names:
         return _read_or_empty(spark, opinions_location, schemas.OPINIONS).select(*schemas.OPINIONS.fieldNames())
-    files = F.broadcast(spark.createDataFrame([(n,) for n in names], "feed_file string"))
+    loaded = F.broadcast(spark.createDataFrame([(n,) for n in names], "feed_file string"))
     groups = sorted({n[:group_chars] for n in names})
 
     old = _read_or_empty(spark, contributions_location, contributions_schema).where(F.col("feed_group").isin(groups))
-    touched = {r.day for r in old.join(files, "feed_file", "left_semi").select("day").distinct().collect()}
+    touched = {r.day for r in old.join(loaded, "feed_file", "left_semi").select("day").distinct().collect()}
 
-    fresh_rows = rows.withColumn("feed_group", feed_group(group_chars))
-    _replace_files(spark, staged_location, staged_schema, fresh_rows, files, groups)
+    fresh_rows = rows.join(loaded, "feed_file", "left_semi").withColumn("feed_group", feed_group(group_chars))
+    _replace_files(spark, staged_location, staged_schema, fresh_rows, loaded, groups)
     fresh = file_contributions(fresh_rows, media, events).withColumn("feed_group", feed_group(group_chars))
-    _replace_files(spark, contributions_location, contributions_schema, fresh, files, groups)
+    _replace_files(spark, contributions_location, contributions_schema, fresh, loaded, groups)
 
     contributions = spark.read.schema(contributions_schema).parquet(contributions_location)
-    touched |= {r.day for r in contributions.where(F.col("feed_group").isin(groups)).join(files, "feed_file", "left_semi").select("day").distinct().collect()}
+    touched |= {r.day for r in contributions.where(F.col("feed_group").isin(groups)).join(loaded, "feed_file", "left_semi").select("day").distinct().collect()}
     days = sorted(d for d in touched if d is not None)
     keys = ["day", "country"]
     in_days = F.col("day").isin(days) if days else F.lit(False)
@@ -160,6 +169,9 @@ def load_mention_files(
         in_days = in_days | F.col("day").isNull()
     recomputed = agg.finish_opinions(agg.merge_parts(contributions.where(in_days), keys), keys)
     sinks.overwrite_days(recomputed, opinions_location, "day", ["country"])
+    remaining = {r.day for r in contributions.where(in_days).select("day").distinct().collect()}
+    if _read_table(spark, opinions_location, schemas.OPINIONS) is not None:
+        sinks.clear_partitions(spark, opinions_location, "day", [d for d in days if d not in remaining])
     return spark.read.schema(schemas.OPINIONS).parquet(opinions_location).select(*schemas.OPINIONS.fieldNames())
 
 

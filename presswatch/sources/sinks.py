@@ -7,6 +7,8 @@ by event id.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +83,47 @@ def overwrite_partitions(df: DataFrame, location: str, partition_col: str, fmt:
     )
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, dt.date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    if isinstance(value, int):
+        return str(value)
+    raise TypeError(f"unsupported partition value {value!r}")
+
+
+def clear_partitions(spark: SparkSession, location: str, partition_col: str, values: Sequence) -> None:
+    """Empty the given partitions of a partitioned Parquet table.
+
+    Dynamic partition overwrite cannot empty a partition (it replaces only
+    partitions that receive rows), so each value gets a static-partition
+    ``INSERT OVERWRITE`` of no rows through a temporary external table over
+    ``location``; dropping that table keeps the data.
+    """
+    values = [v for v in values if v is not None]
+    if not values:
+        return
+    current = spark.read.parquet(location)
+    columns = [f for f in current.schema.fields if f.name != partition_col]
+    ptype = current.schema[partition_col].dataType.simpleString()
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns) + f", `{partition_col}` {ptype}"
+    name = f"presswatch_clear_{uuid.uuid4().hex}"
+    view = f"{name}_rows"
+    spark.createDataFrame([], ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)).createOrReplaceTempView(view)
+    escaped = location.replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (`{partition_col}`) "
+        f"LOCATION '{escaped}' OPTIONS (partitionOverwriteMode 'static')"
+    )
+    try:
+        for value in values:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}` = {_sql_literal(value)}) SELECT * FROM {view}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(view)
+
+
 def sink_by_key(
     df: DataFrame,
     table: str,

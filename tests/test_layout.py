@@ -104,3 +104,36 @@ def test_media_csv_round_trip_keeps_odd_values(spark, scratch_dir):
     write_media_csv(media.coalesce(1), path, "Domain")
     back = read_media_csv(spark, path, "Domain").collect()
     assert_same_rows(back, rows)
+
+
+def test_reload_empties_a_day_without_fresh_rows(spark, sf0001, scratch_dir):
+    t = FeedTables(spark, sf0001)
+    rows = ingest.mentions_from_feed(t.event_mentions, t.media_sources)
+    location = os.path.join(scratch_dir, "mentions")
+    sinks.sink_append(rows, location, partition_by=("MentionDate",))
+    gone = dt.date(2025, 10, 5)
+    fresh = rows.where(F.col("MentionDate") != gone)
+    back = layout.reload_days(spark, location, fresh, [gone, dt.date(2025, 10, 6)])
+    assert back.where(F.col("MentionDate") == gone).count() == 0
+    assert back.count() == rows.count() - rows.where(F.col("MentionDate") == gone).count()
+
+
+def test_refresh_drops_a_day_whose_files_are_replaced_by_nothing(spark, sf0001, scratch_dir):
+    from presswatch.functions.dates import mention_day
+
+    t = FeedTables(spark, sf0001)
+    feed = t.event_mentions
+    staged, contributions, table = (os.path.join(scratch_dir, n) for n in ("staged", "contributions", "opinions"))
+    layout.load_mention_files(spark, staged, contributions, table, feed, t.media_sources, t.event_export)
+    day = opinions.daily_opinions(feed, t.media_sources, t.event_export).agg(F.min("day")).first()[0]
+    on_day = mention_day("MentionTimeDate") == F.lit(day)
+    files = [r.feed_file for r in feed.where(on_day).select("feed_file").distinct().collect()]
+    # Those files are reloaded without their rows of that day (some become empty).
+    replaced = feed.where(F.col("feed_file").isin(files) & ~on_day)
+    after = layout.load_mention_files(
+        spark, staged, contributions, table, replaced, t.media_sources, t.event_export, files=files
+    ).collect()
+    kept = feed.where(~F.col("feed_file").isin(files)).unionByName(replaced)
+    assert_same_rows(after, opinions.daily_opinions(kept, t.media_sources, t.event_export).collect())
+    assert day not in {r.day for r in after}
+    assert spark.read.parquet(staged).count() == kept.count()
