@@ -15,11 +15,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.errors import AnalysisException
-
 from presswatch import schemas, session
 from presswatch.operators import aggregates as agg
 from presswatch.plans import opinions
@@ -170,16 +169,15 @@ def load_mention_files(
     recomputed = agg.finish_opinions(agg.merge_parts(contributions.where(in_days), keys), keys)
     sinks.overwrite_days(recomputed, opinions_location, "day", ["country"])
     remaining = {r.day for r in contributions.where(in_days).select("day").distinct().collect()}
-    if _read_table(spark, opinions_location, schemas.OPINIONS) is not None:
-        sinks.clear_partitions(spark, opinions_location, "day", [d for d in days if d not in remaining])
+    sinks.clear_partitions(spark, opinions_location, "day", [d for d in days if d not in remaining])
     return spark.read.schema(schemas.OPINIONS).parquet(opinions_location).select(*schemas.OPINIONS.fieldNames())
 
 
-def export_opinions_json(opinions: DataFrame, folder: str) -> DataFrame:
-    """Save opinions as JSON Lines in ``folder`` (replacing its content) and read
-    them back with their types."""
-    sinks.sink_json(opinions.select("day", "country", "Num_Mentions", "AvgTone"), folder)
-    return opinions.sparkSession.read.schema(schemas.OPINIONS).option("dateFormat", "yyyy-MM-dd").json(folder)
+def export_opinions_json(cells: DataFrame, folder: str) -> DataFrame:
+    """Save opinion cells as JSON Lines in ``folder`` (replacing its content) and
+    read them back with their types."""
+    sinks.sink_json(cells.select("day", "country", "Num_Mentions", "AvgTone"), folder)
+    return cells.sparkSession.read.schema(schemas.OPINIONS).option("dateFormat", "yyyy-MM-dd").json(folder)
 
 
 # ---------------------------------------------------------------- stored tables

@@ -11,6 +11,7 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +105,13 @@ def clear_partitions(spark: SparkSession, location: str, partition_col: str, val
     values = [v for v in values if v is not None]
     if not values:
         return
-    current = spark.read.parquet(location)
+    try:
+        current = spark.read.parquet(location)
+    except AnalysisException as exc:
+        # No table, or a table without data files: there is nothing to empty.
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return
+        raise
     columns = [f for f in current.schema.fields if f.name != partition_col]
     ptype = current.schema[partition_col].dataType.simpleString()
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns) + f", `{partition_col}` {ptype}"
