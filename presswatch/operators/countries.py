@@ -1,8 +1,9 @@
 """Recoding publisher countries with the ``country_codes`` table.
 
-The code table is bounded by the number of countries (a few hundred rows at
-most), so it is always broadcast.  Codes are matched exactly; anything that
-does not match becomes the unknown code (``XXX`` or ``XX``).
+A code table has one row per country code (a few hundred); its reduced
+lookup is broadcast after its row count is checked, and joined with a shuffle
+beyond the bound.  Codes are matched exactly; anything that does not match
+becomes the unknown code (``XXX`` or ``XX``).
 """
 
 from __future__ import annotations
@@ -11,6 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presswatch.functions.countries import UNKNOWN_ALPHA2, UNKNOWN_ALPHA3, letters_only
+from presswatch.operators.joins import sized_broadcast
+
+# Row bound below which a code lookup is broadcast.
+MAX_CODES = 100_000
 
 
 def fips_to_alpha3_table(codes: DataFrame) -> DataFrame:
@@ -39,7 +44,8 @@ def alpha3_to_alpha2_table(codes: DataFrame) -> DataFrame:
 def recode(df: DataFrame, key: Column, table: DataFrame, out: str, unknown: str) -> DataFrame:
     """Add column ``out``: the table's code for ``key``, else ``unknown``."""
     keyed = df.withColumn("_key", key)
-    joined = keyed.join(F.broadcast(table), "_key", "left")
+    lookup, _ = sized_broadcast(table, MAX_CODES)
+    joined = keyed.join(lookup, "_key", "left")
     return joined.withColumn(out, F.coalesce(F.col("_alpha"), F.lit(unknown))).drop("_key", "_alpha")
 
 

@@ -62,6 +62,9 @@ def reload_days(spark: SparkSession, location: str, fresh: DataFrame, days: Iter
 
 CONTRIBUTIONS = "feed_file string, day date, country string, n bigint, tone_sum double, tone_n bigint, feed_group string"
 
+# Number of file names below which the list of loaded files is broadcast.
+MAX_BROADCAST_FILES = 1_000_000
+
 # Stamp characters naming a staging partition: 8 groups files by day, 10 by hour,
 # 14 gives every file its own partition (for feeds with large files).
 DEFAULT_GROUP_CHARS = 8
@@ -148,7 +151,9 @@ def load_mention_files(
     names = list(files) if files is not None else [r.feed_file for r in rows.select("feed_file").distinct().collect()]
     if not names:
         return _read_or_empty(spark, opinions_location, schemas.OPINIONS).select(*schemas.OPINIONS.fieldNames())
-    loaded = F.broadcast(spark.createDataFrame([(n,) for n in names], "feed_file string"))
+    loaded = spark.createDataFrame([(n,) for n in names], "feed_file string")
+    if len(names) <= MAX_BROADCAST_FILES:
+        loaded = F.broadcast(loaded)
     groups = sorted({n[:group_chars] for n in names})
 
     old = _read_or_empty(spark, contributions_location, contributions_schema).where(F.col("feed_group").isin(groups))

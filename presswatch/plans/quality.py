@@ -13,6 +13,7 @@ from presswatch import session
 from presswatch.functions.dates import day_of_int, instant_of, mention_day
 from presswatch.operators.filters import filter_web_mentions
 from presswatch.operators.joins import MAX_BROADCAST_EVENT_IDS, MAX_BROADCAST_LISTINGS, sized_broadcast
+from presswatch.operators.countries import MAX_CODES
 from presswatch.plans.opinions import feed
 from presswatch.sources import archives as arc
 from presswatch.sources import sinks
@@ -115,7 +116,10 @@ def validate_opinion_cells(cells: DataFrame, codes: DataFrame) -> DataFrame:
     """Stored opinion cells with each problem they have: ``bad_day``,
     ``bad_country``, ``null_avg``, ``repeated_key``; a repeated row reports its
     problems again."""
-    known = F.broadcast(codes.where(F.col("iso_alpha3").isNotNull()).select(F.col("iso_alpha3").alias("_c")).distinct().withColumn("_known", F.lit(True)))
+    known, _ = sized_broadcast(
+        codes.where(F.col("iso_alpha3").isNotNull()).select(F.col("iso_alpha3").alias("_c")).distinct().withColumn("_known", F.lit(True)),
+        MAX_CODES,
+    )
     # Rows per (Day, Country), counted with partial aggregation so a key holding
     # many rows is one row per task before the shuffle; then joined back.
     per_key = cells.groupBy(F.col("Day").alias("_d"), F.col("Country").alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
