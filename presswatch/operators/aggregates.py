@@ -15,9 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from presswatch import session
+from presswatch.operators.joins import sized_broadcast
+
 
 def weight(df: DataFrame) -> Column:
     return F.col("w") if "w" in df.columns else F.lit(1).cast("long")
@@ -68,23 +71,71 @@ def sliding_window(ts: str, size: str = "24 hours", step: str = "12 hours") -> C
     return F.window(ts, size, step)
 
 
-def weighted_quantile_parts(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate p10, p50, p90 of ``value`` per group, each weighted row repeated
-    ``w`` times, plus ``n`` the exact count of non-NULL values."""
+# Bound on the (task, group) offset table of ``weighted_quantiles`` below which it
+# is broadcast; it has at most one row per group plus one per task.
+MAX_BROADCAST_OFFSETS = 2_000_000
+
+
+def weighted_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Sequence[int] = (10, 50, 90),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Exact weighted percentiles of ``value`` per group of ``keys``.
+
+    Returns ``keys``, ``n`` (the sum of weights of non-NULL values) and one
+    column ``p<N>`` per percent: the nearest-rank percentile, the value holding
+    rank ``max(1, ceil(N * n / 100))`` among the ``n`` weighted values sorted
+    ascending.  Groups without a non-NULL value are absent.
+
+    A weight is never expanded into rows.  Weights are summed per distinct
+    (group, value); those rows are range-partitioned on (keys, value), so a
+    group holding a large share of all rows is split over many tasks, and each
+    task takes running sums of its slice.  A small table of per-(task, group)
+    totals gives every slice its offset in the group, which turns the running
+    sums into global ranks; only the rows covering a target rank are kept.
+    The ranked slices are checkpointed, so the input is computed once.
+    """
     w = weight(df)
-    expanded = df.where(F.col(value).isNotNull()).select(
-        *keys, F.explode(F.array_repeat(F.col(value), w.cast("int"))).alias("_v")
+    values = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum(w).cast("long").alias("_w"))
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = values.repartitionByRange(parts, *keys, value).withColumn("_task", F.spark_partition_id())
+    slices = ranged.withColumn("_cum", F.sum("_w").over(Window.partitionBy("_task", *keys).orderBy(value)))
+    # Stored once: the offsets and the ranks must see the same task numbers, and
+    # the joined input upstream is computed only once.
+    session.checkpoint_root(df.sparkSession)
+    slices = slices.checkpoint(eager=True)
+    totals = slices.groupBy("_task", *keys).agg(F.max("_cum").alias("_tw"))
+    in_group = Window.partitionBy(*keys)
+    offsets = totals.select(
+        F.col("_task").alias("_o_task"),
+        *[F.col(k).alias(f"_o_{k}") for k in keys],
+        (F.sum("_tw").over(in_group.orderBy("_task")) - F.col("_tw")).alias("_off"),
+        F.sum("_tw").over(in_group).alias("n"),
     )
-    q = F.percentile_approx("_v", [0.1, 0.5, 0.9], accuracy)
-    return expanded.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        *keys,
-        "n",
-        F.col("_q")[0].alias("p10"),
-        F.col("_q")[1].alias("p50"),
-        F.col("_q")[2].alias("p90"),
+    offsets, _ = sized_broadcast(offsets, MAX_BROADCAST_OFFSETS)
+    cond = slices["_task"] == offsets["_o_task"]
+    for k in keys:
+        cond = cond & slices[k].eqNullSafe(offsets[f"_o_{k}"])
+    ranked = slices.join(offsets, cond, "inner").select(
+        *keys, value, "n", (F.col("_off") + F.col("_cum")).alias("_hi"), "_w"
     )
 
+    def rank_of(pct: int) -> Column:
+        # max(1, ceil(pct * n / 100)) in integer arithmetic.
+        return F.greatest(F.lit(1).cast("long"), F.expr(f"(n * {int(pct)} + 99) div 100"))
 
+    def covers(pct: int) -> Column:
+        r = rank_of(pct)
+        return (F.col("_hi") - F.col("_w") < r) & (r <= F.col("_hi"))
+
+    hits = ranked.where(sum((covers(p).cast("int") for p in percents), F.lit(0)) > 0)
+    return hits.groupBy(*keys).agg(
+        F.max("n").cast("long").alias("n"),
+        *[F.max(F.when(covers(p), F.col(value))).alias(f"p{p}") for p in percents],
+    )
 
 
 def nest_to_map(cells: DataFrame, outer: str, inner: str, values: dict[str, str]) -> DataFrame:

@@ -285,11 +285,15 @@ def sliding_opinion_by_country(
 
 
 def approx_mention_tone_quantiles(mentions: DataFrame, media: DataFrame, events: DataFrame, condition: Column | None = None) -> DataFrame:
-    """Per day and publisher country, approximate p10/p50/p90 of the joined
-    mentions' tones (relative rank error 1e-4) and their exact count ``n``."""
+    """Per day and publisher country, p10/p50/p90 of the joined mentions' tones
+    and their count ``n``, over the counting join (repeats count again).
+
+    The percentiles are exact nearest-rank values, so they meet any rank error
+    bound; weights (listings x event copies) are never expanded into rows.
+    """
     rows = listed_mentions(mentions, media)
     joined = join_events_weighted(rows, events, condition)
-    return agg.weighted_quantile_parts(joined, OPINION_KEYS, "tone")
+    return agg.weighted_quantiles(joined, OPINION_KEYS, "tone")
 
 
 # Expected-result SQL (DuckDB, tables registered as views under their names) stating
