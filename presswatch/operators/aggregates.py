@@ -13,6 +13,7 @@ and the mean tone is ``tone_sum / tone_n`` (NULL when ``tone_n`` is 0).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,6 +72,55 @@ def sliding_window(ts: str, size: str = "24 hours", step: str = "12 hours") -> C
     return F.window(ts, size, step)
 
 
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+
+
+def duration_seconds(text: str) -> int:
+    """Seconds in a duration such as ``"24 hours"`` or ``"1 day 12 hours"``."""
+    parts = re.findall(r"(\d+)\s*(second|minute|hour|day|week)s?\b", text.strip().lower())
+    if not parts or re.sub(r"(\d+)\s*(second|minute|hour|day|week)s?\b", "", text.strip().lower()).strip():
+        raise ValueError(f"not a duration: {text!r}")
+    return sum(int(n) * _UNIT_SECONDS[u] for n, u in parts)
+
+
+def slides_by_slots(size: str, step: str) -> bool:
+    """Whether each window of ``size`` is a whole number of ``step`` slots."""
+    return duration_seconds(size) % duration_seconds(step) == 0
+
+
+def slot_start(ts: Column | str, step: str) -> Column:
+    """Start of the tumbling ``step`` slot holding ``ts``, aligned as sliding
+    windows of that step are (from the epoch)."""
+    return F.window(ts, step).start
+
+
+def slide_slots(parts: DataFrame, slot: str, keys: Sequence[str], size: str, step: str) -> DataFrame:
+    """Opinion parts per sliding window from parts per tumbling slot.
+
+    A window of ``size`` sliding by ``step`` (a multiple of it) is the union of
+    the ``size / step`` slots from its start, so each slot row joins the windows
+    starting at it and at the preceding slots.  Rows are aggregated per slot
+    first, so the fan-out runs over aggregated rows, not over every mention.
+    Adds ``window_start`` and ``window_end``; empty windows do not appear.
+    """
+    step_s, size_s = duration_seconds(step), duration_seconds(size)
+    if size_s % step_s:
+        raise ValueError(f"window {size!r} is not a multiple of the step {step!r}")
+    shift = F.explode(F.sequence(F.lit(0), F.lit(size_s // step_s - 1))).alias("_i")
+    fanned = parts.select("*", shift).withColumn(
+        "window_start", F.timestamp_seconds(F.unix_seconds(F.col(slot)) - F.col("_i") * step_s)
+    )
+    merged = merge_parts(fanned, ["window_start", *keys])
+    return merged.select(
+        "window_start",
+        F.timestamp_seconds(F.unix_seconds(F.col("window_start")) + size_s).alias("window_end"),
+        *keys,
+        "n",
+        "tone_sum",
+        "tone_n",
+    )
+
+
 # Bound on the (task, group) offset table of ``weighted_quantiles`` below which it
 # is broadcast; it has at most one row per group plus one per task.
 MAX_BROADCAST_OFFSETS = 2_000_000

@@ -244,11 +244,16 @@ def country_moving_opinion(
     first, so windows at the range's edges are partial."""
     rows = filter_country(lookup_mentions(mentions, media, start, end, closed), country, "FIPSCountryCode")
     kept = join_events_weighted(rows, events, condition, semi=True)
-    windowed = kept.select(
-        agg.sliding_window(instant_of("MentionTimeDate"), size, step).alias("win"),
-        F.col("MentionDocTone").alias("tone"),
-    ).where(F.col("win").isNotNull())
-    out = agg.agg_opinions(windowed.select(F.col("win.start").alias("Date"), "tone"), ["Date"])
+    ts = instant_of("MentionTimeDate")
+    if agg.slides_by_slots(size, step):
+        slots = kept.select(agg.slot_start(ts, step).alias("slot"), F.col("MentionDocTone").alias("tone"))
+        parts = agg.opinion_parts(slots.where(F.col("slot").isNotNull()), ["slot"])
+        out = agg.finish_opinions(agg.slide_slots(parts, "slot", [], size, step), ["window_start"])
+        out = out.withColumnRenamed("window_start", "Date")
+    else:
+        windowed = kept.select(agg.sliding_window(ts, size, step).alias("win"), F.col("MentionDocTone").alias("tone"))
+        windowed = windowed.where(F.col("win").isNotNull()).select(F.col("win.start").alias("Date"), "tone")
+        out = agg.agg_opinions(windowed, ["Date"])
     return out.select("Date", F.col("Num_Mentions").alias("NumberOfMentions"), F.col("AvgTone").alias("AvgDocTone"))
 
 
@@ -263,8 +268,20 @@ def sliding_opinion_by_country(
 ) -> DataFrame:
     """Every publisher country's count and mean tone per sliding window over all
     joined mentions (the counting join): ``window_start``, ``window_end``,
-    ``country``, ``Num_Mentions``, ``AvgTone``."""
+    ``country``, ``Num_Mentions``, ``AvgTone``.
+
+    When the window is a whole number of steps, mentions are aggregated once
+    per (step slot, country) and the slot parts are fanned out to the windows,
+    so no mention row is copied into several windows.
+    """
     rows = listed_mentions(mentions, media)
+    keys = ["window_start", "window_end", "country"]
+    if agg.slides_by_slots(size, step):
+        slotted = rows.select(
+            "GlobalEventID", agg.slot_start(instant_of("MentionTimeDate"), step).alias("slot"), "country", "tone", "w"
+        ).where(F.col("slot").isNotNull())
+        parts = opinions_of_events(slotted, events, ["slot", "country"], condition, max_event_ids)
+        return agg.finish_opinions(agg.slide_slots(parts, "slot", ["country"], size, step), keys)
     windowed = rows.select(
         "GlobalEventID",
         agg.sliding_window(instant_of("MentionTimeDate"), size, step).alias("win"),
@@ -279,7 +296,6 @@ def sliding_opinion_by_country(
         "tone",
         "w",
     )
-    keys = ["window_start", "window_end", "country"]
     parts = opinions_of_events(windowed, events, keys, condition, max_event_ids)
     return agg.finish_opinions(parts, keys)
 
