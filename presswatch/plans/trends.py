@@ -121,6 +121,53 @@ def event_day_opinions(
     return agg.finish_opinions(agg.merge_parts(pre, keys, F.col("n_events")), keys)
 
 
+def event_class_opinions(
+    mentions: DataFrame, media: DataFrame, events: DataFrame, max_event_ids: int = MAX_BROADCAST_EVENT_IDS
+) -> DataFrame:
+    """Per mention day and event class, how coverage of the actor's actions sounds.
+
+    The class is the event's ``QuadClass`` (1 verbal cooperation, 2 material
+    cooperation, 3 verbal conflict, 4 material conflict).  Columns: ``day``,
+    ``QuadClass``, ``Num_Mentions``, ``AvgTone`` and ``AvgGoldstein``, the
+    mention-weighted mean Goldstein scale (-10 conflict to +10 cooperation) of
+    the events mentioned.  It uses the counting join, so a day's classes add up
+    to the same mentions as its countries in ``daily_opinions``; comparing the
+    two means shows whether the press is harsher or kinder than the events.
+
+    The event side is one row per (id, class, scale) with its number of
+    matching rows; with a large event side mentions are first collapsed per
+    (event, day), so a heavily mentioned event is a few rows in the join.
+    """
+    rows = listed_mentions(mentions, media)
+    per_event = (
+        filter_events(events.select("GlobalEventID", "QuadClass", "GoldsteinScale", "Actor1Code"))
+        .groupBy("GlobalEventID", "QuadClass", "GoldsteinScale")
+        .agg(F.count(F.lit(1)).alias("n_events"))
+    )
+    per_event, broadcast = sized_broadcast(per_event, max_event_ids)
+    if broadcast:
+        joined = rows.join(per_event, "GlobalEventID", "inner").withColumn("w", F.col("w") * F.col("n_events"))
+        parts = agg.opinion_parts(joined.withColumn("_g", F.col("GoldsteinScale")), ["day", "QuadClass", "_g"])
+    else:
+        pre = agg.opinion_parts(rows, ["GlobalEventID", "day"]).join(per_event, "GlobalEventID", "inner")
+        parts = agg.merge_parts(pre.withColumn("_g", F.col("GoldsteinScale")), ["day", "QuadClass", "_g"], F.col("n_events"))
+    g = F.col("_g")
+    out = parts.groupBy("day", "QuadClass").agg(
+        F.sum("n").cast("long").alias("n"),
+        F.sum("tone_sum").alias("tone_sum"),
+        F.sum("tone_n").cast("long").alias("tone_n"),
+        F.sum(F.when(g.isNotNull(), g * F.col("n"))).alias("_g_sum"),
+        F.sum(F.when(g.isNotNull(), F.col("n"))).alias("_g_n"),
+    )
+    return out.select(
+        "day",
+        "QuadClass",
+        F.col("n").alias("Num_Mentions"),
+        agg.mean_tone().alias("AvgTone"),
+        F.when(F.col("_g_n") > 0, F.col("_g_sum") / F.col("_g_n")).alias("AvgGoldstein"),
+    )
+
+
 # Mentions arriving later than one feed interval after their instant are late.
 FEED_INTERVAL_MINUTES = 15
 
@@ -186,6 +233,16 @@ WHERE m.MentionType = 1
 GROUP BY 1, 2
 """
 
+EVENT_CLASS_OPINIONS_SQL = f"""
+SELECT {MENTION_DAY_SQL} AS day, e.QuadClass,
+       COUNT(*) AS Num_Mentions, AVG(m.MentionDocTone) AS AvgTone, AVG(e.GoldsteinScale) AS AvgGoldstein
+FROM event_mentions m
+JOIN media_sources s ON m.MentionSourceName = s.DomainName
+JOIN event_export e ON e.GlobalEventID = m.GlobalEventID AND e.Actor1Code = 'USAGOV'
+WHERE m.MentionType = 1
+GROUP BY 1, 2
+"""
+
 ARRIVAL_DELAYS_SQL = f"""
 WITH r AS (
   SELECT {MENTION_DAY_SQL} AS day,
@@ -216,6 +273,11 @@ def event_day_opinions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_day_opinions(t.event_mentions, t.media_sources, t.event_export)
 
 
+def event_class_opinions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = feed(spark, tables_dir)
+    return event_class_opinions(t.event_mentions, t.media_sources, t.event_export)
+
+
 def arrival_delays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrival_delays(feed(spark, tables_dir).event_mentions)
 

@@ -53,6 +53,7 @@ CASES = {
     "publisher_concentration": (trends.publisher_concentration_job, trends.PUBLISHER_CONCENTRATION_SQL),
     "event_day_opinions": (trends.event_day_opinions_job, trends.EVENT_DAY_OPINIONS_SQL),
     "arrival_delays": (trends.arrival_delays_job, trends.ARRIVAL_DELAYS_SQL),
+    "event_class_opinions": (trends.event_class_opinions_job, trends.EVENT_CLASS_OPINIONS_SQL),
 }
 
 
@@ -64,7 +65,7 @@ def test_job_matches_sql(spark, sf001, name):
     assert_same_rows(df.collect(), expected)
 
 
-@pytest.mark.parametrize("name", ["daily_opinions", "mentions_from_feed", "unknown_domains", "validate_opinion_cells", "opinion_trend", "publisher_concentration", "event_day_opinions", "arrival_delays"])
+@pytest.mark.parametrize("name", ["daily_opinions", "mentions_from_feed", "unknown_domains", "validate_opinion_cells", "opinion_trend", "publisher_concentration", "event_day_opinions", "arrival_delays", "event_class_opinions"])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     expected = duck(odd_dir).execute(sql).fetchall()

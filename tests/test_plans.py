@@ -117,6 +117,7 @@ def test_shuffle_paths_equal_broadcast_paths(spark, sf001):
     _same(opinions.daily_opinions_by_preset(m, s, e, max_event_ids=0), opinions.daily_opinions_by_preset(m, s, e))
     _same(trends.publisher_concentration(m, s, e, max_event_ids=0), trends.publisher_concentration(m, s, e))
     _same(trends.event_day_opinions(m, s, e, max_event_ids=0), trends.event_day_opinions(m, s, e))
+    _same(trends.event_class_opinions(m, s, e, max_event_ids=0), trends.event_class_opinions(m, s, e))
     _same(
         opinions.sliding_opinion_by_country(m, s, e, max_event_ids=0),
         opinions.sliding_opinion_by_country(m, s, e),
@@ -134,3 +135,13 @@ def test_event_copies_expand_only_after_the_join(spark):
     mentions = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "GlobalEventID long, id string")
     got = {r.id: r.events for r in nested_events(mentions, events).collect()}
     assert len(got["x"]) == 500 and got["y"] == [] and got["z"] == []
+
+
+def test_event_classes_add_up_to_daily_opinions(spark, sf001):
+    from presswatch.plans import trends
+
+    t = FeedTables(spark, sf001)
+    m, s, e = t.event_mentions, t.media_sources, t.event_export
+    by_class = trends.event_class_opinions(m, s, e).groupBy("day").agg(F.sum("Num_Mentions").alias("n"))
+    by_country = opinions.daily_opinions(m, s, e).groupBy("day").agg(F.sum("Num_Mentions").alias("n"))
+    _same(by_class, by_country)
