@@ -141,10 +141,15 @@ def sink_by_key(
     """Save ``df`` as a table bucketed and sorted by ``key``; return it read back.
 
     A later join on ``key`` with another side bucketed the same way needs no
-    shuffle of this table.
+    shuffle of this table.  Rows are first rebalanced by ``key`` into
+    ``buckets`` partitions, which hash like the buckets, so each bucket is
+    written by one task (one file) instead of one file per input task and
+    bucket; adaptive execution splits a bucket holding a hot key over several
+    tasks.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", buckets, key)
+        .write.mode("overwrite")
         .format("parquet")
         .bucketBy(buckets, key)
         .sortBy(key)
