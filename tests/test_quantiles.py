@@ -73,3 +73,11 @@ def test_plan_keeps_weights_as_columns(spark):
     # No row is generated per unit of weight; the ranked slices come from the checkpoint.
     assert "Generate" not in plan
     assert "ExistingRDD" in plan
+
+
+def test_empty_input_and_null_keys(spark):
+    empty = spark.createDataFrame([], SCHEMA)
+    assert weighted_quantiles(empty, ["day", "country"], "tone").collect() == []
+    rows = [(None, None, 2.0, 1), (None, None, 1.0, 1), (None, "US", None, 3)]
+    got = weighted_quantiles(spark.createDataFrame(rows, SCHEMA), ["day", "country"], "tone").collect()
+    assert [(r.day, r.country, r.n, r.p10, r.p50, r.p90) for r in got] == [(None, None, 2, 1.0, 1.0, 2.0)]
