@@ -161,7 +161,11 @@ def load_mention_files(
 
     fresh_rows = rows.join(loaded, "feed_file", "left_semi").withColumn("feed_group", feed_group(group_chars))
     _replace_files(spark, staged_location, staged_schema, fresh_rows, loaded, groups)
-    fresh = file_contributions(fresh_rows, media, events).withColumn("feed_group", feed_group(group_chars))
+    # Contributions come from the staged rows just written (only the new files'
+    # groups are read), so the source rows are computed once, not twice.
+    staged = spark.read.schema(staged_schema).parquet(staged_location).where(F.col("feed_group").isin(groups))
+    fresh_staged = staged.join(loaded, "feed_file", "left_semi")
+    fresh = file_contributions(fresh_staged, media, events).withColumn("feed_group", feed_group(group_chars))
     _replace_files(spark, contributions_location, contributions_schema, fresh, loaded, groups)
 
     contributions = spark.read.schema(contributions_schema).parquet(contributions_location)
