@@ -14,6 +14,7 @@ them, and appends each closed window once to a file sink.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,20 +53,25 @@ def merge_into_days(updated: DataFrame, location: str) -> None:
     rows of the touched days that did not change are kept, changed rows
     replace their old values, other days are not rewritten."""
     spark = updated.sparkSession
-    changed = updated.select("day", "country", "Num_Mentions", "AvgTone")
-    days = [r.day for r in changed.select("day").distinct().collect()]
-    if not days:
-        return
-    current = spark.read.schema(schemas.OPINIONS).parquet(location).where(F.col("day").isin(days))
-    kept = current.join(
-        changed.select(F.col("day").alias("_d"), F.col("country").alias("_c")),
-        (current["day"] == F.col("_d")) & current["country"].eqNullSafe(F.col("_c")),
-        "left_anti",
-    )
-    merged = kept.unionByName(changed)
-    session.checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    sinks.overwrite_days(merged, location, "day", ["country"])
+    # The batch feeds two actions; keep its (small) changed rows instead of
+    # running the stateful batch plan twice.
+    changed = updated.select("day", "country", "Num_Mentions", "AvgTone").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = [r.day for r in changed.select("day").distinct().collect()]
+        if not days:
+            return
+        current = spark.read.schema(schemas.OPINIONS).parquet(location).where(F.col("day").isin(days))
+        kept = current.join(
+            changed.select(F.col("day").alias("_d"), F.col("country").alias("_c")),
+            (current["day"] == F.col("_d")) & current["country"].eqNullSafe(F.col("_c")),
+            "left_anti",
+        )
+        merged = kept.unionByName(changed)
+        session.checkpoint_root(spark)
+        merged = merged.checkpoint(eager=True)
+        sinks.overwrite_days(merged, location, "day", ["country"])
+    finally:
+        changed.unpersist()
 
 
 def start_daily_opinions(
