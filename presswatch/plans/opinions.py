@@ -149,7 +149,8 @@ def daily_opinions_by_preset(
     """``daily_opinions`` for several actor presets side by side, in one pass.
 
     Each event id gets one multiplicity per preset in a single aggregation;
-    mentions join that once and fan out to the presets their event meets.
+    mentions join that once and are aggregated, and only the aggregated rows
+    fan out to the presets their events meet.
     """
     names = list(presets or ACTOR_PRESETS)
     counts = [F.sum(F.when(holds(ACTOR_PRESETS[p]()), 1).otherwise(0)).alias(f"_n_{p}") for p in names]
@@ -164,14 +165,12 @@ def daily_opinions_by_preset(
     keys = ["preset", *OPINION_KEYS]
     rows = listed_mentions(mentions, media)
     if broadcast:
-        joined = rows.join(ids, "GlobalEventID", "inner")
-        fan = F.explode(F.array(*[F.struct(F.lit(p).alias("preset"), F.col(f"_n_{p}").alias("k")) for p in names])).alias("_p")
-        fanned = joined.select("day", "country", "tone", "w", fan).select(
-            F.col("_p.preset").alias("preset"), "day", "country", "tone", (F.col("w") * F.col("_p.k")).alias("w")
-        ).where(F.col("w") > 0)
-        return agg.agg_opinions(fanned, keys)
-    # A large event side: collapse mentions per (event, day, country) before the shuffle join.
-    pre = agg.opinion_parts(rows, ["GlobalEventID", *OPINION_KEYS]).join(ids, "GlobalEventID", "inner")
+        # Aggregate per (day, country, per-preset multiplicities) first, so the
+        # fan-out to presets runs over a few aggregated rows, not every mention.
+        pre = agg.opinion_parts(rows.join(ids, "GlobalEventID", "inner"), [*OPINION_KEYS, *[f"_n_{p}" for p in names]])
+    else:
+        # A large event side: collapse mentions per (event, day, country) before the shuffle join.
+        pre = agg.opinion_parts(rows, ["GlobalEventID", *OPINION_KEYS]).join(ids, "GlobalEventID", "inner")
     fan = F.explode(F.array(*[F.struct(F.lit(p).alias("preset"), F.col(f"_n_{p}").alias("k")) for p in names])).alias("_p")
     fanned = pre.select(*OPINION_KEYS, "n", "tone_sum", "tone_n", fan).where(F.col("_p.k") > 0).select(
         F.col("_p.preset").alias("preset"), *OPINION_KEYS, "n", "tone_sum", "tone_n", F.col("_p.k").alias("k")
