@@ -145,3 +145,13 @@ def test_event_classes_add_up_to_daily_opinions(spark, sf001):
     by_class = trends.event_class_opinions(m, s, e).groupBy("day").agg(F.sum("Num_Mentions").alias("n"))
     by_country = opinions.daily_opinions(m, s, e).groupBy("day").agg(F.sum("Num_Mentions").alias("n"))
     _same(by_class, by_country)
+
+
+def test_sliding_windows_fan_out_aggregated_slots(spark, sf001):
+    t = FeedTables(spark, sf001)
+    plan = opinions.sliding_opinion_by_country(t.event_mentions, t.media_sources, t.event_export)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    generate = next(i for i, line in enumerate(lines) if "Generate" in line)
+    # No mention row is copied per window: the only fan-out sits above the per-slot aggregate.
+    assert "Expand" not in plan
+    assert any("HashAggregate(keys=[slot" in line for line in lines[generate + 1 :])
