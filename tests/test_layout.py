@@ -45,6 +45,29 @@ def test_events_bucketed_by_id(spark, sf0001, scratch_dir):
     detail = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED events_by_id_test").collect()}
     assert detail.get("Num Buckets") == "16"
     assert "GlobalEventID" in detail.get("Bucket Columns", "")
+    # Rebalanced by the key: each bucket's rows come from one task, not one file per input task and bucket.
+    files = [f for f in os.listdir(os.path.join(scratch_dir, "events")) if f.endswith(".parquet")]
+    buckets = {f.rsplit("_", 1)[-1].split(".")[0] for f in files}
+    assert len(files) == len(buckets) <= 16
+
+
+def test_bucketed_write_splits_a_hot_key(spark, scratch_dir):
+    # Made-up rows: one id holds a third of them.
+    rows = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("GlobalEventID"), F.col("id").alias("v")
+    )
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    try:
+        stored = sinks.sink_by_key(rows, "hot_by_id_test", os.path.join(scratch_dir, "hot"), "GlobalEventID", 8)
+        assert stored.count() == 30000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = [f for f in os.listdir(os.path.join(scratch_dir, "hot")) if f.endswith(".parquet")]
+    hot_bucket = {r.b for r in stored.where(F.col("GlobalEventID") == 7).select(F.input_file_name().alias("f")).select(
+        F.regexp_extract("f", r"_(\d+)\.c000", 1).alias("b")).collect()}
+    assert len(hot_bucket) == 1
+    (b,) = hot_bucket
+    assert sum(1 for f in files if f"_{b}.c000" in f) > 1
 
 
 def test_reload_replaces_whole_days_once(spark, sf0001, scratch_dir):
