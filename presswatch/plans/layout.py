@@ -57,7 +57,10 @@ def reload_days(spark: SparkSession, location: str, fresh: DataFrame, days: Iter
     present = {r[0] for r in rows.select(date_col).distinct().collect()}
     sinks.overwrite_days(rows, location, date_col, MENTIONS_SORT if date_col == "MentionDate" else ())
     sinks.clear_partitions(spark, location, date_col, [d for d in wanted if d not in present])
-    return spark.read.parquet(location)
+    # Read with the rows' schema (day column last, as partitioned tables read),
+    # so a table whose every day was emptied reads as empty.
+    schema = fresh.select(*[c for c in fresh.columns if c != date_col], date_col).schema
+    return spark.read.schema(schema).parquet(location)
 
 
 CONTRIBUTIONS = "feed_file string, day date, country string, n bigint, tone_sum double, tone_n bigint, feed_group string"

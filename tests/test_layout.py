@@ -160,3 +160,12 @@ def test_refresh_drops_a_day_whose_files_are_replaced_by_nothing(spark, sf0001,
     assert_same_rows(after, opinions.daily_opinions(kept, t.media_sources, t.event_export).collect())
     assert day not in {r.day for r in after}
     assert spark.read.parquet(staged).count() == kept.count()
+
+
+def test_reload_that_empties_every_day_reads_back_empty(spark, scratch_dir):
+    location = os.path.join(scratch_dir, "days")
+    rows = spark.createDataFrame([(1, dt.date(2025, 1, 1)), (2, dt.date(2025, 1, 2))], "v int, day date")
+    days = [dt.date(2025, 1, 1), dt.date(2025, 1, 2)]
+    assert sorted(layout.reload_days(spark, location, rows, days, "day").collect()) == sorted(rows.collect())
+    emptied = layout.reload_days(spark, location, rows.where(F.lit(False)), days, "day")
+    assert emptied.columns == ["v", "day"] and emptied.collect() == []
