@@ -34,7 +34,7 @@ def write_mentions_by_date(mentions: DataFrame, location: str) -> DataFrame:
     """Write the mentions table partitioned by ``MentionDate`` and sorted by
     ``CountryCode`` within each day; return it read back."""
     sinks.sink_by_date(mentions, location, "MentionDate", MENTIONS_SORT)
-    return mentions.sparkSession.read.parquet(location).select(*schemas.MENTIONS.fieldNames())
+    return mentions.sparkSession.read.schema(schemas.MENTIONS).parquet(location).select(*schemas.MENTIONS.fieldNames())
 
 
 def read_mention_days(spark: SparkSession, location: str, start, end) -> DataFrame:

@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswatch import session
+from presswatch import schemas, session
 from presswatch.functions.dates import instant_of, mention_day
 from presswatch.functions.tones import truncate_tone
 from presswatch.operators import aggregates as agg
@@ -431,7 +431,8 @@ def feed(spark: SparkSession, tables_dir: str) -> FeedTables:
 def store_opinions(opinions: DataFrame, location: str) -> DataFrame:
     """Overwrite the opinions table (partitioned by day) and read it back."""
     sinks.sink_by_date(opinions, location, "day", ["country"])
-    return opinions.sparkSession.read.parquet(location).select("day", "country", "Num_Mentions", "AvgTone")
+    # With the schema given, a result without rows reads back as an empty table.
+    return opinions.sparkSession.read.schema(schemas.OPINIONS).parquet(location).select("day", "country", "Num_Mentions", "AvgTone")
 
 
 def daily_opinions_job(spark: SparkSession, tables_dir: str, tone: str = "exact") -> DataFrame:

@@ -169,3 +169,12 @@ def test_reload_that_empties_every_day_reads_back_empty(spark, scratch_dir):
     assert sorted(layout.reload_days(spark, location, rows, days, "day").collect()) == sorted(rows.collect())
     emptied = layout.reload_days(spark, location, rows.where(F.lit(False)), days, "day")
     assert emptied.columns == ["v", "day"] and emptied.collect() == []
+
+
+def test_stored_tables_without_rows_read_back_empty(spark, sf0001, scratch_dir):
+    t = FeedTables(spark, sf0001)
+    none = t.event_mentions.where(F.lit(False))
+    cells = opinions.store_opinions(opinions.daily_opinions(none, t.media_sources, t.event_export), os.path.join(scratch_dir, "op"))
+    assert cells.columns == ["day", "country", "Num_Mentions", "AvgTone"] and cells.collect() == []
+    rows = layout.write_mentions_by_date(ingest.mentions_from_feed(none, t.media_sources), os.path.join(scratch_dir, "mm"))
+    assert rows.collect() == []
