@@ -28,6 +28,10 @@ from presswatch.sources import sinks
 
 OPINION_KEYS = ["day", "country"]
 
+# Rows of the sliding stream's output; given when reading, so an output
+# without closed windows yet reads as empty.
+WINDOWS = "window_start timestamp, window_end timestamp, country string, Num_Mentions bigint, AvgTone double"
+
 
 def read_mention_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Mention rows (the feed's 16 fields and ``feed_file``) from Parquet files
@@ -148,8 +152,8 @@ def start_sliding_opinion(
 
 
 def read_opinions(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(location).select("day", "country", "Num_Mentions", "AvgTone")
+    return spark.read.schema(schemas.OPINIONS).parquet(location).select("day", "country", "Num_Mentions", "AvgTone")
 
 
 def read_windows(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(location).select("window_start", "window_end", "country", "Num_Mentions", "AvgTone")
+    return spark.read.schema(WINDOWS).parquet(location).select("window_start", "window_end", "country", "Num_Mentions", "AvgTone")
