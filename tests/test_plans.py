@@ -155,3 +155,12 @@ def test_sliding_windows_fan_out_aggregated_slots(spark, sf001):
     # No mention row is copied per window: the only fan-out sits above the per-slot aggregate.
     assert "Expand" not in plan
     assert any("HashAggregate(keys=[slot" in line for line in lines[generate + 1 :])
+
+
+def test_presets_fan_out_aggregated_rows(spark, sf001):
+    t = FeedTables(spark, sf001)
+    plan = opinions.daily_opinions_by_preset(t.event_mentions, t.media_sources, t.event_export)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    generate = next(i for i, line in enumerate(lines) if "Generate" in line)
+    # Below the fan-out, joined mentions are aggregated per day, country and preset multiplicities.
+    assert any("HashAggregate(keys=[day" in line and "_n_" in line for line in lines[generate + 1 :])
