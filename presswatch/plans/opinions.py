@@ -194,12 +194,24 @@ def worldwide_opinion(
     end: int,
     closed: str = "both",
     condition: Column | None = None,
+    max_event_ids: int = MAX_BROADCAST_EVENT_IDS,
 ) -> DataFrame:
     """Per publisher country (first listing), count and mean tone of web mentions
-    in ``[start, end]`` that mention at least one matching event, each once."""
-    rows = lookup_mentions(mentions, media, start, end, closed)
-    kept = join_events_weighted(rows, events, condition, semi=True)
-    return agg.agg_opinions(kept.withColumnRenamed("FIPSCountryCode", "country").withColumnRenamed("MentionDocTone", "tone"), ["country"])
+    in ``[start, end]`` that mention at least one matching event, each once.
+
+    Whether a mention qualifies depends only on its event id, so with a large
+    event side mentions are first aggregated per (event, country) and only
+    those rows meet the events in the shuffle semi join.
+    """
+    rows = lookup_mentions(mentions, media, start, end, closed).select(
+        "GlobalEventID", F.col("FIPSCountryCode").alias("country"), F.col("MentionDocTone").alias("tone")
+    )
+    ids, broadcast = event_ids(events, condition, max_event_ids)
+    ids = ids.select("GlobalEventID")
+    if broadcast:
+        return agg.agg_opinions(rows.join(ids, "GlobalEventID", "left_semi"), ["country"])
+    pre = agg.opinion_parts(rows, ["GlobalEventID", "country"]).join(ids, "GlobalEventID", "left_semi")
+    return agg.finish_opinions(agg.merge_parts(pre, ["country"]), ["country"])
 
 
 def country_mentions(
