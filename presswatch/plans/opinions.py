@@ -131,12 +131,26 @@ def daily_opinions(
     return agg.finish_opinions(parts, OPINION_KEYS)
 
 
-def daily_opinions_semi(mentions: DataFrame, media: DataFrame, events: DataFrame, condition: Column | None = None) -> DataFrame:
+def daily_opinions_semi(
+    mentions: DataFrame,
+    media: DataFrame,
+    events: DataFrame,
+    condition: Column | None = None,
+    max_event_ids: int = MAX_BROADCAST_EVENT_IDS,
+) -> DataFrame:
     """``daily_opinions`` where a mention-listing row counts once when any
-    matching event exists, however many event rows repeat it."""
+    matching event exists, however many event rows repeat it.
+
+    With a large event side, rows are first aggregated per (event, day,
+    country), so a heavily mentioned event is a few rows in the semi join.
+    """
     rows = listed_mentions(mentions, media)
-    kept = join_events_weighted(rows, events, condition, semi=True)
-    return agg.agg_opinions(kept, OPINION_KEYS)
+    ids, broadcast = event_ids(events, condition, max_event_ids)
+    ids = ids.select("GlobalEventID")
+    if broadcast:
+        return agg.agg_opinions(rows.join(ids, "GlobalEventID", "left_semi"), OPINION_KEYS)
+    pre = agg.opinion_parts(rows, ["GlobalEventID", *OPINION_KEYS]).join(ids, "GlobalEventID", "left_semi")
+    return agg.finish_opinions(agg.merge_parts(pre, OPINION_KEYS), OPINION_KEYS)
 
 
 def daily_opinions_by_preset(

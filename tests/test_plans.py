@@ -118,6 +118,7 @@ def test_shuffle_paths_equal_broadcast_paths(spark, sf001):
     _same(trends.publisher_concentration(m, s, e, max_event_ids=0), trends.publisher_concentration(m, s, e))
     _same(trends.event_day_opinions(m, s, e, max_event_ids=0), trends.event_day_opinions(m, s, e))
     _same(trends.event_class_opinions(m, s, e, max_event_ids=0), trends.event_class_opinions(m, s, e))
+    _same(opinions.daily_opinions_semi(m, s, e, max_event_ids=0), opinions.daily_opinions_semi(m, s, e))
     span = (20250901000000, 20251130234500)
     _same(opinions.worldwide_opinion(m, s, e, *span, max_event_ids=0), opinions.worldwide_opinion(m, s, e, *span))
     _same(
