@@ -263,19 +263,24 @@ def country_moving_opinion(
     size: str = "24 hours",
     step: str = "12 hours",
     condition: Column | None = None,
+    max_event_ids: int = MAX_BROADCAST_EVENT_IDS,
 ) -> DataFrame:
     """One publisher country's qualifying mentions per sliding window:
     ``Date`` (window start), ``NumberOfMentions``, ``AvgDocTone``.  Filtering comes
-    first, so windows at the range's edges are partial."""
+    first, so windows at the range's edges are partial.  Mentions are
+    aggregated per (event, step slot) before they meet the events, then the
+    slot parts are fanned out to the windows."""
     rows = filter_country(lookup_mentions(mentions, media, start, end, closed), country, "FIPSCountryCode")
-    kept = join_events_weighted(rows, events, condition, semi=True)
     ts = instant_of("MentionTimeDate")
     if agg.slides_by_slots(size, step):
-        slots = kept.select(agg.slot_start(ts, step).alias("slot"), F.col("MentionDocTone").alias("tone"))
-        parts = agg.opinion_parts(slots.where(F.col("slot").isNotNull()), ["slot"])
+        ids, _ = event_ids(events, condition, max_event_ids)
+        slots = rows.select("GlobalEventID", agg.slot_start(ts, step).alias("slot"), F.col("MentionDocTone").alias("tone"))
+        pre = agg.opinion_parts(slots.where(F.col("slot").isNotNull()), ["GlobalEventID", "slot"])
+        parts = agg.merge_parts(pre.join(ids.select("GlobalEventID"), "GlobalEventID", "left_semi"), ["slot"])
         out = agg.finish_opinions(agg.slide_slots(parts, "slot", [], size, step), ["window_start"])
         out = out.withColumnRenamed("window_start", "Date")
     else:
+        kept = join_events_weighted(rows, events, condition, semi=True)
         windowed = kept.select(agg.sliding_window(ts, size, step).alias("win"), F.col("MentionDocTone").alias("tone"))
         windowed = windowed.where(F.col("win").isNotNull()).select(F.col("win.start").alias("Date"), "tone")
         out = agg.agg_opinions(windowed, ["Date"])

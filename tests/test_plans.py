@@ -121,6 +121,7 @@ def test_shuffle_paths_equal_broadcast_paths(spark, sf001):
     _same(opinions.daily_opinions_semi(m, s, e, max_event_ids=0), opinions.daily_opinions_semi(m, s, e))
     span = (20250901000000, 20251130234500)
     _same(opinions.worldwide_opinion(m, s, e, *span, max_event_ids=0), opinions.worldwide_opinion(m, s, e, *span))
+    _same(opinions.country_moving_opinion(m, s, e, "US", *span, max_event_ids=0), opinions.country_moving_opinion(m, s, e, "US", *span))
     _same(
         opinions.sliding_opinion_by_country(m, s, e, max_event_ids=0),
         opinions.sliding_opinion_by_country(m, s, e),
