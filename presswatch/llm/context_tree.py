@@ -189,6 +189,11 @@ def _sums_by_parent(values: np.ndarray, parents: np.ndarray, n: int) -> np.ndarr
     return out
 
 
+def _blocks(n: int, size: int = 2048) -> list[slice]:
+    """Rows in parts, so that what is worked out for each needs little memory."""
+    return [slice(k, min(k + size, n)) for k in range(0, n, size)]
+
+
 class ByteModel:
     """log10 probability of every byte in every kept context.
 
@@ -214,14 +219,17 @@ class ByteModel:
         weights, below = [], np.empty((0, 255))
         for d in range(DEPTH, -1, -1):
             counts = levels[d][1]
-            own = both = _log_kt(_decisions(counts))
-            if d < DEPTH:
-                rest = counts - _sums_by_parent(levels[d + 1][1], parents[d], len(counts))
-                split = _sums_by_parent(below, parents[d], len(counts)) + _log_kt(_decisions(rest))
-                both = np.logaddexp(own, split) - np.log(2)
-                weights.append(np.exp(own - np.log(2) - both).astype(np.float32))
-            else:
-                weights.append(np.ones(own.shape, dtype=np.float32))
+            both, own_share = np.empty((len(counts), 255)), np.ones((len(counts), 255), dtype=np.float32)
+            for rows in _blocks(len(counts)):
+                both[rows] = own = _log_kt(_decisions(counts[rows]))
+                if d < DEPTH:
+                    children = slice(*np.searchsorted(parents[d], [rows.start, rows.stop]))
+                    above = parents[d][children] - rows.start
+                    rest = counts[rows] - _sums_by_parent(levels[d + 1][1][children], above, len(own))
+                    split = _sums_by_parent(below[children], above, len(own)) + _log_kt(_decisions(rest))
+                    both[rows] = np.logaddexp(own, split) - np.log(2)
+                    own_share[rows] = np.exp(own - np.log(2) - both[rows])
+            weights.append(own_share)
             below = both
         return weights[::-1]
 
@@ -232,18 +240,23 @@ class ByteModel:
         sizes = np.cumsum([0, *(len(contexts) for contexts, _ in levels)])
         longer = np.full((sizes[-1], 64), -1, dtype=np.int32)
         table = np.empty((sizes[-1], 256), dtype=np.float32)
-        settled, left, mix = np.zeros((1, 255)), np.ones((1, 255)), np.full((1, 255), 0.5)
+        # What longer contexts build on: the part of the mixture settled so far, the weight left, the mixture.
+        above = np.stack([np.zeros((1, 255)), np.ones((1, 255)), np.full((1, 255), 0.5)])
         for d, (contexts, counts) in enumerate(levels):
+            up = parents[d - 1] if d else np.zeros(1, np.int64)
             if d:
-                above = parents[d - 1]
-                settled, left, mix = settled[above], left[above], mix[above]
-                longer[sizes[d - 1] + above, contexts & 63] = np.arange(sizes[d], sizes[d + 1])
-            zeros, ones = _decisions(counts)
-            own, met = (ones + 0.5) / (zeros + ones + 1), zeros + ones > 0
-            mix = np.where(met, settled + left * own, mix)
-            here = np.where(met, weights[d], 0.0)
-            settled, left = settled + left * here * own, left * (1 - here)
-            table[sizes[d] : sizes[d + 1]] = _log_bytes(mix)
+                longer[sizes[d - 1] + up, contexts & 63] = np.arange(sizes[d], sizes[d + 1])
+            here = np.empty((3, len(contexts) if d < DEPTH else 0, 255))
+            for rows in _blocks(len(contexts)):
+                settled, left, mix = above[:, up[rows]]
+                zeros, ones = _decisions(counts[rows])
+                own, met = (ones + 0.5) / (zeros + ones + 1), zeros + ones > 0
+                mix = np.where(met, settled + left * own, mix)
+                table[sizes[d] + rows.start : sizes[d] + rows.stop] = _log_bytes(mix)
+                if d < DEPTH:
+                    share = np.where(met, weights[d][rows], 0.0)
+                    here[:, rows] = settled + left * share * own, left * (1 - share), mix
+            above = here
         return table, longer
 
     def score(self, texts: Texts) -> np.ndarray:
