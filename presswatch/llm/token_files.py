@@ -83,7 +83,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")  # one row a file
     starts = sizes.select("part", before.alias("before"))
-    return rows.join(starts, "part").select("doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(starts), "part").select("doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids")
 
 
 def token_checksums(rows: DataFrame) -> DataFrame:
