@@ -26,11 +26,18 @@ from presswatch.llm.components import connected_components
 from presswatch.llm.shared import column, stored, with_text_columns
 from presswatch.llm.signature_tree import linked_sets
 from presswatch.llm.words import WHITE_SPACE, Texts, chunks, mixed, windows, words
+from presswatch.operators.joins import sized_broadcast
 
 HASH_BITS = 52
-CLASS_RATIO = 1.25  # sizes within this ratio are cut into equally many parts
+CLASS_RATIO = 1.5  # sizes within this ratio are cut into equally many parts
 PARTS_AT_ONCE = 1 << 21  # parts a task holds before it hands them on
 
+COMMON_SAMPLE = 16  # common shingles are counted in one in so many texts
+COMMON_TIMES = 3  # there
+MAX_COMMON = 1 << 20
+
+MAX_BROADCAST_SAMPLES = 1_000_000  # rows of three numbers; more are joined by a shuffle of the texts
+
 BLOCK_SETS = 1000
 BLOCK_SHINGLES = 1 << 20
 
@@ -51,70 +58,95 @@ def set_hashes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mixed(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
 
 
-def part_hashes(shingles: np.ndarray, bounds: np.ndarray, numerator: int, denominator: int) -> tuple[np.ndarray, np.ndarray]:
+def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
+    """Hashes of shingles that several texts of a sample have, ascending; the most
+    frequent if there are many.  They only steer which parts are compared: results
+    are the same with any, or none."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, texts_ in chunks(batch.column(0)):
+                found, times = np.unique(shingle_sets(texts_, size)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], names=["shingle", "n"])
+
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(COMMON_SAMPLE)) == 0).mapInArrow(run, "shingle long, n long")
+    counts = sample.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_TIMES)
+    return np.sort(counts.orderBy(F.desc("n"), "shingle").limit(MAX_COMMON).select("shingle").toArrow()["shingle"].to_numpy()).view(np.uint64)
+
+
+def part_hashes(shingles: np.ndarray, bounds: np.ndarray, numerator: int, denominator: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the parts of each set, and the row each belongs to.
 
     Similar sets differ in at most ``(denominator - numerator) / numerator`` of
     the smaller one's size.  A set is cut for its own class of sizes and for the
-    class of the largest set it may be similar to.  Empty parts are left out as
-    long as more others remain than there can be differences.
+    class of the largest set it may be similar to.  First only shingles that aren't
+    ``common`` are cut.  If a set has more parts with any of these than there can
+    be differences, every similar set agrees on one of them.  A set that has not is
+    cut again with all its shingles; if that isn't enough either, its empty parts
+    count too.
     """
     size = np.diff(bounds)
     most = size * (denominator - numerator) // numerator  # differences
     log = math.log(CLASS_RATIO)
     own = np.ceil(np.log(np.maximum(size, 1)) / log - 1e-9).astype(np.int64)
     largest = np.ceil(np.log(np.maximum(size * denominator / numerator, 1)) / log + 1e-9).astype(np.int64)
-    keys, rows = [], []
+    every_row = np.repeat(np.arange(len(size)), size)
+    rare = np.ones(len(shingles), dtype=bool)
+    if len(common):
+        rare = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles
+    keys, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+
+    def cut(level: np.ndarray, parts: np.ndarray, chosen: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Adds the parts that hold any of the ``chosen`` shingles; returns how many
+        each set has, and their rows and numbers."""
+        row, values = every_row[chosen], shingles[chosen]
+        part = ((values >> np.uint64(HASH_BITS - 32)) * parts[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+        row_, part_ = row[first], part[first]
+        if len(first):
+            keys.append(mixed(np.add.reduceat(mixed(values), first) + named(level[row_], part_, kind)))
+            rows.append(row_)
+        return np.bincount(row_, minlength=len(size)), row_, part_
+
+    def named(level: np.ndarray, part: np.ndarray, kind: int) -> np.ndarray:
+        return mixed((kind << 60 | level << 40 | part).astype(np.uint64))
+
     for step in range(int((largest - own).max(initial=0)) + 1):
         level = own + step
         used = (most > 0) & (level <= largest)
-        limit = np.exp(log * level) * (denominator - numerator) / numerator
-        parts = (1.1 * limit).astype(np.int64) + 2
-        row = np.repeat(np.arange(len(size)), size)
-        mine = used[row]
-        row, values = row[mine], shingles[mine]
-        if not len(row):
-            continue
-        part = ((values >> np.uint64(HASH_BITS - 32)) * parts[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
-        name = (level[row] << 40 | part).astype(np.uint64)
-        keys.append(mixed(np.add.reduceat(mixed(values), first) + mixed(name[first])))
-        rows.append(row[first])
-        filled = np.bincount(rows[-1], minlength=len(size))
-        for k in np.flatnonzero(used & (filled <= most)):
-            empty = np.setdiff1d(np.arange(parts[k]), part[row == k])
-            keys.append(mixed(mixed((level[k] << 40 | empty).astype(np.uint64))))
-            rows.append(np.full(len(empty), k))
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        parts = (1.1 * np.exp(log * level) * (denominator - numerator) / numerator).astype(np.int64) + 2
+        filled, _, _ = cut(level, parts, rare & used[every_row], 0)
+        few = used & (filled <= most)
+        if few.any():
+            filled, row, part = cut(level, parts, few[every_row], 1)
+            for k in np.flatnonzero(few & (filled <= most)):
+                empty = np.setdiff1d(np.arange(parts[k]), part[row == k])
+                keys.append(mixed(named(level[k], empty, 1)))
+                rows.append(np.full(len(empty), k))
     return np.concatenate(keys), np.concatenate(rows)
 
 
 def _clustered(texts: DataFrame, size: int, numerator: int, denominator: int) -> DataFrame:
     """``node`` (a set) and ``root`` (its cluster) of sets that agree on a part."""
+    common = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, size))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sets, waiting = [], [], 0
 
         def hand_on() -> pa.RecordBatch:
-            """Each part once; the other sets that have it link to the first."""
+            """Each part once, with the first set that has it.  The other sets that
+            have it link to that one: two rows with a part of their own."""
             key, at, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
             own = np.concatenate(sets)
             first = own[at]
             links = np.unique(np.stack([own, first[which]])[:, own != first[which]], axis=1)
-            return pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([key.view(np.int64), links[0]])),
-                    pa.array(np.concatenate([first, links[0]])),
-                    pa.concat_arrays([pa.nulls(len(first), pa.int64()), pa.array(links[1])]),
-                ],
-                names=["part", "a", "b"],
-            )
+            names = mixed(links[0].view(np.uint64) + mixed(links[1].view(np.uint64)))
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate([key, names, names]).view(np.int64)), pa.array(np.concatenate([first, *links]))], names=["part", "a"])
 
         for batch in batches:
             for _, _, texts_ in chunks(batch.column(0)):
                 shingles, bounds = shingle_sets(texts_, size)
-                key, row = part_hashes(shingles, bounds, numerator, denominator)
+                key, row = part_hashes(shingles, bounds, numerator, denominator, common.value)
                 keys.append(key)
                 sets.append(set_hashes(shingles, bounds)[row])
                 waiting += len(key)
@@ -124,10 +156,9 @@ def _clustered(texts: DataFrame, size: int, numerator: int, denominator: int) ->
         if waiting:
             yield hand_on()
 
-    parts = texts.mapInArrow(run, "part long, a long, b long")
+    parts = texts.mapInArrow(run, "part long, a long")
     # Each task names a part once, so there are at most as many rows of it as tasks.
-    shared = parts.selectExpr("part", "a", "b", "min(a) OVER (PARTITION BY part, b IS NULL) AS first")
-    return connected_components(shared.select("a", F.coalesce("b", "first").alias("b")))
+    return connected_components(parts.selectExpr("a", "min(a) OVER (PARTITION BY part) AS b"))
 
 
 def _joined(sets: DataFrame, numerator: int, denominator: int) -> DataFrame:
@@ -180,7 +211,7 @@ def group_similar(docs: DataFrame, size: int = 5, numerator: int = 8, denominato
     clusters = stored(_clustered(rows.select("text"), size, numerator, denominator), "clusters")
     # One document for each set that is in a cluster; its text gives the shingles again.
     samples = described.join(clusters, "node").groupBy("node", F.col("root").alias("cluster")).agg(F.min(F.struct("key", "sum")).alias("one"))
-    samples = samples.select("cluster", "one.key", "one.sum")
+    samples, _ = sized_broadcast(samples.select("cluster", "one.key", "one.sum"), MAX_BROADCAST_SAMPLES)
     texts_of = rows.withColumn("sum", F.xxhash64("text")).alias("d").join(samples.alias("s"), F.expr("d.key <=> s.key AND d.sum = s.sum")).select("cluster", "text")
 
     def spell(texts: Texts) -> list:
