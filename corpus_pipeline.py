@@ -15,6 +15,9 @@ from presswatch.llm.shared import column, stored
 from presswatch.llm.shingle_join import group_similar
 from presswatch.llm.source_mix import mix_sources
 from presswatch.llm.token_files import token_files_of
+from presswatch.operators.joins import sized_broadcast
+
+MAX_BROADCAST_IDS = 2_000_000  # contaminated documents; more are joined by a shuffle
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,8 +38,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any phrase of a benchmark item."""
-    found = find_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*[column(c) for c in docs.columns])
+    found = stored(find_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")), "benchmark-matches")
+    hit, _ = sized_broadcast(found.where("contaminated").select("doc_id").distinct(), MAX_BROADCAST_IDS)
+    return docs.join(hit, "doc_id", "left_anti").select(*[column(c) for c in docs.columns])
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

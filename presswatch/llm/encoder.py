@@ -84,20 +84,23 @@ class Encoder:
         self.pool, self.used = np.zeros(1 << 20, np.uint32), 0
 
     def _encode_apart(self, pieces: list[str]) -> list[np.ndarray]:
-        """Ids of each piece.  Pieces are joined by line feeds for speed, which
-        keep them apart; the few that hold one are encoded alone."""
+        """Ids of each piece.  For speed, pieces are joined by line feeds, which keep
+        them apart unless spaces touch; those that begin or end in spaces, or hold a
+        line feed, are encoded alone."""
+
+        def encode(text: str) -> np.ndarray:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
         out: list = [None] * len(pieces)
-        joined = [k for k, p in enumerate(pieces) if "\n" not in p]
+        joined = [k for k, p in enumerate(pieces) if "\n" not in p and not p[-1].isspace() and not p[:2].isspace()]
         for at in range(0, len(joined), 500):
             part = joined[at : at + 500]
-            ids = np.array(self.tokenizer.encode("\n".join([pieces[k] for k in part]), add_special_tokens=False).ids, dtype=np.uint32)
+            ids = encode("\n".join([pieces[k] for k in part]))
             cuts = np.flatnonzero(ids == self.line_feed)
-            for k, lo, hi in zip(part, [0, *(cuts + 1)], [*cuts, len(ids)]):
-                out[k] = ids[lo:hi]
-        for k, piece in enumerate(pieces):
-            if out[k] is None:
-                out[k] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype=np.uint32)
-        return out
+            if len(cuts) == len(part) - 1:
+                for k, lo, hi in zip(part, [0, *(cuts + 1)], [*cuts, len(ids)]):
+                    out[k] = ids[lo:hi]
+        return [encode(piece) if ids is None else ids for piece, ids in zip(pieces, out)]
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
         found = self._encode_apart(pieces)

@@ -8,6 +8,7 @@ RULES = """
 agpl-3.0 | affero | gnu affero general public licen[cs]e (as published by the free software foundation )?(either )?v(ersion)? ?3
 agpl-3.0 | affero | affero general public licen[cs]e
 agpl-3.0 | agpl | agpl( v)? ?3( 0)?( only| or later)?
+agpl-3.0 | agplv3 | agplv3
 agpl | agpl | agpl
 lgpl-2.0 | library | gnu library general public licen[cs]e
 lgpl-2.1 | lesser | gnu lesser general public licen[cs]e (as published by the free software foundation )?(either )?v(ersion)? ?2 1
@@ -17,6 +18,8 @@ lgpl | library | (gnu )?library general public licen[cs]e
 lgpl-2.1 | lgpl | lgpl( v)? ?2 1( only| or later)?
 lgpl-3.0 | lgpl | lgpl( v)? ?3( 0)?( only| or later)?
 lgpl-2.0 | lgpl | lgpl( v)? ?2( 0)?( only| or later)?
+lgpl-3.0 | lgplv3 | lgplv3
+lgpl-2.1 | lgplv2 | lgplv2 1
 lgpl | lgpl | lgpl
 gpl-3.0-or-later | general | (gnu )?general public licen[cs]e (as published by the free software foundation )?(either )?v(ersion)? ?3( 0)?( of the licen[cs]e)? or (at your option )?any later version
 gpl-2.0-or-later | general | (gnu )?general public licen[cs]e (as published by the free software foundation )?(either )?v(ersion)? ?2( 0)?( of the licen[cs]e)? or (at your option )?any later version

@@ -4,7 +4,8 @@ Words and pairs of words are hashed into a fixed number of buckets.  Two
 multinomials over the buckets are counted: one over documents labelled good, one
 over the whole corpus.  A document's score is the mean log ratio of the two over
 its n-grams, and every document scoring at or above one threshold is kept.  The
-threshold is the one that best parts good from bad labelled documents.
+threshold is the one that best parts good from bad labelled documents that
+weren't counted as trusted.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from presswatch.llm.words import WHITE_SPACE, Texts, Words, chunks, mixed, span_
 
 BUCKETS = 1 << 16
 LABELLED = 20_000  # labelled documents of each kind that are learned from, at most about
-SMOOTHING = 0.5  # added to each bucket's count
+CALIBRATION_SHARE = 3  # one in so many of them only sets the threshold
+PRIOR = 3.0  # counts added to a bucket's expected and own ones, so that rare n-grams weigh little
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -124,19 +126,20 @@ def judge_quality(docs: DataFrame, labels: DataFrame, text: str = "text", key: s
     sizes = {r["good"]: r["count"] for r in known.groupBy("good").count().collect()}
     share = F.when(F.col("good"), LABELLED / max(1, sizes.get(True, 0))).otherwise(LABELLED / max(1, sizes.get(False, 0)))
     sample = known.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < share * (1 << 30))
+    sample = sample.withColumn("calibrates", F.pmod(F.hash("key"), F.lit(CALIBRATION_SHARE)) == 0)
     labelled = docs.select(column(key).alias("key"), column(text).cast("string").alias("text")).join(F.broadcast(sample), "key", "left")
 
-    counts = bucket_counts(labelled.select("text", F.coalesce("good", F.lit(False)).alias("trusted"))).toArrow()
-    table = np.full((2, BUCKETS), SMOOTHING)
-    for k, name in enumerate(("trusted", "corpus")):
-        table[k, counts["bucket"].to_numpy()] += counts[name].to_numpy()
-    log = np.log(table / table.sum(axis=1, keepdims=True))
-    ratios = spark.sparkContext.broadcast(log[0] - log[1] if sizes.get(True) else np.zeros(BUCKETS))
+    counts = bucket_counts(labelled.select("text", F.coalesce(F.col("good") & ~F.col("calibrates"), F.lit(False)).alias("trusted"))).toArrow()
+    at, corpus, trusted = (counts[c].to_numpy() for c in ("bucket", "corpus", "trusted"))
+    log = np.zeros(BUCKETS)  # of a bucket's share in the trusted multinomial over its share in the corpus
+    if trusted.any():
+        log[at] = np.log((trusted + PRIOR) / (corpus * (trusted.sum() / corpus.sum()) + PRIOR))
+    ratios = spark.sparkContext.broadcast(log)
 
     def score_only(texts: Texts) -> list:
         return [_mean_ratio(ratios.value, words(texts, WHITE_SPACE, lower=False))]
 
-    scored = with_text_columns(labelled.where("good IS NOT NULL"), [StructField("score", DoubleType())], score_only, keep=["good"]).toArrow()
+    scored = with_text_columns(labelled.where("calibrates"), [StructField("score", DoubleType())], score_only, keep=["good"]).toArrow()
     good = scored["good"].to_numpy().astype(bool)
     threshold = best_threshold(scored["score"].to_numpy()[good], scored["score"].to_numpy()[~good])
 
