@@ -65,28 +65,15 @@ def to_alpha2(df: DataFrame, codes: DataFrame, country: str = "Country", out: st
     return recode(df, F.col(country), alpha3_to_alpha2_table(codes), out, UNKNOWN_ALPHA2)
 
 
-MAX_UNIVERSE = 10_000
+def map_universe(codes: DataFrame) -> DataFrame:
+    """One row: ``universe``, the ISO alpha-3 codes of countries drawn on the map,
+    in order."""
+    drawn = codes.where(F.col("on_map") & F.col("iso_alpha3").isNotNull())
+    return drawn.agg(F.sort_array(F.collect_set("iso_alpha3")).alias("universe"))
 
 
-def map_universe(codes: DataFrame) -> list[str]:
-    """The ISO alpha-3 codes of countries drawn on the map.
+def fill_countries(days: DataFrame, universe: DataFrame, out: str = "alpha3") -> DataFrame:
+    """Each day row once for every map country, with the country's place ``_pos``.
 
-    A code table, so it is read to the driver; its size is checked anyway.
-    """
-    rows = (
-        codes.where(F.col("on_map") & F.col("iso_alpha3").isNotNull())
-        .select("iso_alpha3")
-        .distinct()
-        .limit(MAX_UNIVERSE + 1)
-        .collect()
-    )
-    if len(rows) > MAX_UNIVERSE:
-        raise ValueError(f"more than {MAX_UNIVERSE} map countries: not a code table")
-    return sorted(r.iso_alpha3 for r in rows)
-
-
-def fill_countries(days: DataFrame, universe: list[str], day: str = "day", out: str = "alpha3") -> DataFrame:
-    """One row per day and map country: each day row fans out over the (small,
-    fixed) universe, so no join is needed to build the grid."""
-    codes = F.array(*[F.lit(c) for c in universe]) if universe else F.array().cast("array<string>")
-    return days.select(day, F.explode(codes).alias(out))
+    ``universe`` is read as a scalar of the plan, so the grid needs no join."""
+    return days.withColumn("_universe", universe.scalar()).select(*days.columns, F.posexplode("_universe").alias("_pos", out))

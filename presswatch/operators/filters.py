@@ -82,6 +82,14 @@ def _as_date(value) -> Column:
     return F.lit(value)
 
 
+def filter_raw_days(mentions: DataFrame, start: int, end: int) -> DataFrame:
+    """Mentions whose raw instant can be in the days ``start <= day < end``
+    (``yyyyMMdd``), as a filter that the Parquet scan applies.  Instants that
+    don't have 14 digits pass: only the exact day filter can judge them."""
+    raw = F.col("MentionTimeDate")
+    return mentions.where(((raw >= start * 10**6) & (raw < end * 10**6)) | (raw < 10**13) | (raw >= 10**14))
+
+
 def filter_day_range(df: DataFrame, start, end, col: str = "day") -> DataFrame:
     """Half-open day range ``start <= day < end``."""
     return df.where((F.col(col) >= _as_date(start)) & (F.col(col) < _as_date(end)))

@@ -181,7 +181,7 @@ def load_mention_files(
     recomputed = agg.finish_opinions(agg.merge_parts(contributions.where(in_days), keys), keys)
     sinks.overwrite_days(recomputed, opinions_location, "day", ["country"])
     remaining = {r.day for r in contributions.where(in_days).select("day").distinct().collect()}
-    sinks.clear_partitions(spark, opinions_location, "day", [d for d in days if d not in remaining])
+    sinks.clear_partitions(spark, opinions_location, "day", [d for d in touched if d not in remaining])
     return spark.read.schema(schemas.OPINIONS).parquet(opinions_location).select(*schemas.OPINIONS.fieldNames())
 
 

@@ -57,12 +57,13 @@ def bar_scale(cells: DataFrame) -> DataFrame:
 
 def tone_class_legend(cells: DataFrame, probs=QUANTILE_PROBS) -> DataFrame:
     """Legend entries for the fixed class edges (``day`` NULL) and for each day's
-    quantile edges: ``i``, ``low``, ``high``, ``label``."""
+    quantile edges: ``i``, ``low``, ``high``, ``label``.  Cells without a day are in
+    no day's edges."""
     spark = cells.sparkSession
     fixed = spark.createDataFrame(
         [(None, i, e) for i, e in enumerate(FIXED_TONE_EDGES)], "day date, i int, edge bigint"
     )
-    per_day = daily_tone_quantiles(cells, probs).select(
+    per_day = daily_tone_quantiles(cells.where(F.col("day").isNotNull()), probs).select(
         "day",
         F.row_number().over(Window.partitionBy("day").orderBy("p")).cast("int").alias("_r"),
         "edge",
@@ -200,9 +201,13 @@ def format_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return format_days(daily_opinions_frame(spark, tables_dir))
 
 
+def _day_number(day: str) -> int:
+    return int(str(day).replace("-", ""))
+
+
 def mention_geography_job(spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE[0], end: str = DEFAULT_RANGE[1]) -> DataFrame:
-    return mention_geography(daily_opinions_frame(spark, tables_dir), start, end)
+    return mention_geography(daily_opinions_frame(spark, tables_dir, _day_number(start), _day_number(end)), start, end)
 
 
 def day_snapshot_job(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    return day_snapshot(daily_opinions_frame(spark, tables_dir), day)
+    return day_snapshot(daily_opinions_frame(spark, tables_dir, _day_number(day), _day_number(day) + 1), day)

@@ -32,6 +32,7 @@ from presswatch.functions.dates import instant_of, mention_day
 from presswatch.functions.tones import truncate_tone
 from presswatch.operators import aggregates as agg
 from presswatch.operators.filters import (
+    filter_raw_days,
     ACTOR_PRESETS,
     filter_country,
     filter_instant_range,
@@ -478,10 +479,16 @@ def daily_opinions_truncated_job(spark: SparkSession, tables_dir: str) -> DataFr
     return daily_opinions_job(spark, tables_dir, tone="truncate")
 
 
-def daily_opinions_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily opinions as a DataFrame, without storing them."""
+def daily_opinions_frame(spark: SparkSession, tables_dir: str, start: int | None = None, end: int | None = None) -> DataFrame:
+    """Daily opinions as a DataFrame, without storing them.
+
+    With ``start`` and ``end`` (``yyyyMMdd``), only mentions that can fall in
+    ``[start, end)`` are read; callers still filter the exact days."""
     t = feed(spark, tables_dir)
-    return daily_opinions(t.event_mentions, t.media_sources, t.event_export)
+    mentions = t.event_mentions
+    if start is not None and end is not None:
+        mentions = filter_raw_days(mentions, start, end)
+    return daily_opinions(mentions, t.media_sources, t.event_export)
 
 
 def daily_opinions_semi_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,20 +11,20 @@ meet in the final row.
 from __future__ import annotations
 
 import datetime as dt
-from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from presswatch import schemas
+from presswatch import schemas, session
 from presswatch.functions.dates import day_key
 from presswatch.functions.text import count_label, country_label
 from presswatch.functions.tones import tone_class
 from presswatch.operators import aggregates as agg
-from presswatch.operators.countries import map_universe, to_alpha2, to_alpha3
+from presswatch.operators.countries import fill_countries, map_universe, to_alpha2, to_alpha3
 from presswatch.operators.filters import filter_day_range, filter_int_day_range
 from presswatch.plans.opinions import CELLS_CTE, daily_opinions_frame, feed
 
+
 def parse_bound(text: str) -> dt.date:
     """A ``yyyyMMdd`` request bound; anything else fails the request."""
     if not (isinstance(text, str) and len(text) == 8 and text.isdigit()):
@@ -44,21 +44,19 @@ def opinion_records_v1(cells: DataFrame, start: int, end: int) -> DataFrame:
     return filter_int_day_range(cells, start, end, "Day").select("Day", "Country", "Mention", "Avg")
 
 
+JSON_OPTIONS = {"ignoreNullFields": "false"}  # a record keeps its fields whatever they hold
+
+
 def records_json(df: DataFrame) -> DataFrame:
-    """Each row as one JSON object text (column ``json``)."""
-    return df.select(F.to_json(F.struct(*df.columns)).alias("json"))
+    """One row, ``json``: all rows as one JSON array of records, ordered by their
+    fields; ``[]`` without rows.  For a range of aggregated cells."""
+    records = F.sort_array(F.collect_list(F.struct(*df.columns)))
+    return df.agg(F.to_json(records, JSON_OPTIONS).alias("json"))
 
 
-def write_json_array(df: DataFrame, out: TextIO) -> int:
-    """Stream rows to ``out`` as one JSON array of records, partition by
-    partition, so the array is never held whole in memory.  Returns the count."""
-    out.write("[")
-    n = 0
-    for row in records_json(df).toLocalIterator():
-        out.write(("," if n else "") + row.json)
-        n += 1
-    out.write("]")
-    return n
+def write_text(texts: DataFrame, folder: str) -> None:
+    """Write the rows of a text column as lines in ``folder``."""
+    texts.write.text(folder)
 
 
 def merged_cells(cells: DataFrame, codes: DataFrame, system: str = "fips", on_duplicate: str = "merge") -> DataFrame:
@@ -120,7 +118,7 @@ def opinion_payload_v1(cells: DataFrame, codes: DataFrame, start: int, end: int)
 
 def payload_json(payload: DataFrame) -> DataFrame:
     """The payload serialised as JSON text (column ``payload``)."""
-    return payload.select(F.to_json(F.struct("Frequency", "Tone")).alias("payload"))
+    return payload.select(F.to_json(F.struct("Frequency", "Tone"), JSON_OPTIONS).alias("payload"))
 
 
 def payload_rows(payload: DataFrame) -> DataFrame:
@@ -160,13 +158,7 @@ def map_frames(opinions: DataFrame, codes: DataFrame, start, end) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("alpha3", F.struct("count", "tone")))).alias("_cells"),
         F.max("count").alias("_max"),
     )
-    universe = map_universe(codes)
-    grid = per_day.select(
-        "day",
-        "_cells",
-        "_max",
-        F.posexplode(F.array(*[F.lit(c) for c in universe]) if universe else F.array().cast("array<string>")).alias("_pos", "alpha3"),
-    )
+    grid = fill_countries(per_day, map_universe(codes))
     cell = F.try_element_at(F.col("_cells"), F.col("alpha3"))
     framed = grid.select("day", "alpha3", "_max", "_pos", cell["count"].alias("count"), cell["tone"].alias("tone"))
     return framed.select(
@@ -242,33 +234,70 @@ def _range_dates(start: str, end: str) -> tuple[dt.date, dt.date]:
     return parse_bound(start), parse_bound(end)
 
 
-def opinion_records_job(spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE[0], end: str = DEFAULT_RANGE[1]) -> DataFrame:
-    from presswatch.plans.opinions import daily_opinions_job
+def _cells_in(spark: SparkSession, tables_dir: str, start: str, end: str, opinions_location: str | None) -> DataFrame:
+    """Opinions of a range: from the stored table at ``opinions_location``, which is
+    partitioned by day, or computed from that range's mentions."""
+    if opinions_location:
+        return spark.read.schema(schemas.OPINIONS).parquet(opinions_location)
+    return daily_opinions_frame(spark, tables_dir, int(start), int(end))
+
+
+def _served_records(records: DataFrame, name: str) -> DataFrame:
+    """Write ``records`` as one JSON array to a new folder of the run; return them."""
+    spark = records.sparkSession
+    session.checkpoint_root(spark)
+    records = records.checkpoint()
+    write_text(records_json(records), f"{session.new_run_dir(spark, name)}/records")
+    return records
+
+
+def _served_payload(payload: DataFrame, name: str) -> DataFrame:
+    """Write ``payload`` as JSON text to a new folder of the run; return it."""
+    spark = payload.sparkSession
+    session.checkpoint_root(spark)
+    payload = payload.checkpoint()
+    write_text(payload_json(payload), f"{session.new_run_dir(spark, name)}/payload")
+    return payload
 
-    return opinion_records(daily_opinions_job(spark, tables_dir), start, end)
+
+def opinion_records_job(
+    spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE[0], end: str = DEFAULT_RANGE[1], opinions_location: str | None = None
+) -> DataFrame:
+    cells = _cells_in(spark, tables_dir, start, end, opinions_location)
+    return _served_records(opinion_records(cells, start, end), "opinion_records")
 
 
 def opinion_records_v1_job(spark: SparkSession, tables_dir: str, start: int = int(DEFAULT_RANGE[0]), end: int = int(DEFAULT_RANGE[1])) -> DataFrame:
-    return opinion_records_v1(feed(spark, tables_dir).opinion_cells, start, end)
+    return _served_records(opinion_records_v1(feed(spark, tables_dir).opinion_cells, start, end), "opinion_records_v1")
 
 
-def opinion_payload_job(spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE[0], end: str = DEFAULT_RANGE[1]) -> DataFrame:
-    t = feed(spark, tables_dir)
-    return opinion_payload(daily_opinions_frame(spark, tables_dir), t.country_codes, *_range_dates(start, end))
+def ranged_payload(
+    spark: SparkSession, tables_dir: str, start: str, end: str, opinions_location: str | None = None, system: str = "fips", on_duplicate: str = "merge"
+) -> DataFrame:
+    """The payload over a range of the stored tables."""
+    cells = _cells_in(spark, tables_dir, start, end, opinions_location)
+    return opinion_payload(cells, feed(spark, tables_dir).country_codes, *_range_dates(start, end), system, on_duplicate)
 
 
-def opinion_payload_api_job(spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE[0], end: str = DEFAULT_RANGE[1]) -> DataFrame:
-    t = feed(spark, tables_dir)
-    return opinion_payload_api(daily_opinions_frame(spark, tables_dir), t.country_codes, *_range_dates(start, end))
+def opinion_payload_job(
+    spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE[0], end: str = DEFAULT_RANGE[1], opinions_location: str | None = None
+) -> DataFrame:
+    return _served_payload(ranged_payload(spark, tables_dir, start, end, opinions_location), "opinion_payload")
+
+
+def opinion_payload_api_job(
+    spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE[0], end: str = DEFAULT_RANGE[1], opinions_location: str | None = None
+) -> DataFrame:
+    return _served_payload(ranged_payload(spark, tables_dir, start, end, opinions_location, "iso", "first"), "opinion_payload_api")
 
 
 def opinion_payload_v1_job(spark: SparkSession, tables_dir: str, start: int = int(DEFAULT_RANGE[0]), end: int = int(DEFAULT_RANGE[1])) -> DataFrame:
     t = feed(spark, tables_dir)
-    return opinion_payload_v1(t.opinion_cells, t.country_codes, start, end)
+    return _served_payload(opinion_payload_v1(t.opinion_cells, t.country_codes, start, end), "opinion_payload_v1")
 
 
 def payload_rows_job(spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE[0], end: str = DEFAULT_RANGE[1]) -> DataFrame:
-    return payload_rows(opinion_payload_job(spark, tables_dir, start, end))
+    return payload_rows(ranged_payload(spark, tables_dir, start, end))
 
 
 def decode_payload_job(
@@ -279,13 +308,13 @@ def decode_payload_job(
     start: str = DEFAULT_RANGE[0],
     end: str = DEFAULT_RANGE[1],
 ) -> DataFrame:
-    texts = payload_json(opinion_payload_job(spark, tables_dir, start, end))
+    texts = payload_json(ranged_payload(spark, tables_dir, start, end))
     return decode_payload(texts, day, measure)
 
 
 def map_frames_job(spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE[0], end: str = DEFAULT_RANGE[1]) -> DataFrame:
     t = feed(spark, tables_dir)
-    return map_frames(daily_opinions_frame(spark, tables_dir), t.country_codes, *_range_dates(start, end))
+    return map_frames(daily_opinions_frame(spark, tables_dir, int(start), int(end)), t.country_codes, *_range_dates(start, end))
 
 
 def recode_countries_fips_job(spark: SparkSession, tables_dir: str) -> DataFrame:

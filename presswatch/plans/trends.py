@@ -85,7 +85,7 @@ def publisher_concentration(
         F.count(F.lit(1)).alias("publishers"),
         F.sum("n").cast("long").alias("mentions"),
         lead.alias("_lead"),
-        F.sum(F.col("n") * F.col("n")).alias("_sq"),
+        F.sum(F.col("n").cast("double") * F.col("n")).alias("_sq"),
     )
     return per_day.select(
         "day",
@@ -93,7 +93,7 @@ def publisher_concentration(
         "mentions",
         F.col("_lead.domain").alias("top_domain"),
         (-F.col("_lead.neg_n") / F.col("mentions")).alias("top_share"),
-        (F.col("_sq") / (F.col("mentions") * F.col("mentions"))).alias("hhi"),
+        (F.col("_sq") / F.col("mentions") / F.col("mentions")).alias("hhi"),
     )
 
 

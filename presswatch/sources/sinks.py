@@ -85,6 +85,8 @@ def overwrite_partitions(df: DataFrame, location: str, partition_col: str, fmt:
 
 
 def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
     if isinstance(value, dt.date):
         return f"DATE'{value.isoformat()}'"
     if isinstance(value, str):
@@ -102,7 +104,6 @@ def clear_partitions(spark: SparkSession, location: str, partition_col: str, val
     ``INSERT OVERWRITE`` of no rows through a temporary external table over
     ``location``; dropping that table keeps the data.
     """
-    values = [v for v in values if v is not None]
     if not values:
         return
     try:

@@ -89,12 +89,12 @@ def start_archive_ingest(
 
 def read_ingested_mentions(spark: SparkSession, mentions_location: str) -> DataFrame:
     """The mentions table written by the stream, in its five columns."""
-    return spark.read.parquet(mentions_location).select(*schemas.MENTIONS.fieldNames())
+    return spark.read.schema(schemas.MENTIONS).parquet(mentions_location).select(*schemas.MENTIONS.fieldNames())
 
 
 def read_ingested_events(spark: SparkSession, events_location: str) -> DataFrame:
-    return spark.read.parquet(events_location).select(*schemas.EVENTS.fieldNames())
+    return spark.read.schema(schemas.EVENTS).parquet(events_location).select(*schemas.EVENTS.fieldNames())
 
 
 def read_quarantine(spark: SparkSession, quarantine_location: str) -> DataFrame:
-    return spark.read.parquet(quarantine_location).select("path")
+    return spark.read.schema("path string").parquet(quarantine_location)

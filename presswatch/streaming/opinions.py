@@ -64,10 +64,13 @@ def merge_into_days(updated: DataFrame, location: str) -> None:
         days = [r.day for r in changed.select("day").distinct().collect()]
         if not days:
             return
-        current = spark.read.schema(schemas.OPINIONS).parquet(location).where(F.col("day").isin(days))
+        in_days = F.col("day").isin([d for d in days if d is not None])
+        if None in days:  # mentions with an impossible instant
+            in_days = in_days | F.col("day").isNull()
+        current = spark.read.schema(schemas.OPINIONS).parquet(location).where(in_days)
         kept = current.join(
             changed.select(F.col("day").alias("_d"), F.col("country").alias("_c")),
-            (current["day"] == F.col("_d")) & current["country"].eqNullSafe(F.col("_c")),
+            current["day"].eqNullSafe(F.col("_d")) & current["country"].eqNullSafe(F.col("_c")),
             "left_anti",
         )
         merged = kept.unionByName(changed)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 
 import pytest
@@ -245,11 +246,11 @@ def test_measures_split_and_first_row(spark):
 def test_fill_countries_gives_every_day_every_country(spark):
     from presswatch.operators.countries import fill_countries, map_universe
 
-    universe = map_universe(fx.codes(spark))
+    universe = map_universe(fx.codes(spark)).first().universe
     assert universe == ["AUS", "DEU", "FRA", "GBR", "GMB", "JPN", "USA"]
     days = spark.createDataFrame([(D1,), (D2,)], "day date")
-    grid = fill_countries(days, universe).collect()
-    assert sorted((r.day, r.alpha3) for r in grid) == sorted((d, c) for d in (D1, D2) for c in universe)
+    grid = fill_countries(days, map_universe(fx.codes(spark))).collect()
+    assert sorted((r.day, r._pos, r.alpha3) for r in grid) == sorted((d, k, c) for d in (D1, D2) for k, c in enumerate(universe))
 
 
 def test_stored_tables_read_in_any_format(spark, scratch_dir):
@@ -262,16 +263,36 @@ def test_stored_tables_read_in_any_format(spark, scratch_dir):
     assert sorted(map(tuple, back), key=repr) == sorted(map(tuple, cells.collect()), key=repr)
 
 
-def test_records_serve_as_one_json_array(spark):
-    import io
-    import json
-
+def test_records_serve_as_one_json_array(spark, scratch_dir):
     cells = opinions.daily_opinions(fx.mentions(spark), fx.media(spark), fx.events(spark))
-    out = io.StringIO()
-    n = serving.write_json_array(serving.opinion_records(cells, "20170101", "20170103"), out)
-    records = json.loads(out.getvalue())
-    assert n == len(records) == 6
-    assert {"day", "country", "Num_Mentions"} <= set(records[0])
-    empty = io.StringIO()
-    assert serving.write_json_array(serving.opinion_records(cells, "20200101", "20200102"), empty) == 0
-    assert json.loads(empty.getvalue()) == []
+    serving.write_text(serving.records_json(serving.opinion_records(cells, "20170101", "20170103")), f"{scratch_dir}/records")
+    (line,) = spark.read.text(f"{scratch_dir}/records").collect()
+    records = json.loads(line.value)
+    assert len(records) == 6
+    assert all(list(r) == ["day", "country", "Num_Mentions", "AvgTone"] for r in records)
+    nothing = serving.records_json(serving.opinion_records(cells, "20200101", "20200102"))
+    assert json.loads(nothing.first().json) == []
+
+
+def test_json_keeps_fields_without_a_value(spark):
+    from presswatch import schemas
+
+    cells = spark.createDataFrame([(D1, None, 2, None), (D1, "US", 1, 0.5)], schemas.OPINIONS)
+    records = json.loads(serving.records_json(cells).first().json)
+    assert {"day": D1.isoformat(), "country": None, "Num_Mentions": 2, "AvgTone": None} in records
+    ranged = serving.opinion_payload(cells, fx.codes(spark), D1, D2)
+    payload = json.loads(serving.payload_json(ranged).first().payload)
+    key = D1.strftime("%Y%m%d")
+    assert payload["Frequency"][key] == {"XXX": 2, "USA": 1} and payload["Tone"][key]["USA"] == 0.5
+    empty = serving.opinion_payload(cells, fx.codes(spark), D2, D2)
+    assert json.loads(serving.payload_json(empty).first().payload) == {"Frequency": {}, "Tone": {}}
+
+
+def test_legend_ignores_cells_without_a_day(spark):
+    from presswatch import schemas
+    from presswatch.plans import map_views
+
+    dated = spark.createDataFrame([(D1, "US", 1, 0.5), (D1, "FR", 1, -3.5)], schemas.OPINIONS)
+    undated = spark.createDataFrame([(None, "US", 1, -4.0)], schemas.OPINIONS)
+    want, got = (sorted(map(repr, map_views.tone_class_legend(c).collect())) for c in (dated, dated.union(undated)))
+    assert got == want

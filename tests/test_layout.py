@@ -178,3 +178,19 @@ def test_stored_tables_without_rows_read_back_empty(spark, sf0001, scratch_dir):
     assert cells.columns == ["day", "country", "Num_Mentions", "AvgTone"] and cells.collect() == []
     rows = layout.write_mentions_by_date(ingest.mentions_from_feed(none, t.media_sources), os.path.join(scratch_dir, "mm"))
     assert rows.collect() == []
+
+
+def test_refresh_empties_the_day_without_a_date(spark, sf0001, scratch_dir):
+    t = FeedTables(spark, sf0001)
+    file = t.event_mentions.where("MentionType = 1").first().feed_file
+    # Made-up instants on 31 February.
+    broken = t.event_mentions.withColumn("MentionTimeDate", F.when(F.col("feed_file") == file, F.lit(20250231120000)).otherwise(F.col("MentionTimeDate")))
+    events = t.event_mentions.select("GlobalEventID", F.lit("USAGOV").alias("Actor1Code")).distinct()
+    events = events.select("GlobalEventID", "Actor1Code", *[F.lit(None).cast("string").alias(c) for c in ("Actor1Name", "Actor1CountryCode", "Actor1Geo_CountryCode")])
+    media = t.event_mentions.selectExpr("MentionSourceName AS DomainName", "'US' AS FIPSCountryCode").distinct()
+    places = [os.path.join(scratch_dir, n) for n in ("staged", "contributions", "opinions")]
+    before = layout.load_mention_files(spark, *places, broken, media, events)
+    assert before.where("day IS NULL").count() == 1
+    fixed = t.event_mentions.where(F.col("feed_file") == file)
+    after = layout.load_mention_files(spark, *places, fixed, media, events).collect()
+    assert_same_rows(after, opinions.daily_opinions(t.event_mentions, media, events).collect())

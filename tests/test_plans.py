@@ -168,3 +168,19 @@ def test_presets_fan_out_aggregated_rows(spark, sf001):
     generate = next(i for i, line in enumerate(lines) if "Generate" in line)
     # Below the fan-out, joined mentions are aggregated per day, country and preset multiplicities.
     assert any("HashAggregate(keys=[day" in line and "_n_" in line for line in lines[generate + 1 :])
+
+
+def test_day_ranges_reach_the_mention_scan(spark, sf0001):
+    from presswatch.plans import map_views, opinions
+
+    length = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        ranged = opinions.daily_opinions_frame(spark, sf0001, 20251005, 20251006)
+        plan = "".join(re.findall(r"PushedFilters: (.*)", ranged._jdf.queryExecution().executedPlan().toString()))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", length)
+    assert "GreaterThanOrEqual(MentionTimeDate,20251005000000)" in plan and "LessThan(MentionTimeDate,20251006000000)" in plan
+    snapshot = map_views.day_snapshot_job(spark, sf0001).collect()
+    whole = map_views.day_snapshot(opinions.daily_opinions_frame(spark, sf0001), map_views.DEFAULT_DAY).collect()
+    assert sorted(map(repr, snapshot)) == sorted(map(repr, whole))

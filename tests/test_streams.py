@@ -91,3 +91,13 @@ def test_archive_stream_loads_each_file_once(spark, sf0001, scratch_dir):
         stream_ingest.read_ingested_events(spark, events).collect(),
         ingest.events_of_archives(readable).collect(),
     )
+
+
+def test_merge_keeps_other_countries_of_the_day_without_a_date(spark, scratch_dir):
+    # Made-up cells: impossible mention instants have no day.
+    table = os.path.join(scratch_dir, "opinions")
+    cells = spark.createDataFrame([(None, "US", 1, 1.0), (None, "FR", 2, 2.0), (None, None, 3, None)], schemas.OPINIONS)
+    cells.write.partitionBy("day").parquet(table)
+    changed = spark.createDataFrame([(None, "US", 5, 0.5), (None, None, 4, None)], schemas.OPINIONS)
+    stream_opinions.merge_into_days(changed, table)
+    assert_same_rows(stream_opinions.read_opinions(spark, table).collect(), [(None, "US", 5, 0.5), (None, "FR", 2, 2.0), (None, None, 4, None)])
