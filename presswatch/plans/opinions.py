@@ -23,6 +23,8 @@ collapses to a few rows before the shuffle join on the event id.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from presswatch import schemas, session
 from presswatch.functions.dates import instant_of, mention_day
 from presswatch.functions.tones import truncate_tone
 from presswatch.operators import aggregates as agg
+from presswatch.operators.analytics import project_measures
 from presswatch.operators.filters import (
     filter_raw_days,
     ACTOR_PRESETS,
@@ -169,12 +172,12 @@ def daily_opinions_by_preset(
     """
     names = list(presets or ACTOR_PRESETS)
     counts = [F.sum(F.when(holds(ACTOR_PRESETS[p]()), 1).otherwise(0)).alias(f"_n_{p}") for p in names]
-    any_match = sum((F.col(f"_n_{p}") for p in names[1:]), F.col(f"_n_{names[0]}")) > 0
+    any_preset = reduce(or_, [holds(ACTOR_PRESETS[p]()) for p in names])
     per_id = (
         events.select("GlobalEventID", "Actor1Code", "Actor1Name", "Actor1CountryCode", "Actor1Geo_CountryCode")
+        .where(any_preset)  # before grouping, so only ids that count are shuffled
         .groupBy("GlobalEventID")
         .agg(*counts)
-        .where(any_match)
     )
     ids, broadcast = sized_broadcast(per_id, max_event_ids)
     keys = ["preset", *OPINION_KEYS]
@@ -475,6 +478,18 @@ def daily_opinions_job(spark: SparkSession, tables_dir: str, tone: str = "exact"
     return store_opinions(result, f"{session.new_run_dir(spark, 'opinions')}/opinions")
 
 
+OPINION_MEASURES_SQL = f"""{CELLS_CTE}
+SELECT day, country, 'Frequency' AS measure, CAST(Num_Mentions AS DOUBLE) AS value FROM cells
+UNION ALL SELECT day, country, 'Tone', AvgTone FROM cells
+"""
+
+
+def opinion_measures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each opinion cell as two rows: its ``Frequency`` and its ``Tone``."""
+    cells = daily_opinions_frame(spark, tables_dir).withColumnsRenamed({"Num_Mentions": "Frequency", "AvgTone": "Tone"})
+    return project_measures(cells, measures=("Frequency", "Tone"))
+
+
 def daily_opinions_truncated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_opinions_job(spark, tables_dir, tone="truncate")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from presswatch.plans import ingest, layout, map_views, opinions, quality, serving, trends
+from presswatch.plans import ingest, layout, map_views, opinions, publishers, quality, serving, trends
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -48,6 +48,9 @@ CASES = {
     "write_mentions_by_date": (layout.write_mentions_by_date_job, ingest.MENTIONS_FROM_FEED_SQL),
     "bucket_events_by_id": (layout.bucket_events_by_id_job, ingest.events_sql("e.Actor1Code = 'USAGOV'")),
     "export_opinions_json": (layout.export_opinions_json_job, opinions.DAILY_OPINIONS_SQL),
+    "opinion_measures": (opinions.opinion_measures_job, opinions.OPINION_MEASURES_SQL),
+    "clean_media_sources": (publishers.clean_media_sources_job, publishers.CLEAN_MEDIA_SOURCES_SQL),
+    "relative_country_tone": (publishers.relative_country_tone_job, publishers.RELATIVE_COUNTRY_TONE_SQL),
     "opinion_trend": (trends.opinion_trend_job, trends.OPINION_TREND_SQL),
     "top_countries_daily": (trends.top_countries_daily_job, trends.TOP_COUNTRIES_DAILY_SQL),
     "publisher_concentration": (trends.publisher_concentration_job, trends.PUBLISHER_CONCENTRATION_SQL),
@@ -65,7 +68,7 @@ def test_job_matches_sql(spark, sf001, name):
     assert_same_rows(df.collect(), expected)
 
 
-@pytest.mark.parametrize("name", ["daily_opinions", "mentions_from_feed", "unknown_domains", "validate_opinion_cells", "opinion_trend", "publisher_concentration", "event_day_opinions", "arrival_delays", "event_class_opinions"])
+@pytest.mark.parametrize("name", ["daily_opinions", "mentions_from_feed", "unknown_domains", "validate_opinion_cells", "opinion_trend", "publisher_concentration", "event_day_opinions", "arrival_delays", "event_class_opinions", "clean_media_sources", "relative_country_tone"])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     expected = duck(odd_dir).execute(sql).fetchall()
