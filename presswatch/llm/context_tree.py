@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
 
-from presswatch.llm.shared import remainder, stored, with_text_columns
+from presswatch.llm.shared import remainder, small_batches, stored, with_text_columns
 from presswatch.llm.words import WHITE_SPACE, Texts, Words, chunks, sums_by_text, words
 
 END = 0xFF  # closes every text; no UTF-8 text holds this byte
@@ -128,7 +128,7 @@ def corpus_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         if n_texts:
             yield rows(2, np.zeros(1, np.int64), np.array([n_texts]))
 
-    parts = docs.select(F.col(text).cast("string")).mapInArrow(run, "kind int, key long, n long")
+    parts = small_batches(docs).select(F.col(text).cast("string")).mapInArrow(run, "kind int, key long, n long")
     return parts.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StringType, StructField
 
-from presswatch.llm.shared import remainder, with_text_columns
+from presswatch.llm.shared import remainder, small_batches, with_text_columns
 from presswatch.llm.words import Texts, chunks, sums_by_text
 
 ORDER = 4  # characters in a run: the last is predicted from those before it
@@ -162,7 +162,7 @@ def run_counts(docs: DataFrame) -> DataFrame:
                     lang = pa.array([names[int(k)].as_py()] * len(keys), pa.string())
                     yield pa.RecordBatch.from_arrays([lang, pa.array(keys.view(np.int64)), pa.array(n)], names=["lang", "run", "n"])
 
-    return docs.select("lang", "text").mapInArrow(run, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
+    return small_batches(docs).select("lang", "text").mapInArrow(run, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
 
 def _cross_entropies(models: list[LanguageModel], texts: Texts) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField
 
-from presswatch.llm.shared import column, with_text_columns
+from presswatch.llm.shared import column, small_batches, with_text_columns
 from presswatch.llm.words import WHITE_SPACE, Texts, Words, chunks, mixed, span_hashes, sums_by_text, windows, words
 
 BUCKETS = 1 << 16
@@ -59,7 +59,7 @@ def bucket_counts(docs: DataFrame) -> DataFrame:
         seen = np.flatnonzero(counts[0])
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0][seen]), pa.array(counts[1][seen])], names=["bucket", "corpus", "trusted"])
 
-    parts = docs.select("text", "trusted").mapInArrow(run, "bucket long, corpus long, trusted long")
+    parts = small_batches(docs).select("text", "trusted").mapInArrow(run, "bucket long, corpus long, trusted long")
     return parts.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from presswatch.llm.words import Texts, chunks
 from presswatch.session import checkpoint_root
@@ -31,6 +31,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+TEXTS_IN_BATCH = "2000"
+
+
+def small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with texts going to Python in smaller batches than other rows do, as
+    they are long.  A batch size that the session sets itself stays."""
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if conf.get(name) == "10000":  # Spark's default
+        conf.set(name, TEXTS_IN_BATCH)
+    return docs
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, dots and all."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -50,12 +62,15 @@ def with_text_columns(
     """
     names = {f.name for f in fields}
     kept = [c for c in (docs.columns if keep is None else keep) if c not in names]
-    rows = docs.select(F.struct(*[column(c) for c in kept], F.lit(True).alias("_row")).alias("row"), column(text).cast("string").alias("text"))
+    # A text that is kept is sent once.
+    inside = text in kept and docs.schema[text].dataType == StringType()
+    own = F.lit(None).cast("string") if inside else column(text).cast("string")
+    rows = small_batches(docs).select(F.struct(*[column(c) for c in kept], F.lit(True).alias("_row")).alias("row"), own.alias("text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = batch.column(0)
-            for lo, hi, texts in chunks(batch.column(1)):
+            for lo, hi, texts in chunks(row.field(kept.index(text)) if inside else batch.column(1)):
                 found = [pa.array(x) if isinstance(x, np.ndarray) else x for x in compute(texts)]
                 yield pa.RecordBatch.from_arrays([row.slice(lo, hi - lo), *found], names=["row", *(f.name for f in fields)])
 

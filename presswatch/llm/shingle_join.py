@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
 from presswatch.llm.components import connected_components
-from presswatch.llm.shared import column, stored, with_text_columns
+from presswatch.llm.shared import column, small_batches, stored, with_text_columns
 from presswatch.llm.signature_tree import linked_sets
 from presswatch.llm.words import WHITE_SPACE, Texts, chunks, mixed, windows, words
 from presswatch.operators.joins import sized_broadcast
@@ -199,7 +199,7 @@ def group_similar(docs: DataFrame, size: int = 5, numerator: int = 8, denominato
     Jaccard similarity is ``numerator / denominator`` or more.  Repeated rows are
     in one group.  A group without any key has none.  Other columns are ignored.
     """
-    rows = docs.select(column(key).alias("key"), column(text).cast("string").alias("text"))
+    rows = small_batches(docs).select(column(key).alias("key"), column(text).cast("string").alias("text"))
 
     def describe(texts: Texts) -> list:
         shingles, bounds = shingle_sets(texts, size)

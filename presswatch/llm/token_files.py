@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswatch.llm.encoder import Encoder, tokenizer_file
-from presswatch.llm.shared import shared_path
+from presswatch.llm.shared import shared_path, small_batches
 from presswatch.llm.words import chunks
 
 END_ID = 0  # follows each document
@@ -68,7 +68,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
                 written += int(bounds[-1])
 
     order = [F.col("doc_id").asc_nulls_last(), F.col("tie")]
-    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).withColumn("tie", F.xxhash64("text"))
+    rows = small_batches(docs).select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")).withColumn("tie", F.xxhash64("text"))
     placed = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     placed.mapInArrow(run, SCHEMA).write.options(**WRITE_OPTIONS).parquet(path)
 
