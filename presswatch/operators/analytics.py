@@ -27,7 +27,7 @@ def position_in_day(key: str = "country", day: str = "day") -> Column:
     return F.row_number().over(Window.partitionBy(day).orderBy(F.col(key).asc_nulls_last()))
 
 
-def first_row(df: DataFrame, *order_by: str) -> DataFrame:
+def first_row(df: DataFrame, *order_by: str | Column) -> DataFrame:
     """One row of a table, made repeatable by an explicit order."""
     return df.orderBy(*order_by).limit(1)
 

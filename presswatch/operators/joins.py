@@ -14,7 +14,9 @@ listings, the event side to one row per id with its number of matching rows.
 Both reduced sides have unique keys, so no join ever multiplies rows, and the
 counts are sums of weights.  Reduced sides are broadcast only after their row
 count is checked against a bound; beyond it the join shuffles, and adaptive
-execution splits skewed partitions.
+execution splits skewed partitions.  The reduced event side is stored first, so
+counting and joining it read the events once, and so does a stream that joins
+it in every micro-batch.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from presswatch import session
 from presswatch.operators.filters import filter_events, filter_web_mentions
 
 # Row bounds below which a reduced side is broadcast to every task.
@@ -100,7 +103,7 @@ def join_events_weighted(
     multiplied by the number of matching rows.  ``semi=True`` (lookup join): a
     mention counts once when any matching row exists.
     """
-    ids, _ = sized_broadcast(event_multiplicity(events, condition), max_rows)
+    ids, _ = event_ids(events, condition, max_rows)
     if semi:
         return mentions.join(ids.select("GlobalEventID"), "GlobalEventID", "left_semi")
     joined = mentions.join(ids, "GlobalEventID", "inner")
@@ -110,8 +113,8 @@ def join_events_weighted(
 
 
 def event_ids(events: DataFrame, condition: Column | None = None, max_rows: int = MAX_BROADCAST_EVENT_IDS) -> tuple[DataFrame, bool]:
-    """Reduced event side (``GlobalEventID``, ``n_events``), broadcast when small."""
-    return sized_broadcast(event_multiplicity(events, condition), max_rows)
+    """Reduced event side (``GlobalEventID``, ``n_events``), stored, and broadcast when small."""
+    return sized_broadcast(session.stored(event_multiplicity(events, condition), "event-ids"), max_rows)
 
 
 EVENT_FIELDS_NESTED = (
@@ -138,7 +141,7 @@ def nested_events(
     number of copies, then to one short list of variants per id; the array is
     expanded with ``array_repeat`` only on the joined rows.  An id stored a
     million times is therefore one small row in every shuffle, never a
-    million-element group.
+    million-element group.  ``max_rows`` bounds the variants broadcast, not the ids.
     """
     variant = F.struct(*EVENT_FIELDS_NESTED)
     per_variant = (
@@ -149,7 +152,10 @@ def nested_events(
     per_id = per_variant.groupBy("GlobalEventID").agg(
         F.collect_list(F.struct("event", "copies")).alias("_variants")
     )
-    per_id, _ = sized_broadcast(per_id, max_rows)
+    per_id = session.stored(per_id, "event-variants")
+    variants = per_id.agg(F.sum(F.size("_variants"))).first()[0] or 0
+    if variants <= max_rows:
+        per_id = F.broadcast(per_id)
     joined = mentions.join(per_id, "GlobalEventID", how)
     expanded = F.flatten(F.transform("_variants", lambda v: F.array_repeat(v["event"], v["copies"].cast("int"))))
     empty = F.array().cast(ArrayType(per_variant.schema["event"].dataType))

@@ -11,6 +11,9 @@ mention day.  Loads append: loading a period twice stores it twice (use
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +21,11 @@ from presswatch import schemas, session
 from presswatch.functions.dates import day_of_int, instant_of, mention_day
 from presswatch.functions.lines import split_fields, typed_field
 from presswatch.functions.tones import truncate_tone
+from presswatch.operators.analytics import first_row
 from presswatch.operators.filters import actor_code, actor_preset, filter_events, filter_web_mentions
-from presswatch.operators.joins import MAX_BROADCAST_LISTINGS, lookup_first_country, sized_broadcast
-from presswatch.plans.opinions import feed
+from presswatch.operators import aggregates as agg
+from presswatch.operators.joins import MAX_BROADCAST_EVENT_IDS, MAX_BROADCAST_LISTINGS, lookup_first_country, sized_broadcast
+from presswatch.plans.opinions import OPINION_KEYS, feed, opinions_of_events, store_opinions
 from presswatch.sources import archives as arc
 from presswatch.sources import sinks
 from presswatch.sources.media import read_media_csv
@@ -117,6 +122,17 @@ def mentions_short(mentions: DataFrame, media: DataFrame) -> DataFrame:
     )
 
 
+def first_documents(events: DataFrame, mentions: DataFrame) -> DataFrame:
+    """One row: the first of ``events`` and the first of ``mentions``, in order of
+    their columns from left to right, NULLs last; NULL for an empty table."""
+    rows = []
+    for name, table in (("event", events), ("mention", mentions)):
+        first = first_row(table, *[F.col(c).asc_nulls_last() for c in table.columns])
+        rows.append(first.select(F.struct(*table.columns).alias(name)))
+    found = rows[0].unionByName(rows[1], allowMissingColumns=True)
+    return found.agg(*[F.first(name, ignorenulls=True).alias(name) for name in ("event", "mention")])
+
+
 def parse_feed_instants(mentions: DataFrame) -> DataFrame:
     """Mention and event instants as timestamps and the mention day as a date."""
     return mentions.select(
@@ -163,34 +179,76 @@ def _typed(lines: DataFrame, positions: dict[str, int], fields: list[tuple[str,
     return lines.select(*[typed_field(parts, i, types[name]).alias(name) for name, i in positions.items()])
 
 
+def events_of_lines(lines: DataFrame, condition: Column | None = None) -> DataFrame:
+    """Lines of event archives to events-table rows."""
+    return events_from_export(_typed(arc.record_lines(lines), EVENT_POSITIONS, schemas.EVENT_FIELDS), condition)
+
+
+def mentions_of_lines(lines: DataFrame, media: DataFrame, tone: str = "exact") -> DataFrame:
+    """Lines of mention archives to mentions-table rows."""
+    typed = _typed(arc.record_lines(lines), MENTION_POSITIONS, schemas.MENTION_FIELDS)
+    return shape_mentions(filter_web_mentions(typed), media, tone)
+
+
 def events_of_archives(listing: DataFrame, glob: str = "*", condition: Column | None = None) -> DataFrame:
     """Event archives matching ``glob`` to events-table rows.  An unreadable
     selected archive fails the job, naming it."""
-    files = arc.select_archives(listing, "export", glob)
-    lines = arc.record_lines(arc.unzip_lines(files, on_error="fail"))
-    typed = _typed(lines, EVENT_POSITIONS, schemas.EVENT_FIELDS)
-    return events_from_export(typed, condition)
+    return events_of_lines(arc.unzip_lines(arc.select_archives(listing, "export", glob)), condition)
 
 
 def mentions_of_archives(listing: DataFrame, media: DataFrame, glob: str = "*", tone: str = "exact") -> DataFrame:
-    """Mention archives matching ``glob`` to mentions-table rows."""
-    files = arc.select_archives(listing, "mentions", glob)
-    lines = arc.record_lines(arc.unzip_lines(files, on_error="fail"))
-    typed = _typed(lines, MENTION_POSITIONS, schemas.MENTION_FIELDS)
-    web = filter_web_mentions(typed)
-    return shape_mentions(web, media, tone)
+    """Mention archives matching ``glob`` to mentions-table rows.  An unreadable
+    selected archive fails the job, naming it."""
+    return mentions_of_lines(arc.unzip_lines(arc.select_archives(listing, "mentions", glob)), media, tone)
+
+
+def _load(files: DataFrame, unreadable_location: str | None, append: Callable[[DataFrame], None]) -> None:
+    """Unzip ``files`` once and ``append`` their lines.  With a location for them,
+    the paths of unreadable archives are appended there; else one fails the load."""
+    if unreadable_location is None:
+        append(arc.unzip_lines(files))
+        return
+    lines = arc.unzip_lines(files, on_error="mark").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append(lines)
+        sinks.sink_append(lines.where(F.col("entry").isNull()).select("path"), unreadable_location)
+    finally:
+        lines.unpersist()
+
+
+def load_events(
+    listing: DataFrame, events_location: str, glob: str = "*", condition: Column | None = None, unreadable_location: str | None = None
+) -> None:
+    """Append the events of the selected archives to the events table.
+
+    An unreadable archive fails the load, naming it; with ``unreadable_location``
+    it adds no rows and its path is appended to the table there.
+    """
+    files = arc.select_archives(listing, "export", glob)
+    _load(files, unreadable_location, lambda lines: sinks.sink_append(events_of_lines(lines, condition), events_location))
+
 
+def load_mentions(
+    listing: DataFrame, media: DataFrame, mentions_location: str, glob: str = "*", tone: str = "exact", unreadable_location: str | None = None
+) -> None:
+    """Append the web mentions of the selected archives to the mentions table,
+    partitioned by mention day.  Unreadable archives are handled as in ``load_events``."""
 
-def load_events(listing: DataFrame, events_location: str, glob: str = "*", condition: Column | None = None) -> None:
-    """Append the events of the selected archives to the events table."""
-    sinks.sink_append(events_of_archives(listing, glob, condition), events_location)
+    def append(lines: DataFrame) -> None:
+        rows = sinks.clustered(mentions_of_lines(lines, media, tone), "MentionDate", ["CountryCode"])
+        sinks.sink_append(rows, mentions_location, partition_by=("MentionDate",))
 
+    _load(arc.select_archives(listing, "mentions", glob), unreadable_location, append)
 
-def load_mentions(listing: DataFrame, media: DataFrame, mentions_location: str, glob: str = "*", tone: str = "exact") -> None:
-    """Append the web mentions of the selected archives to the mentions table,
-    partitioned by mention day."""
-    rows = mentions_of_archives(listing, media, glob, tone)
-    sinks.sink_append(sinks.clustered(rows, "MentionDate", ["CountryCode"]), mentions_location, partition_by=("MentionDate",))
+
+def opinions_of_tables(mentions: DataFrame, events: DataFrame) -> DataFrame:
+    """Daily opinions from the stored mentions and events tables: every mention row
+    counts for every event row of its id."""
+    rows = mentions.select(
+        "GlobalEventID", F.col("MentionDate").alias("day"), F.col("CountryCode").alias("country"), F.col("MentionDocTone").alias("tone"), F.lit(1).alias("w")
+    )
+    parts = opinions_of_events(rows, events, OPINION_KEYS, F.lit(True), MAX_BROADCAST_EVENT_IDS)
+    return agg.finish_opinions(parts, OPINION_KEYS)
 
 
 # Expected-result SQL (DuckDB) of the ingest queries over the typed feed tables.
@@ -280,6 +338,11 @@ def mentions_short_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def first_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = feed(spark, tables_dir)
+    return first_documents(events_short(t.event_export), mentions_short(t.event_mentions, t.media_sources))
+
+
 def parse_feed_instants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_feed_instants(feed(spark, tables_dir).event_mentions)
 
@@ -314,13 +377,32 @@ def load_events_job(spark: SparkSession, tables_dir: str, glob: str = "*") -> Da
     return spark.read.schema(schemas.EVENTS).parquet(location)
 
 
-def load_mentions_job(spark: SparkSession, tables_dir: str, glob: str = "*", tone: str = "exact") -> DataFrame:
+def load_mentions_job(spark: SparkSession, tables_dir: str, glob: str = "*", tone: str = "exact", strict: bool = False) -> DataFrame:
+    """Load mention archives into a new mentions table and return it as stored.
+
+    Unreadable archives are listed by path in the table ``unreadable_archives``
+    beside it; with ``strict`` the first one fails the load, naming it.
+    """
     t = feed(spark, tables_dir)
-    location = _out(spark, "mentions")
-    load_mentions(t.feed_archives, t.media_sources, location, glob, tone)
+    run = session.new_run_dir(spark, "mentions")
+    location = f"{run}/mentions"
+    load_mentions(t.feed_archives, t.media_sources, location, glob, tone, None if strict else f"{run}/unreadable_archives")
     return spark.read.schema(schemas.MENTIONS).parquet(location).select(*schemas.MENTIONS.fieldNames())
 
 
+def opinions_from_archives_job(spark: SparkSession, tables_dir: str, glob: str = "*") -> DataFrame:
+    """From raw archives to stored opinions: load the events and mentions tables, then
+    overwrite the opinions table.  Unreadable archives add no rows and are listed by
+    path in ``unreadable_archives``, beside the other tables."""
+    t = feed(spark, tables_dir)
+    run = session.new_run_dir(spark, "opinions_from_archives")
+    events, mentions, unreadable = (f"{run}/{name}" for name in ("events", "mentions", "unreadable_archives"))
+    load_events(t.feed_archives, events, glob, unreadable_location=unreadable)
+    load_mentions(t.feed_archives, t.media_sources, mentions, glob, unreadable_location=unreadable)
+    cells = opinions_of_tables(spark.read.schema(schemas.MENTIONS).parquet(mentions), spark.read.schema(schemas.EVENTS).parquet(events))
+    return store_opinions(cells, f"{run}/opinions")
+
+
 def load_media_csv(spark: SparkSession, path: str, key_col: str = "mentionsourcename") -> DataFrame:
     """The publisher table read from its CSV file (see ``sources.media``)."""
     return read_media_csv(spark, path, key_col)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from presswatch import schemas, session
 from presswatch.operators import aggregates as agg
+from presswatch.operators.joins import sized_broadcast
 from presswatch.plans import opinions
 from presswatch.plans.ingest import events_from_export, mentions_from_feed
 from presswatch.plans.opinions import daily_opinions, feed
@@ -101,13 +102,19 @@ def file_contributions(rows: DataFrame, media: DataFrame, events: DataFrame) ->
 
 
 def _replace_files(spark: SparkSession, location: str, schema, fresh: DataFrame, files: DataFrame, groups: list[str]) -> None:
-    """Replace the rows of ``files`` in a table partitioned by ``feed_group``:
-    the groups holding them are rebuilt from their other rows plus ``fresh``."""
+    """Replace the rows of ``files`` in a table partitioned by ``feed_group``.
+
+    Files that the table doesn't hold yet are appended, and nothing else is
+    written.  Otherwise the groups holding them are rebuilt from their other rows
+    plus ``fresh``."""
     table = _read_table(spark, location, schema)
     if table is None:
         sinks.overwrite_partitions(fresh.select(*schema.fieldNames()), location, "feed_group")
         return
     current = table.where(F.col("feed_group").isin(groups))
+    if current.select("feed_file").join(files, "feed_file", "left_semi").isEmpty():
+        sinks.sink_append(sinks.clustered(fresh.select(*schema.fieldNames()), "feed_group"), location, partition_by=("feed_group",))
+        return
     kept = current.join(files, "feed_file", "left_anti")
     rebuilt = kept.unionByName(fresh.select(*current.columns))
     # The rebuilt groups are read from the partitions about to be overwritten: cut the lineage first.
@@ -143,21 +150,19 @@ def load_mention_files(
       days the files touch, before or after the reload, are recomputed, from
       the contributions of every file, and overwritten.
 
-    The work is proportional to the new files' groups plus the small
-    contributions table; raw mentions of other groups are never read again.
+    Files loaded for the first time only add files to both tables.  Reloading some
+    rewrites their groups; raw mentions of other groups are never read again.
     Loading the same files twice changes nothing.  Returns the whole opinions
     table.
     """
     staged_schema = schemas.struct_of(schemas.MENTION_FIELDS + [("feed_file", schemas.S), ("feed_group", schemas.S)])
     contributions_schema = spark.createDataFrame([], CONTRIBUTIONS).schema
 
-    names = list(files) if files is not None else [r.feed_file for r in rows.select("feed_file").distinct().collect()]
-    if not names:
+    named = rows.select("feed_file") if files is None else spark.createDataFrame([(n,) for n in files], "feed_file string")
+    loaded, _ = sized_broadcast(session.stored(named.distinct(), "loaded-files"), MAX_BROADCAST_FILES)
+    groups = sorted(r[0] for r in loaded.select(feed_group(group_chars)).distinct().collect())
+    if not groups:
         return _read_or_empty(spark, opinions_location, schemas.OPINIONS).select(*schemas.OPINIONS.fieldNames())
-    loaded = spark.createDataFrame([(n,) for n in names], "feed_file string")
-    if len(names) <= MAX_BROADCAST_FILES:
-        loaded = F.broadcast(loaded)
-    groups = sorted({n[:group_chars] for n in names})
 
     old = _read_or_empty(spark, contributions_location, contributions_schema).where(F.col("feed_group").isin(groups))
     touched = {r.day for r in old.join(loaded, "feed_file", "left_semi").select("day").distinct().collect()}

@@ -179,7 +179,7 @@ def daily_opinions_by_preset(
         .groupBy("GlobalEventID")
         .agg(*counts)
     )
-    ids, broadcast = sized_broadcast(per_id, max_event_ids)
+    ids, broadcast = sized_broadcast(session.stored(per_id, "event-presets"), max_event_ids)
     keys = ["preset", *OPINION_KEYS]
     rows = listed_mentions(mentions, media)
     if broadcast:
@@ -272,15 +272,20 @@ def country_moving_opinion(
     """One publisher country's qualifying mentions per sliding window:
     ``Date`` (window start), ``NumberOfMentions``, ``AvgDocTone``.  Filtering comes
     first, so windows at the range's edges are partial.  Mentions are
-    aggregated per (event, step slot) before they meet the events, then the
-    slot parts are fanned out to the windows."""
+    aggregated per step slot (before a shuffle join, per event and slot), then
+    the slot parts are fanned out to the windows."""
     rows = filter_country(lookup_mentions(mentions, media, start, end, closed), country, "FIPSCountryCode")
     ts = instant_of("MentionTimeDate")
     if agg.slides_by_slots(size, step):
-        ids, _ = event_ids(events, condition, max_event_ids)
+        ids, broadcast = event_ids(events, condition, max_event_ids)
+        ids = ids.select("GlobalEventID")
         slots = rows.select("GlobalEventID", agg.slot_start(ts, step).alias("slot"), F.col("MentionDocTone").alias("tone"))
-        pre = agg.opinion_parts(slots.where(F.col("slot").isNotNull()), ["GlobalEventID", "slot"])
-        parts = agg.merge_parts(pre.join(ids.select("GlobalEventID"), "GlobalEventID", "left_semi"), ["slot"])
+        slots = slots.where(F.col("slot").isNotNull())
+        if broadcast:
+            parts = agg.opinion_parts(slots.join(ids, "GlobalEventID", "left_semi"), ["slot"])
+        else:
+            pre = agg.opinion_parts(slots, ["GlobalEventID", "slot"])
+            parts = agg.merge_parts(pre.join(ids, "GlobalEventID", "left_semi"), ["slot"])
         out = agg.finish_opinions(agg.slide_slots(parts, "slot", [], size, step), ["window_start"])
         out = out.withColumnRenamed("window_start", "Date")
     else:

@@ -6,7 +6,7 @@ forms also write the quarantine tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from presswatch import session
@@ -18,6 +18,8 @@ from presswatch.plans.opinions import feed
 from presswatch.sources import archives as arc
 from presswatch.sources import sinks
 
+FILE_SECONDS = 15 * 60  # between two files of the feed
+
 # Field counts and the positions checked, per dataset.
 FIELD_COUNT = {"export": 61, "mentions": 16}
 TONE_FIELD = {"export": 34, "mentions": 13}
@@ -61,6 +63,37 @@ def orphan_mentions(mentions: DataFrame, export: DataFrame) -> DataFrame:
     )
 
 
+def feed_gaps(tables: dict[str, DataFrame]) -> DataFrame:
+    """Unbroken runs of feed files missing from each dataset: ``dataset``,
+    ``first_missing`` and ``last_missing`` (their stamps) and ``files``.
+
+    ``tables`` maps a dataset's name to its rows, whose ``feed_file`` starts with the
+    file's stamp; stamps off the feed's 15 minutes are ignored.  Every dataset is
+    expected from the first to the last stamp of any.  After the distinct file
+    names, the work is one row a file.
+    """
+    present = None
+    for dataset, rows in tables.items():
+        names = rows.select(F.lit(dataset).alias("dataset"), "feed_file").distinct()
+        present = names if present is None else present.unionByName(names)
+    second = F.unix_seconds(instant_of(F.substring("feed_file", 1, 14)))
+    slots = session.stored(
+        present.select("dataset", second.alias("second")).where(F.col("second") % FILE_SECONDS == 0).distinct(), "feed-stamps"
+    )
+    # A file just before the first stamp and one just after the last bound every dataset.
+    ends = slots.agg((F.min("second") - FILE_SECONDS).alias("first"), (F.max("second") + FILE_SECONDS).alias("last")).where("first IS NOT NULL")
+    bounds = ends.select(F.explode(F.array(*map(F.lit, tables))).alias("dataset"), "first", "last")
+    bounded = slots.union(bounds.select("dataset", F.explode(F.array("first", "last"))))
+    previous = F.lag("second").over(Window.partitionBy("dataset").orderBy("second"))
+    missing = ((F.col("second") - F.col("previous")) / FILE_SECONDS - 1).cast("long")
+    return bounded.withColumn("previous", previous).withColumn("files", missing).where("files > 0").select(
+        "dataset",
+        F.timestamp_seconds(F.col("previous") + FILE_SECONDS).alias("first_missing"),
+        F.timestamp_seconds(F.col("second") - FILE_SECONDS).alias("last_missing"),
+        "files",
+    )
+
+
 def _is_integer(c) -> F.Column:
     return F.coalesce(c.rlike(r"^[+-]?[0-9]+$") & c.try_cast("long").isNotNull(), F.lit(False))
 
@@ -70,21 +103,13 @@ def validate_feed_archives(listing: DataFrame) -> DataFrame:
     (path, entry, line_no, problem): ``not_feed_name``, ``unreadable_archive``,
     ``empty_entry``, ``field_count``, ``bad_id``, ``bad_instant``, ``bad_number``."""
     name = arc.file_name("path")
-    meta = listing.select("path")
-    bad_names = meta.where(~name.rlike(arc.FEED_NAME_REGEX)).select(
+    bad_names = listing.select("path").where(~name.rlike(arc.FEED_NAME_REGEX)).select(
         "path", F.lit(None).cast("string").alias("entry"), F.lit(None).cast("int").alias("line_no"), F.lit("not_feed_name").alias("problem")
     )
     feed_files = listing.where(name.rlike(arc.FEED_NAME_REGEX))
     lines = arc.unzip_lines(feed_files, on_error="mark").withColumn(
         "kind", F.regexp_extract(arc.file_name("path"), r"[.](export|mentions)[.]", 1)
     )
-    unreadable = lines.where(F.col("entry").isNull()).select(
-        "path", "entry", "line_no", F.lit("unreadable_archive").alias("problem")
-    )
-    empty = lines.where(F.col("entry").isNotNull() & F.col("line_no").isNull()).select(
-        "path", "entry", "line_no", F.lit("empty_entry").alias("problem")
-    )
-    records = arc.record_lines(lines)
     parts = F.split(F.col("line"), "\t", -1)
     is_export = F.col("kind") == "export"
     expected = F.when(is_export, F.lit(FIELD_COUNT["export"])).otherwise(F.lit(FIELD_COUNT["mentions"]))
@@ -108,8 +133,13 @@ def validate_feed_archives(listing: DataFrame) -> DataFrame:
             lambda p: p.isNotNull(),
         )
     )
-    line_problems = records.select("path", "entry", "line_no", F.explode(checks).alias("problem"))
-    return bad_names.unionByName(unreadable).unionByName(empty).unionByName(line_problems)
+    # One pass over the unzipped rows: markers and lines each give their own problems.
+    problems = (
+        F.when(F.col("entry").isNull(), F.array(F.lit("unreadable_archive")))
+        .when(F.col("line_no").isNull(), F.array(F.lit("empty_entry")))
+        .when(F.length("line") > 0, checks)
+    )
+    return bad_names.unionByName(lines.select("path", "entry", "line_no", F.explode(problems).alias("problem")))
 
 
 def validate_opinion_cells(cells: DataFrame, codes: DataFrame) -> DataFrame:
@@ -167,6 +197,22 @@ FROM event_mentions m WHERE MentionType = 1
 GROUP BY 1
 """
 
+FEED_GAPS_SQL = """
+WITH f AS (
+  SELECT 'export' AS dataset, feed_file FROM event_export UNION SELECT 'mentions', feed_file FROM event_mentions
+), s AS (
+  SELECT DISTINCT dataset, try_strptime(substr(feed_file, 1, 14), '%Y%m%d%H%M%S') AS stamp FROM f
+), present AS (SELECT * FROM s WHERE epoch(stamp) % 900 = 0
+), expected AS (
+  SELECT dataset, unnest(generate_series((SELECT MIN(stamp) FROM present), (SELECT MAX(stamp) FROM present), INTERVAL 15 MINUTE)) AS stamp
+  FROM (VALUES ('export'), ('mentions')) d(dataset)
+), missing AS (
+  SELECT dataset, stamp, stamp - INTERVAL 15 MINUTE * ROW_NUMBER() OVER (PARTITION BY dataset ORDER BY stamp) AS run
+  FROM expected ANTI JOIN present USING (dataset, stamp)
+)
+SELECT dataset, MIN(stamp), MAX(stamp), COUNT(*) FROM missing GROUP BY dataset, run
+"""
+
 VALIDATE_OPINION_CELLS_SQL = """
 WITH c AS (
   SELECT *, COUNT(*) OVER (PARTITION BY Day, Country) AS n,
@@ -200,6 +246,11 @@ def orphan_mentions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_mentions(t.event_mentions, t.event_export)
 
 
+def feed_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = feed(spark, tables_dir)
+    return feed_gaps({"export": t.event_export, "mentions": t.event_mentions})
+
+
 def validate_feed_archives_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = feed(spark, tables_dir)
     location = f"{session.new_run_dir(spark, 'feed_quarantine')}/feed_quarantine"

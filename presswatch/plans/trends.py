@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from presswatch import session
 from presswatch.operators import aggregates as agg
 from presswatch.operators.joins import MAX_BROADCAST_EVENT_IDS, join_listings, web_mentions
 from presswatch.plans.opinions import (
@@ -112,7 +113,7 @@ def event_day_opinions(
         .groupBy("GlobalEventID", day_of_int("Day").alias("event_day"))
         .agg(F.count(F.lit(1)).alias("n_events"))
     )
-    per_event, broadcast = sized_broadcast(per_event, max_event_ids)
+    per_event, broadcast = sized_broadcast(session.stored(per_event, "event-classes"), max_event_ids)
     keys = ["event_day", "country"]
     if broadcast:
         joined = rows.join(per_event, "GlobalEventID", "inner").withColumn("w", F.col("w") * F.col("n_events"))
@@ -144,7 +145,7 @@ def event_class_opinions(
         .groupBy("GlobalEventID", "QuadClass", "GoldsteinScale")
         .agg(F.count(F.lit(1)).alias("n_events"))
     )
-    per_event, broadcast = sized_broadcast(per_event, max_event_ids)
+    per_event, broadcast = sized_broadcast(session.stored(per_event, "event-classes"), max_event_ids)
     if broadcast:
         joined = rows.join(per_event, "GlobalEventID", "inner").withColumn("w", F.col("w") * F.col("n_events"))
         parts = agg.opinion_parts(joined.withColumn("_g", F.col("GoldsteinScale")), ["day", "QuadClass", "_g"])

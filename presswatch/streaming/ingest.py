@@ -1,7 +1,8 @@
 """Load feed archives as they arrive.
 
-A ``binaryFile`` stream lists the feed folder; the checkpoint records which
-files each micro-batch took (bounded by ``max_files``).  Each micro-batch is
+A stream of archives comes from the feed folder (``binaryFile``) or from a stored
+listing; the checkpoint records which files each micro-batch took (bounded by
+``max_files``).  Each micro-batch is
 unzipped once and written three ways: events, mentions (partitioned by
 mention day) and a quarantine of unreadable archives.  Every write replaces
 the partitions of its own batch id (``ingest_batch``), so a micro-batch that is
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from presswatch import schemas
-from presswatch.plans.ingest import EVENT_POSITIONS, MENTION_POSITIONS, _typed, events_from_export, shape_mentions
-from presswatch.operators.filters import filter_web_mentions
+from presswatch.plans.ingest import events_of_lines, mentions_of_lines
 from presswatch.sources import archives as arc
+from presswatch.sources import sinks
 
 
 def _overwrite_batch(df: DataFrame, location: str, partition_by: tuple[str, ...]) -> None:
@@ -44,11 +45,9 @@ def ingest_batch(
     try:
         tag = F.lit(int(batch_id)).cast("long").alias("ingest_batch")
         is_export = arc.file_name("path").rlike(r"[.]export[.]CSV[.]zip$")
-        records = arc.record_lines(lines)
-        events = events_from_export(_typed(records.where(is_export), EVENT_POSITIONS, schemas.EVENT_FIELDS))
+        events = events_of_lines(lines.where(is_export))
         _overwrite_batch(events.select("*", tag), events_location, ("ingest_batch",))
-        typed = _typed(records.where(~is_export), MENTION_POSITIONS, schemas.MENTION_FIELDS)
-        mentions = shape_mentions(filter_web_mentions(typed), media)
+        mentions = sinks.clustered(mentions_of_lines(lines.where(~is_export), media), "MentionDate", ["CountryCode"])
         _overwrite_batch(mentions.select("*", tag), mentions_location, ("MentionDate", "ingest_batch"))
         bad = lines.where(F.col("entry").isNull()).select("path", tag)
         _overwrite_batch(bad, quarantine_location, ("ingest_batch",))
@@ -56,31 +55,33 @@ def ingest_batch(
         lines.unpersist()
 
 
+def read_archive_stream(spark: SparkSession, source_dir: str, max_files: int = 96) -> DataFrame:
+    """Archives arriving in a folder.  Files ending in ``.tmp`` (still being copied)
+    are not listed."""
+    reader = spark.readStream.format("binaryFile").schema(schemas.ARCHIVE_LISTING).option("pathGlobFilter", "*.zip")
+    return reader.option("maxFilesPerTrigger", int(max_files)).load(source_dir)
+
+
+def read_listing_stream(spark: SparkSession, source_dir: str, max_files: int = 96) -> DataFrame:
+    """Archives arriving as Parquet files of listing rows, with their own paths and times."""
+    return spark.readStream.schema(schemas.ARCHIVE_LISTING).option("maxFilesPerTrigger", int(max_files)).parquet(source_dir)
+
+
 def start_archive_ingest(
-    spark: SparkSession,
-    source_dir: str,
+    archives: DataFrame,
     media: DataFrame,
     events_location: str,
     mentions_location: str,
     quarantine_location: str,
     checkpoint: str,
-    max_files: int = 96,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the ingest stream over ``source_dir``.
+    """Start the ingest of a stream of ``archives`` (see the readers above).
 
-    ``available_now=True`` processes what has arrived, in batches of at most
-    ``max_files`` files, and stops (a scheduled run); otherwise it polls.
-    Files ending in ``.tmp`` (still being copied) are not listed.
+    ``available_now=True`` processes what has arrived, in the stream's batches, and
+    stops (a scheduled run); otherwise it polls.
     """
-    stream = (
-        spark.readStream.format("binaryFile")
-        .schema(schemas.ARCHIVE_LISTING)
-        .option("pathGlobFilter", "*.zip")
-        .option("maxFilesPerTrigger", int(max_files))
-        .load(source_dir)
-    )
-    writer = stream.writeStream.foreachBatch(
+    writer = archives.writeStream.foreachBatch(
         lambda df, batch_id: ingest_batch(df, batch_id, media, events_location, mentions_location, quarantine_location)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -9,11 +9,15 @@ grows with days, not with mentions.
 
 ``start_sliding_opinion`` closes 24-hour windows (sliding by 12 hours) once
 the watermark, the latest mention instant seen minus ``delay``, has passed
-them, and appends each closed window once to a file sink.
+them, and appends each closed window once to a file sink.  A feed that has ended
+or falls quiet moves no watermark; heartbeats, written to a folder of their own,
+do it instead.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +46,29 @@ def read_mention_stream(spark: SparkSession, source_dir: str, max_files: int | N
     return reader.parquet(source_dir)
 
 
+# A heartbeat as a mention row: a web mention of an event that no feed has.
+HEARTBEAT = {"GlobalEventID": -1, "MentionType": 1, "MentionSourceName": ""}
+
+
+def write_heartbeat(spark: SparkSession, folder: str, instant: dt.datetime | None) -> None:
+    """Tell the sliding stream that mentions up to ``instant`` have arrived.  None
+    only creates the folder, which must exist when the stream starts."""
+    rows = [] if instant is None else [(instant,)]
+    spark.createDataFrame(rows, "ts timestamp").write.mode("append").parquet(folder)
+
+
+def closing_instant(last: dt.datetime, delay: str = "3 days", size: str = "24 hours") -> dt.datetime:
+    """A heartbeat that closes every window of a feed whose last mention is at ``last``."""
+    return last + dt.timedelta(seconds=agg.duration_seconds(delay) + agg.duration_seconds(size) + 1)
+
+
+def _with_heartbeats(timed: DataFrame, folder: str) -> DataFrame:
+    beats = timed.sparkSession.readStream.schema("ts timestamp").parquet(folder)
+    given = {name: F.lit(value) for name, value in HEARTBEAT.items()}
+    fields = [given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in timed.schema if f.name != "ts"]
+    return timed.unionByName(beats.select(*fields, "ts"))
+
+
 def _weighted(stream: DataFrame, media: DataFrame, events: DataFrame) -> DataFrame:
     web = stream.where(F.col("MentionType") == 1).select(
         "GlobalEventID", "MentionTimeDate", "MentionSourceName", "MentionDocTone", *[c for c in ("ts",) if c in stream.columns]
@@ -128,13 +155,18 @@ def start_sliding_opinion(
     step: str = "12 hours",
     max_files: int | None = None,
     available_now: bool = True,
+    heartbeat_dir: str | None = None,
 ) -> StreamingQuery:
     """Start the stream appending closed sliding windows per publisher country
     (``window_start``, ``window_end``, ``country``, ``Num_Mentions``,
-    ``AvgTone``) to a Parquet file sink at ``output_location``."""
-    stream = read_mention_stream(spark, source_dir, max_files)
-    timed = stream.withColumn("ts", instant_of("MentionTimeDate")).withWatermark("ts", delay)
-    rows = _weighted(timed, media, events)
+    ``AvgTone``) to a Parquet file sink at ``output_location``.
+
+    ``heartbeat_dir`` (see ``write_heartbeat``) must be given from the first start
+    on, or never."""
+    timed = read_mention_stream(spark, source_dir, max_files).withColumn("ts", instant_of("MentionTimeDate"))
+    if heartbeat_dir is not None:
+        timed = _with_heartbeats(timed, heartbeat_dir)
+    rows = _weighted(timed.withWatermark("ts", delay), media, events)
     windowed = rows.withColumn("win", F.window("ts", size, step))
     parts = agg.opinion_parts(windowed, ["win", "country"])
     out = parts.select(

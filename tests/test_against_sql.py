@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from presswatch.plans import ingest, layout, map_views, opinions, publishers, quality, serving, trends
+from presswatch.plans import coverage, ingest, layout, map_views, opinions, publishers, quality, serving, trends
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -43,6 +43,9 @@ CASES = {
     "dedupe_mentions": (ingest.dedupe_mentions_job, ingest.DEDUPE_MENTIONS_SQL),
     "media_domain_conflicts": (quality.media_domain_conflicts_job, quality.MEDIA_DOMAIN_CONFLICTS_SQL),
     "unknown_domains": (quality.unknown_domains_job, quality.UNKNOWN_DOMAINS_SQL),
+    "event_coverage": (coverage.event_coverage_job, coverage.EVENT_COVERAGE_SQL),
+    "affected_country_opinions": (coverage.affected_country_opinions_job, coverage.AFFECTED_COUNTRY_OPINIONS_SQL),
+    "feed_gaps": (quality.feed_gaps_job, quality.FEED_GAPS_SQL),
     "orphan_mentions": (quality.orphan_mentions_job, quality.ORPHAN_MENTIONS_SQL),
     "validate_opinion_cells": (quality.validate_opinion_cells_job, quality.VALIDATE_OPINION_CELLS_SQL),
     "write_mentions_by_date": (layout.write_mentions_by_date_job, ingest.MENTIONS_FROM_FEED_SQL),
@@ -68,7 +71,7 @@ def test_job_matches_sql(spark, sf001, name):
     assert_same_rows(df.collect(), expected)
 
 
-@pytest.mark.parametrize("name", ["daily_opinions", "mentions_from_feed", "unknown_domains", "validate_opinion_cells", "opinion_trend", "publisher_concentration", "event_day_opinions", "arrival_delays", "event_class_opinions", "clean_media_sources", "relative_country_tone"])
+@pytest.mark.parametrize("name", ["daily_opinions", "mentions_from_feed", "unknown_domains", "validate_opinion_cells", "opinion_trend", "publisher_concentration", "event_day_opinions", "arrival_delays", "event_class_opinions", "clean_media_sources", "relative_country_tone", "event_coverage", "affected_country_opinions", "feed_gaps"])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     expected = duck(odd_dir).execute(sql).fetchall()

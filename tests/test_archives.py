@@ -3,6 +3,7 @@ the test writes, including the malformed cases the feed is known to carry."""
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import os
 import zipfile
@@ -11,6 +12,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from presswatch import schemas
 from presswatch.plans import ingest, quality
 from presswatch.sources import archives as arc
 from tests import fixtures as fx
@@ -106,6 +108,35 @@ def test_load_events_fails_naming_an_unreadable_archive(spark, feed_dir, scratch
         ingest.mentions_of_archives(listing(spark, feed_dir), fx.media(spark)).collect()
 
 
+def test_load_mentions_lists_unreadable_archives_or_fails(spark, feed_dir, scratch_dir):
+    files, media = listing(spark, feed_dir), fx.media(spark)
+    mentions, unreadable = (os.path.join(scratch_dir, n) for n in ("mentions", "unreadable"))
+    ingest.load_mentions(files, media, mentions, unreadable_location=unreadable)
+    readable = ingest.mentions_of_archives(files, media, glob="20170101000000")
+    assert_same_rows(spark.read.parquet(mentions).select(*readable.columns).collect(), readable.collect())
+    assert [os.path.basename(r.path) for r in spark.read.parquet(unreadable).collect()] == ["20170101001500.mentions.CSV.zip"]
+    with pytest.raises(Exception, match="20170101001500.mentions.CSV.zip"):
+        ingest.load_mentions(files, media, os.path.join(scratch_dir, "strict"))
+
+
+def test_opinions_of_loaded_tables_pair_every_mention_with_every_event_row(spark):
+    # Made-up rows: event 1 is stored twice, a mention has no day, another no event.
+    day = dt.date(2017, 1, 1)
+    events = spark.createDataFrame([(1, "USAGOV"), (1, "USAGOV"), (2, "USAGOV"), (None, "USAGOV")], "GlobalEventID long, Actor1Code string")
+    events = events.select("*", *[F.lit(None).cast("string").alias(c) for c in ("Actor1Name", "Actor1CountryCode", "Actor1Geo_CountryCode")])
+    rows = [(1, "u", 1.0, day, "US"), (2, "v", 4.0, day, "US"), (2, "w", None, None, None), (3, "x", 9.0, day, "US"), (None, "y", 9.0, day, "US")]
+    cells = ingest.opinions_of_tables(spark.createDataFrame(rows, schemas.MENTIONS), events)
+    assert_same_rows(cells.collect(), [(day, "US", 3, 2.0), (None, None, 1, None)])
+
+
+def test_first_documents_are_repeatable_and_null_for_empty_tables(spark):
+    events = spark.createDataFrame([(2, "a"), (1, None), (1, "b"), (1, "B")], "id long, name string")
+    mentions = events.where("id > 5")
+    for order in ("id", "name"):
+        row = ingest.first_documents(events.orderBy(order), mentions).collect()
+        assert [(r.event.id, r.event.name, r.mention) for r in row] == [(1, "B", None)]
+
+
 def test_events_from_archives(spark, feed_dir):
     rows = ingest.events_of_archives(listing(spark, feed_dir)).collect()
     got = sorted((r.GlobalEventID, r.Day, r.Actor1Name) for r in rows)

@@ -4,6 +4,7 @@ reloads, file-level refreshes, JSON export and the publisher CSV."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -103,6 +104,20 @@ def test_refresh_equals_full_recompute_and_is_idempotent(spark, sf0001, scratch_
     assert spark.read.parquet(staged).count() == feed.count()
 
 
+def test_loading_new_files_leaves_stored_files_alone(spark, sf0001, scratch_dir):
+    t = FeedTables(spark, sf0001)
+    places = [os.path.join(scratch_dir, n) for n in ("staged", "contributions", "opinions")]
+    last = t.event_mentions.agg(F.max("feed_file")).first()[0]
+
+    def files():
+        return {(p, os.stat(p).st_mtime_ns) for place in places[:2] for p in glob.glob(f"{place}/**/*.parquet", recursive=True)}
+
+    layout.load_mention_files(spark, *places, t.event_mentions.where(F.col("feed_file") != last), t.media_sources, t.event_export)
+    before = files()
+    layout.load_mention_files(spark, *places, t.event_mentions.where(F.col("feed_file") == last), t.media_sources, t.event_export)
+    assert before < files()
+
+
 def test_export_json_reads_back_without_loss(spark, sf0001, scratch_dir):
     t = FeedTables(spark, sf0001)
     cells = opinions.daily_opinions(t.event_mentions, t.media_sources, t.event_export)

@@ -9,7 +9,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from presswatch.operators.joins import publisher_listings, sized_broadcast
+from presswatch.operators.joins import event_multiplicity, publisher_listings, sized_broadcast
 from presswatch.plans import ingest, opinions
 from presswatch.sources.tables import FeedTables
 from tests import fixtures as fx
@@ -29,7 +29,8 @@ def test_flagship_prunes_columns_pushes_filters_and_broadcasts(spark, sf001):
     assert "SortMergeJoin" not in plan
     scans = [line for line in df._jdf.queryExecution().sparkPlan().toString().split("\n") if "FileScan" in line]
     mentions = [s for s in scans if "event_mentions" in s][0]
-    events = [s for s in scans if "event_export" in s][0]
+    assert not any("event_export" in s for s in scans)  # read once, when its matching ids were stored
+    events = [line for line in plan_of(event_multiplicity(t.event_export)).split("\n") if "FileScan" in line][0]
     assert re.search(r"FileScan parquet \[GlobalEventID#\d+L,MentionTimeDate#\d+L,MentionType#\d+,MentionSourceName#\d+,MentionDocTone#\d+\]", mentions)
     assert "EqualTo(MentionType,1)" in mentions
     assert re.search(r"FileScan parquet \[GlobalEventID#\d+L,Actor1Code#\d+\]", events)

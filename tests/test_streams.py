@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from presswatch import schemas
+from presswatch.functions.dates import instant_of
 from presswatch.plans import ingest, opinions
 from presswatch.sources.archives import file_name, list_archives, stamp_of
 from presswatch.sources.tables import FeedTables
@@ -42,20 +44,28 @@ def test_daily_opinions_stream_equals_batch(spark, sf0001, scratch_dir):
 
 def test_sliding_stream_equals_batch_once_closed(spark, sf0001, scratch_dir):
     t = FeedTables(spark, sf0001)
-    source, table, ckpt = (os.path.join(scratch_dir, n) for n in ("source", "windows", "ckpt"))
+    source, beats, table, ckpt = (os.path.join(scratch_dir, n) for n in ("source", "beats", "windows", "ckpt"))
+    stream_opinions.write_heartbeat(spark, beats, None)
+
+    def take_arrived():
+        _finish(stream_opinions.start_sliding_opinion(spark, source, t.media_sources, t.event_export, table, ckpt, heartbeat_dir=beats))
+
     for part in _halves(t):
         part.write.mode("append").parquet(source)
-        _finish(stream_opinions.start_sliding_opinion(spark, source, t.media_sources, t.event_export, table, ckpt))
-    # A made-up mention of an unlisted domain long after the feed ends, to close every window.
-    last = t.event_mentions.agg(F.max("MentionTimeDate")).first()[0]
-    end = [(0, last, last + 100_000_000, 1, "end.invalid", "end.invalid", 0, -1, -1, -1, 0, 0, 0, None, None, None, "end")]
-    spark.createDataFrame(end, schemas.EVENT_MENTIONS).write.mode("append").parquet(source)
-    for _ in range(2):
-        _finish(stream_opinions.start_sliding_opinion(spark, source, t.media_sources, t.event_export, table, ckpt))
+        take_arrived()
     expected = opinions.sliding_opinion_by_country(t.event_mentions, t.media_sources, t.event_export).collect()
+    assert stream_opinions.read_windows(spark, table).count() < len(expected)  # the last ones are open
+    last = t.event_mentions.agg(F.max(instant_of("MentionTimeDate"))).first()[0]
+    stream_opinions.write_heartbeat(spark, beats, stream_opinions.closing_instant(last))
+    take_arrived()
     assert_same_rows(stream_opinions.read_windows(spark, table).collect(), expected)
 
 
+def test_heartbeats_close_windows_across_month_and_year_ends():
+    for last in (dt.datetime(2025, 10, 31, 23), dt.datetime(2025, 12, 31, 23)):
+        assert stream_opinions.closing_instant(last) - dt.timedelta(days=3) > last + dt.timedelta(days=1)
+
+
 def test_small_delay_never_counts_elsewhere(spark, sf0001, scratch_dir):
     t = FeedTables(spark, sf0001)
     source, table, ckpt = (os.path.join(scratch_dir, n) for n in ("source", "windows", "ckpt"))
@@ -78,8 +88,8 @@ def test_archive_stream_loads_each_file_once(spark, sf0001, scratch_dir):
         for r in batch:
             with open(os.path.join(source, r.name), "wb") as fh:
                 fh.write(r.content)
-        _finish(stream_ingest.start_archive_ingest(spark, source, t.media_sources, events, mentions, quarantine, ckpt, max_files=1))
-    _finish(stream_ingest.start_archive_ingest(spark, source, t.media_sources, events, mentions, quarantine, ckpt, max_files=1))
+        _finish(stream_ingest.start_archive_ingest(stream_ingest.read_archive_stream(spark, source, 1), t.media_sources, events, mentions, quarantine, ckpt))
+    _finish(stream_ingest.start_archive_ingest(stream_ingest.read_archive_stream(spark, source, 1), t.media_sources, events, mentions, quarantine, ckpt))
     bad = {r.path for r in stream_ingest.read_quarantine(spark, quarantine).collect()}
     assert any(p.endswith("20251111210000.mentions.CSV.zip") for p in bad)
     readable = list_archives(spark, source).where(~F.col("path").isin(list(bad)))
@@ -93,6 +103,16 @@ def test_archive_stream_loads_each_file_once(spark, sf0001, scratch_dir):
     )
 
 
+def test_micro_batches_join_the_stored_events(spark, sf0001, scratch_dir):
+    t = FeedTables(spark, sf0001)
+    source, table, ckpt = (os.path.join(scratch_dir, n) for n in ("source", "windows", "ckpt"))
+    t.event_mentions.write.parquet(source)
+    query = stream_opinions.start_sliding_opinion(spark, source, t.media_sources, t.event_export, table, ckpt)
+    _finish(query)
+    plan = query._jsq.explainInternal(True)
+    assert "ReadSchema: struct<GlobalEventID:bigint,n_events:bigint>" in plan and "Actor1Code" not in plan
+
+
 def test_merge_keeps_other_countries_of_the_day_without_a_date(spark, scratch_dir):
     # Made-up cells: impossible mention instants have no day.
     table = os.path.join(scratch_dir, "opinions")
