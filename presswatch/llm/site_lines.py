@@ -10,6 +10,8 @@ from presswatch.llm.shared import column, stored
 MAX_RATIO = 0.2  # of a site's pages that may hold a line
 MIN_PAGES = 5  # of a site whose lines are judged
 
+LARGE_SITES = 1000  # a site with more than one in so many of all pages is large: there can't be more of them
+
 HIDDEN = r"(?is)<!--.*?-->|<(script|style|head|template)\b.*?</\1\s*>"
 BREAKS = r"(?i)</?(p|div|br|li|ul|ol|h[1-6]|tr|td|th|table|article|section|nav|header|footer|main|aside|title|body|html|form|blockquote|pre|hr|dl|dt|dd)\b[^>]*>"
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}  # &amp; last, so that it is read once
@@ -45,7 +47,11 @@ def drop_site_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: i
     holders = rows.where("host IS NOT NULL").select("host", F.explode(F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))).alias("line")).groupBy("host", "line").count()
     # A site has at most (lines a page) / max_ratio such lines.
     common = holders.join(sites, "host").where((F.col("host_pages") >= min_pages) & (F.col("count") > max_ratio * F.col("host_pages"))).groupBy("host").agg(F.collect_list("line").alias("common"))
-    judged = rows.join(sites.join(common, "host", "left"), "host", "left")
+    known = stored(sites.join(common, "host", "left"), "site-lines")
+    # Pages of large sites, or of none, aren't shuffled: they would meet in one task.
+    large = F.broadcast(known.where(F.col("host_pages") * LARGE_SITES > rows.count()))
+    of_small = rows.where("host IS NOT NULL").join(large.select("host"), "host", "left_anti").join(known, "host")
+    judged = of_small.unionByName(rows.join(large, "host")).unionByName(rows.where("host IS NULL"), allowMissingColumns=True)
     left = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("common", F.xxhash64(line)), F.lit(False)))
     return judged.withColumn("left", left).select(
         F.col("key").alias(key),

@@ -166,7 +166,7 @@ def test_targets_reach_limits_in_turn(spark):
     assert {r.source: r.target for r in found} == pytest.approx(shared_out(sizes))
 
 
-def test_site_boilerplate(spark):
+def test_site_boilerplate(spark, monkeypatch):
     def page(k):
         return f"<html><head><title>t</title></head><body><nav>Menu</nav><p>Text {k} &amp; more<br>end</p><!-- <p>no</p> --></body></html>"
 
@@ -179,6 +179,8 @@ def test_site_boilerplate(spark):
     assert found[20].text == "" and found[20].n_dropped == 1  # on 42 of the site's 51 pages
     assert found[100].n_dropped == 0 and found[200].n_dropped == 0 and found[201].text == ""
     assert site_lines.drop_site_lines(pages.where("false")).count() == 0
+    monkeypatch.setattr(site_lines, "LARGE_SITES", 0)  # all sites are joined by a shuffle
+    assert {r.page_id: r for r in site_lines.drop_site_lines(pages, max_ratio=0.5).collect()} == found
 
 
 def test_pipeline_keeps_what_its_stages_say(spark, odd_dir):
