@@ -62,6 +62,20 @@ def closing_instant(last: dt.datetime, delay: str = "3 days", size: str = "24 ho
     return last + dt.timedelta(seconds=agg.duration_seconds(delay) + agg.duration_seconds(size) + 1)
 
 
+def close_if_quiet(
+    spark: SparkSession, source_dir: str, heartbeat_dir: str, quiet: str = "1 hour", delay: str = "3 days", size: str = "24 hours"
+) -> bool:
+    """Write a heartbeat that closes all open windows if no mention file has arrived
+    for ``quiet``; tells whether it did.  Call it before a scheduled start."""
+    mentions = spark.read.schema(schemas.EVENT_MENTIONS).parquet(source_dir)
+    silence = F.unix_seconds(F.current_timestamp()) - F.unix_seconds(F.max("_metadata.file_modification_time"))
+    last, seconds = mentions.agg(F.max(instant_of("MentionTimeDate")), silence).first()
+    if last is None or seconds < agg.duration_seconds(quiet):
+        return False
+    write_heartbeat(spark, heartbeat_dir, closing_instant(last, delay, size))
+    return True
+
+
 def _with_heartbeats(timed: DataFrame, folder: str) -> DataFrame:
     beats = timed.sparkSession.readStream.schema("ts timestamp").parquet(folder)
     given = {name: F.lit(value) for name, value in HEARTBEAT.items()}

@@ -13,8 +13,9 @@ from presswatch.plans import ingest, opinions
 from presswatch.sources.archives import file_name, list_archives, stamp_of
 from presswatch.sources.tables import FeedTables
 from presswatch.streaming import ingest as stream_ingest
+from presswatch.streaming import matches
 from presswatch.streaming import opinions as stream_opinions
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duck
 
 CUT = "20251015000000"
 
@@ -103,6 +104,32 @@ def test_archive_stream_loads_each_file_once(spark, sf0001, scratch_dir):
     )
 
 
+def test_matches_come_whichever_side_arrives_first(spark, sf0001, scratch_dir):
+    t = FeedTables(spark, sf0001)
+    names = ("mentions", "events", "matches", "pending", "ckpt")
+    mentions, events, table, pending, ckpt = (os.path.join(scratch_dir, n) for n in names)
+    schema, (early, late) = t.event_export.schema, _halves(t)
+    early.write.parquet(mentions)
+    t.event_export.where("GlobalEventID % 2 = 0").write.parquet(events)
+    _finish(matches.start_matching(spark, mentions, events, schema, table, ckpt))
+    late.write.mode("append").parquet(mentions)
+    t.event_export.where("GlobalEventID % 2 = 1").write.mode("append").parquet(events)
+    for _ in range(2):
+        _finish(matches.start_matching(spark, mentions, events, schema, table, ckpt))
+    assert_same_rows(matches.read_matches(spark, table).collect(), duck(sf0001).execute(matches.MATCHES_SQL).fetchall())
+    matches.write_pending(spark, mentions, events, schema, pending)
+    known = t.event_export.select("GlobalEventID")
+    assert spark.read.parquet(pending).count() == t.event_mentions.where("MentionType = 1").join(known, "GlobalEventID", "left_anti").count()
+
+
+def test_only_a_quiet_feed_gets_a_heartbeat(spark, sf0001, scratch_dir):
+    source, beats = (os.path.join(scratch_dir, n) for n in ("source", "beats"))
+    FeedTables(spark, sf0001).event_mentions.write.parquet(source)
+    assert not stream_opinions.close_if_quiet(spark, source, beats, "1 hour")
+    assert stream_opinions.close_if_quiet(spark, source, beats, "0 seconds")
+    assert spark.read.parquet(beats).count() == 1
+
+
 def test_micro_batches_join_the_stored_events(spark, sf0001, scratch_dir):
     t = FeedTables(spark, sf0001)
     source, table, ckpt = (os.path.join(scratch_dir, n) for n in ("source", "windows", "ckpt"))
