@@ -7,7 +7,6 @@ come long before or after its event, and appends each pair to a file sink once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from presswatch import schemas
