@@ -6,71 +6,55 @@ counted over the training texts give a Krichevsky-Trofimov estimate;
 context-tree weighting mixes the estimates of all depths, each weighted by how
 well it codes the training texts.
 
-Counting is one pass of Spark over the training texts.  Contexts that hold less
-than a fixed share of all training bytes are coded as their parent's rest, so
-the tree that is sent to the tasks has a greatest size however large the corpus
-is.  The same pass counts words for a unigram baseline, which tells how much
-the model gains.
+The model is a table that grows with the corpus: every run of a context and a
+byte that any text holds, with its probability.  Contexts that agree in their
+nearest bytes form a tree of their own, so the tasks weigh such trees apart; only
+what stands above them is worked out in one place.  Texts look frequent runs up
+in memory and are joined with the table for all others.  The same pass that
+counts runs counts words for a unigram baseline, which tells how much the model
+gains.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
 
 from presswatch.llm.shared import remainder, small_batches, stored, with_text_columns
-from presswatch.llm.words import WHITE_SPACE, Texts, Words, chunks, sums_by_text, words
+from presswatch.llm.words import WHITE_SPACE, Texts, chunks, sums_by_text, words
 
 END = 0xFF  # closes every text; no UTF-8 text holds this byte
 
 DEPTH = 5  # bytes of context
+NEAR = 3  # contexts that agree in so many nearest bytes are weighed in one task
 
-# A context is kept if it precedes at least one in so many training bytes, so no
-# depth can hold more contexts than this.
-CONTEXTS = 1 << 17
+RUNS_AT_ONCE = 1 << 19  # weighed together, to bound memory
 
-# Words with more than one in so many of all tokens are looked up in memory;
-# there can't be more of them than this.
+# Words with more than one in so many of all tokens, and runs with more than one
+# in so many of all bytes, are looked up in memory; there can't be more of them
+# than this.
 FREQUENT_WORDS = 1 << 22
-
-
-def _byte_classes() -> np.ndarray:
-    """One of 64 classes for every byte, as contexts tell bytes apart: each
-    letter has its own, the rest share what is left."""
-    byte = np.arange(256)
-    out = np.full(256, 57)
-    out[ord("a") : ord("z") + 1] = np.arange(26)
-    out[ord("A") : ord("Z") + 1] = np.arange(26, 52)
-    out[0x20] = 52
-    out[[0x0A, 0x09, 0x0D, END]] = 53
-    out[ord("0") : ord("9") + 1] = 54
-    out[[ord("."), ord(",")]] = 55
-    out[0xC0:END] = 56
-    following = (byte >= 0x80) & (byte < 0xC0)
-    out[following] = 58 + byte[following] % 6
-    return out.astype(np.int64)
-
-
-_CLASSES = _byte_classes()
+FREQUENT_RUNS = 1 << 22
 
 
 def coded_bytes(texts: Texts) -> np.ndarray:
-    """Each byte with its context: six bits for each byte before it, nearest
-    highest, then the byte.  The line feed after a text counts as its END, and
-    so do the bytes before its start."""
+    """Each byte with its context: the bytes before it, nearest highest, then the
+    byte.  The line feed after a text counts as its END, and so do the bytes before
+    its start."""
     data = texts.data.copy()
     data[texts.bounds[1:] - 1] = END
-    before = np.concatenate([np.full(DEPTH, _CLASSES[END]), _CLASSES[data]])
+    before = np.concatenate([np.full(DEPTH, END, np.uint8), data]).astype(np.int64)
     place = np.arange(len(data)) - np.repeat(texts.bounds[:-1], np.diff(texts.bounds))
     code = np.zeros(len(data), dtype=np.int64)
     for back in range(1, DEPTH + 1):
-        seen = before[DEPTH - back : DEPTH - back + len(data)]
-        code = code << 6 | np.where(place >= back, seen, _CLASSES[END])
+        code = code << 8 | np.where(place >= back, before[DEPTH - back : DEPTH - back + len(data)], END)
     return code << 8 | data
 
 
@@ -104,48 +88,37 @@ class _Tally:
         return keys, n
 
 
-def corpus_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+def corpus_counts(docs: DataFrame, held_out: str = "held_out", text: str = "text") -> DataFrame:
     """Counts over all texts of ``docs``: ``kind`` 0 for words (``key``: hash), 1
-    for bytes in context (``key``: context and byte), 2 for texts."""
+    for bytes in context (``key``: context and byte), 2 for texts.  ``n`` counts
+    training texts only; ``seen`` counts bytes in context in the others too."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies, n_texts = (_Tally(), _Tally()), 0
+        learned_words, learned, asked, n_texts = _Tally(), _Tally(), _Tally(), 0
+        tallies = ((0, learned_words, 1), (1, learned, 1), (1, asked, 0))
 
-        def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], names=["kind", "key", "n"])
+        def rows(kind: int, keys: np.ndarray, n: np.ndarray, learns: int) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(n * learns), pa.array(n)], names=["kind", "key", "n", "seen"])
 
         for batch in batches:
-            for lo, hi, texts in chunks(batch.column(0)):
-                n_texts += hi - lo
-                tallies[0].add(words(texts, WHITE_SPACE).hash)
-                tallies[1].add(coded_bytes(texts))
-                for kind, tally in enumerate(tallies):
-                    if full := tally.take():
-                        yield rows(kind, *full)
-        for kind, tally in enumerate(tallies):
+            apart = batch.column(1)
+            for runs, part in ((asked, batch.column(0).filter(apart)), (learned, batch.column(0).filter(pc.invert(apart)))):
+                for lo, hi, texts in chunks(part):
+                    runs.add(coded_bytes(texts))
+                    if runs is learned:
+                        n_texts += hi - lo
+                        learned_words.add(words(texts, WHITE_SPACE).hash)
+                    for kind, tally, learns in tallies:
+                        if full := tally.take():
+                            yield rows(kind, *full, learns)
+        for kind, tally, learns in tallies:
             if rest := tally.take(all_=True):
-                yield rows(kind, *rest)
+                yield rows(kind, *rest, learns)
         if n_texts:
-            yield rows(2, np.zeros(1, np.int64), np.array([n_texts]))
-
-    parts = small_batches(docs).select(F.col(text).cast("string")).mapInArrow(run, "kind int, key long, n long")
-    return parts.groupBy("kind", "key").agg(F.sum("n").alias("n"))
-
-
-def kept_contexts(counts: DataFrame, contexts: int = CONTEXTS) -> DataFrame:
-    """Of ``corpus_counts``: for each depth, how often each byte follows each
-    context that precedes at least one in ``contexts`` bytes."""
-    grams = counts.where("kind = 1")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    depths = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
-    by_depth = (
-        grams.select(depths, "key", "n")
-        .select("depth", F.expr(f"shiftright(key, 8 + 6 * ({DEPTH} - depth))").alias("context"), F.col("key").bitwiseAND(255).cast("int").alias("byte"), "n")
-        .groupBy("depth", "context", "byte")
-        .agg(F.sum("n").alias("n"))
-    )
-    share = F.sum("n").over(Window.partitionBy("depth", "context"))
-    return by_depth.withColumn("all", share).where(F.col("all").cast("double") * contexts >= total).drop("all")
+            yield rows(2, np.zeros(1, np.int64), np.array([n_texts]), 1)
+
+    parts = small_batches(docs).select(F.col(text).cast("string"), held_out).mapInArrow(run, "kind int, key long, n long, seen long")
+    return parts.groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
 
 def _log_kt(counts: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -160,116 +133,126 @@ def _log_kt(counts: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at the 255 decisions that lead to a byte, top bit first."""
-    zeros, ones = [], []
-    for bit in range(8):
-        halves = counts.reshape(len(counts), 1 << bit, 2, 128 >> bit).sum(axis=3)
-        zeros.append(halves[:, :, 0])
-        ones.append(halves[:, :, 1])
-    return np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)
-
-
-def _log_bytes(ones: np.ndarray) -> np.ndarray:
-    """log10 probability of every byte from those of its eight decisions."""
-    out = np.zeros((len(ones), 256), dtype=np.float32)
-    for bit in range(8):
-        p = ones[:, (1 << bit) - 1 : (2 << bit) - 1]
-        pair = np.log10(np.stack([1 - p, p], axis=2)).reshape(len(ones), -1)
-        out += np.repeat(pair, 128 >> bit, axis=1).astype(np.float32)
-    return out
-
-
-def _sums_by_parent(values: np.ndarray, parents: np.ndarray, n: int) -> np.ndarray:
-    """Rows of ``values`` summed by ``parents``, which ascend."""
-    out = np.zeros((n, values.shape[1]), dtype=values.dtype)
-    if len(parents):
-        first = np.flatnonzero(np.diff(parents, prepend=-1))
-        out[parents[first]] = np.add.reduceat(values, first, axis=0)
-    return out
-
-
-def _blocks(n: int, size: int = 2048) -> list[slice]:
-    """Rows in parts, so that what is worked out for each needs little memory."""
-    return [slice(k, min(k + size, n)) for k in range(0, n, size)]
-
-
-class ByteModel:
-    """log10 probability of every byte in every kept context.
-
-    ``table`` has a row of 256 for each context, the empty one first; ``longer``
-    leads from a context and the class of one more byte before it to the longer
-    context, or to -1.
+class Level(NamedTuple):
+    """Decisions in all contexts of one depth.  ``path`` ascends: the decision (1,
+    then the bits before it), then the context.  ``log_all`` is the log probability
+    of the training texts under this context and all longer ones."""
+
+    path: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    log_all: np.ndarray
+
+
+def _deepest(runs: np.ndarray, n: np.ndarray, bit: int) -> tuple[Level, np.ndarray]:
+    """The decisions on one bit of all bytes, and where each run's one stands."""
+    path, at = np.unique(((1 << bit) | (runs & 255) >> (8 - bit)) << 8 * DEPTH | runs >> 8, return_inverse=True)
+    one = runs >> (7 - bit) & 1
+    zeros, ones = (np.bincount(at, n * (one == k), len(path)) for k in (0, 1))
+    return Level(path, zeros, ones, _log_kt((zeros, ones))), at
+
+
+def _weighed(level: Level, steps: int) -> tuple[list[Level], list[np.ndarray]]:
+    """``level`` and so many levels of shorter contexts, and for each but the last
+    where its contexts' parents stand in the next."""
+    levels, parents = [level], []
+    for _ in range(steps):
+        path, parent = np.unique(levels[-1].path >> 8, return_inverse=True)
+        zeros, ones, split = (np.bincount(parent, x, len(path)) for x in levels[-1][1:])
+        levels.append(Level(path, zeros, ones, np.logaddexp(_log_kt((zeros, ones)), split) - np.log(2)))
+        parents.append(parent)
+    return levels, parents
+
+
+def _mixed(level: Level, above: np.ndarray) -> np.ndarray:
+    """What longer contexts build on: the part of the mixture settled so far, the
+    weight left, and the probability of a one.  ``above`` has the same of each
+    context's parent, whose mixture stands at a decision that was never met."""
+    settled, left, mix = above
+    n = level.zeros + level.ones
+    own = (level.ones + 0.5) / (n + 1)
+    share = np.where(n > 0, np.exp(_log_kt((level.zeros, level.ones)) - np.log(2) - level.log_all), 0.0)
+    return np.stack([settled + left * share * own, left * (1 - share), np.where(n > 0, settled + left * own, mix)])
+
+
+def _whole_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Columns of rows sorted by the first, their key, many rows at a time, parted
+    only where the NEAR bytes change."""
+    waiting, held, limit = [], 0, RUNS_AT_ONCE
+    for batch in batches:
+        waiting.append(np.stack([c.to_numpy() for c in batch.columns]))
+        held += batch.num_rows
+        if held >= limit:
+            rows = np.concatenate(waiting, axis=1)
+            near = rows[0] >> 8 * (DEPTH - NEAR + 1)
+            cut = np.searchsorted(near, near[-1])
+            if cut:
+                yield rows[:, :cut]
+            waiting, held = [rows[:, cut:]], len(near) - cut
+            limit = max(RUNS_AT_ONCE, 2 * held)
+    if held:
+        yield np.concatenate(waiting, axis=1)
+
+
+def run_scores(runs: DataFrame) -> DataFrame:
+    """log10 probability (``log_p``) of the last byte of each run, given its context.
+
+    ``runs`` has each ``key`` once, with ``n``, how often the training texts hold it;
+    0 for one that is only asked for.  ``seen`` is kept.
     """
-
-    def __init__(self, depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarray):
-        levels = []
-        for d in range(DEPTH + 1):
-            own = depth == d
-            contexts, at = np.unique(context[own], return_inverse=True)
-            levels.append((contexts, np.bincount(at * 256 + byte[own], n[own], 256 * len(contexts)).reshape(-1, 256)))
-        if not len(levels[0][0]):  # nothing was counted: all bytes are alike
-            levels[0] = (np.zeros(1, np.int64), np.zeros((1, 256)))
-        parents = [np.searchsorted(above[0], here[0] >> 6) for above, here in zip(levels, levels[1:])]
-        self.table, self.longer = self._mixed_down(levels, parents, self._weights(levels, parents))
-
-    @staticmethod
-    def _weights(levels: list, parents: list[np.ndarray]) -> list[np.ndarray]:
-        """How much each context's own estimate counts against longer contexts'."""
-        weights, below = [], np.empty((0, 255))
-        for d in range(DEPTH, -1, -1):
-            counts = levels[d][1]
-            both, own_share = np.empty((len(counts), 255)), np.ones((len(counts), 255), dtype=np.float32)
-            for rows in _blocks(len(counts)):
-                both[rows] = own = _log_kt(_decisions(counts[rows]))
-                if d < DEPTH:
-                    children = slice(*np.searchsorted(parents[d], [rows.start, rows.stop]))
-                    above = parents[d][children] - rows.start
-                    rest = counts[rows] - _sums_by_parent(levels[d + 1][1][children], above, len(own))
-                    split = _sums_by_parent(below[children], above, len(own)) + _log_kt(_decisions(rest))
-                    both[rows] = np.logaddexp(own, split) - np.log(2)
-                    own_share[rows] = np.exp(own - np.log(2) - both[rows])
-            weights.append(own_share)
-            below = both
-        return weights[::-1]
-
-    @staticmethod
-    def _mixed_down(levels: list, parents: list[np.ndarray], weights: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Mixtures from the empty context to the longest ones.  At a decision
-        that a context has never met, its parent's mixture stands."""
-        sizes = np.cumsum([0, *(len(contexts) for contexts, _ in levels)])
-        longer = np.full((sizes[-1], 64), -1, dtype=np.int32)
-        table = np.empty((sizes[-1], 256), dtype=np.float32)
-        # What longer contexts build on: the part of the mixture settled so far, the weight left, the mixture.
-        above = np.stack([np.zeros((1, 255)), np.ones((1, 255)), np.full((1, 255), 0.5)])
-        for d, (contexts, counts) in enumerate(levels):
-            up = parents[d - 1] if d else np.zeros(1, np.int64)
-            if d:
-                longer[sizes[d - 1] + up, contexts & 63] = np.arange(sizes[d], sizes[d + 1])
-            here = np.empty((3, len(contexts) if d < DEPTH else 0, 255))
-            for rows in _blocks(len(contexts)):
-                settled, left, mix = above[:, up[rows]]
-                zeros, ones = _decisions(counts[rows])
-                own, met = (ones + 0.5) / (zeros + ones + 1), zeros + ones > 0
-                mix = np.where(met, settled + left * own, mix)
-                table[sizes[d] + rows.start : sizes[d] + rows.stop] = _log_bytes(mix)
-                if d < DEPTH:
-                    share = np.where(met, weights[d][rows], 0.0)
-                    here[:, rows] = settled + left * share * own, left * (1 - share), mix
-            above = here
-        return table, longer
-
-    def score(self, texts: Texts) -> np.ndarray:
-        """log10 probability of each whole text, its end included."""
-        codes = coded_bytes(texts)
-        row, going = np.zeros(len(codes), dtype=np.int64), np.arange(len(codes))
-        for d in range(DEPTH):
-            step = self.longer[row[going], codes[going] >> (8 + 6 * (DEPTH - 1 - d)) & 63]
-            found = step >= 0
-            going = going[found]
-            row[going] = step[found]
-        each = self.table.ravel()[row << 8 | codes & 255]
-        return sums_by_text(each.astype(np.float64), texts.bounds)
+    dealt = runs.select("key", "n", "seen").repartition(F.shiftright("key", 8 * (DEPTH - NEAR + 1))).sortWithinPartitions("key")
+
+    def near_levels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in _whole_trees(batches):
+            for bit in range(8):
+                level = _weighed(_deepest(keys, n, bit)[0], DEPTH - NEAR)[0][-1]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in level], names=list(Level._fields))
+
+    # At most one row for each decision after NEAR bytes, however large the corpus is.
+    near = dealt.select("key", "n").mapInArrow(near_levels, "path long, zeros double, ones double, log_all double").toArrow().sort_by("path")
+    levels, parents = _weighed(Level(*(near[c].to_numpy() for c in Level._fields)), NEAR)
+    state = np.array([[0.0], [1.0], [0.5]])
+    for level, parent in zip(levels[::-1], [np.zeros(len(levels[-1].path), np.int64), *parents[::-1]]):
+        state = _mixed(level, state[:, parent])
+    shared = runs.sparkSession.sparkContext.broadcast((levels[0].path, state))
+
+    def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths, states = shared.value
+        for keys, n, seen in _whole_trees(batches):
+            log_p = np.zeros(len(keys))
+            for bit in range(8):
+                deepest, at = _deepest(keys, n, bit)
+                levels_, parents_ = _weighed(deepest, DEPTH - NEAR)
+                here = states[:, np.searchsorted(paths, levels_[-1].path)]
+                for level, parent in zip(levels_[-2::-1], parents_[::-1]):
+                    here = _mixed(level, here[:, parent])
+                one = here[2][at]
+                log_p += np.log10(np.where(keys >> (7 - bit) & 1, one, 1 - one))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(seen), pa.array(log_p)], names=["key", "seen", "log_p"])
+
+    return dealt.mapInArrow(scores, "key long, seen long, log_p double")
+
+
+def _sorted_by_key(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The two columns of ``rows``, ordered by the first."""
+    found = rows.toArrow()
+    keys, values = (found.column(k).to_numpy() for k in (0, 1))
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
+def _looked_up(table: tuple[np.ndarray, np.ndarray], own: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Of each text: how many of its keys ``table`` holds, the sum of their values,
+    and the other keys."""
+    keys, values = table
+    distinct, which = np.unique(own, return_inverse=True)
+    at = np.minimum(np.searchsorted(keys, distinct), max(0, len(keys) - 1))
+    found = keys[at] == distinct if len(keys) else np.zeros(len(distinct), dtype=bool)
+    value = np.where(found, values[at], 0.0) if len(keys) else np.zeros(len(distinct))
+    known = found[which]
+    n = sums_by_text(known.astype(np.int64), bounds)
+    rest = np.concatenate([[0], np.cumsum(np.diff(bounds) - n)]).astype(np.int32)
+    return n, sums_by_text(value[which], bounds), pa.ListArray.from_arrays(pa.array(rest), pa.array(own[~known]))
 
 
 def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -286,60 +269,53 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).cast("string").alias("text"))
-    counts = stored(corpus_counts(rows.where(~F.col("held_out"))), "corpus-counts")
+    counts = stored(corpus_counts(rows), "corpus-counts")
     word_counts = counts.where("kind = 0")
     n_texts = (counts.where("kind = 2").agg(F.sum("n")).first()[0]) or 0
     n_words, distinct = word_counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     tokens, vocabulary = n_words + n_texts, distinct + (n_texts > 0)
-    grams = kept_contexts(counts).select("depth", "context", "byte", "n").toArrow()
-    model = ByteModel(*(grams[c].to_numpy() for c in grams.column_names))
-    frequent = word_counts.where(F.col("n").cast("double") * FREQUENT_WORDS > tokens).select("key", "n").toArrow()
-    order = np.argsort(frequent["key"].to_numpy())
-    lookup = spark.sparkContext.broadcast((model, frequent["key"].to_numpy()[order], np.log10(frequent["n"].to_numpy()[order] + 1.0)))
+    runs = stored(run_scores(counts.where("kind = 1")), "run-scores")
+    n_bytes = runs.agg(F.sum("seen")).first()[0] or 0
+    frequent_runs = _sorted_by_key(runs.where(F.col("seen").cast("double") * FREQUENT_RUNS > n_bytes).select("key", "log_p"))
+    frequent_words = _sorted_by_key(word_counts.where(F.col("n").cast("double") * FREQUENT_WORDS > tokens).select("key", F.log10(F.col("n") + 1.0)))
+    lookup = spark.sparkContext.broadcast((frequent_words, frequent_runs))
     end_score = float(np.log10(n_texts + 1.0))
 
-    def known_words(w: Words) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Of each text: frequent words, their summed log10(count + 1), and the
-        hashes of the other words."""
-        _, keys, logs = lookup.value
-        own = w.hash.view(np.int64)
-        at = np.minimum(np.searchsorted(keys, own), max(0, len(keys) - 1))
-        known = keys[at] == own if len(keys) else np.zeros(len(own), dtype=bool)
-        n = sums_by_text(known.astype(np.int64), w.first)
-        gain = sums_by_text(np.where(known, logs[at], 0.0) if len(keys) else np.zeros(len(own)), w.first)
-        rest = np.concatenate([[0], np.cumsum(w.counts() - n)]).astype(np.int32)
-        return n, gain, pa.ListArray.from_arrays(pa.array(rest), pa.array(own[~known]))
-
     def compute(texts: Texts) -> list:
         w = words(texts, WHITE_SPACE)
-        n, gain, rest = known_words(w)
-        return [w.counts().astype(np.int64), n, gain, rest, lookup.value[0].score(texts), np.diff(texts.bounds)]
+        n, gain, rare_words = _looked_up(lookup.value[0], w.hash.view(np.int64), w.first)
+        _, score, rare_runs = _looked_up(lookup.value[1], coded_bytes(texts), texts.bounds)
+        return [w.counts().astype(np.int64), n, gain, rare_words, score, rare_runs, np.diff(texts.bounds)]
 
     fields = [
         StructField("n_words", LongType()),
         StructField("n_frequent", LongType()),
         StructField("gain", DoubleType()),
-        StructField("rare", ArrayType(LongType())),
-        StructField("score", DoubleType()),
+        StructField("rare_words", ArrayType(LongType())),
+        StructField("run_score", DoubleType()),
+        StructField("rare_runs", ArrayType(LongType())),
         StructField("n_bytes", LongType()),
     ]
     scored = stored(with_text_columns(rows.withColumn("row_id", F.monotonically_increasing_id()), fields, compute, keep=["row_id", "key", "held_out"]), "scored-texts")
+    of_words = scored.select("row_id", F.explode("rare_words").alias("key")).join(word_counts, "key")
+    of_runs = scored.select("row_id", F.explode("rare_runs").alias("key")).join(runs, "key")
     rare = (
-        scored.select("row_id", F.explode("rare").alias("key"))
-        .join(word_counts, "key")
+        of_words.select("row_id", F.lit(1).alias("known"), F.log10(F.col("n") + 1.0).alias("gain"), F.lit(0.0).alias("log_p"))
+        .union(of_runs.select("row_id", F.lit(0), F.lit(0.0), "log_p"))
         .groupBy("row_id")
-        .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_gain"))
+        .agg(F.sum("known").alias("n_rare"), F.sum("gain").alias("rare_gain"), F.sum("log_p").alias("rare_score"))
     )
     n_tokens = F.col("n_words") + 1
-    return scored.drop("rare").join(rare, "row_id", "left").select(
+    score = F.col("run_score") + F.coalesce("rare_score", F.lit(0.0))
+    return scored.drop("rare_words", "rare_runs").join(rare, "row_id", "left").select(
         F.col("key").alias(key),
         "held_out",
         n_tokens.alias("n_tokens"),
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(n_texts > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("gain") + F.coalesce("rare_gain", F.lit(0.0)) + end_score - n_tokens * float(np.log10(tokens + vocabulary + 1.0))).alias("base_score"),
-        "score",
-        (-F.col("score") / float(np.log10(2)) / F.col("n_bytes")).alias("bits_per_byte"),
+        score.alias("score"),
+        (-score / float(np.log10(2)) / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import functools
+import math
 import os
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -134,17 +136,82 @@ def test_quality_parts_held_out_good_from_bad(spark, sf001):
     assert rates[1] > 0.95 and rates[0] < 0.2
 
 
-def test_byte_model_is_a_distribution_and_learns():
+def test_byte_model_is_a_distribution_and_learns(spark):
     texts = pa.array(["the cat sat on the mat", "the dog sat", None, "thé"] * 50)
-    codes = np.concatenate([context_tree.coded_bytes(part) for _, _, part in chunks(texts)])
-    rows = []
-    for depth in range(context_tree.DEPTH + 1):
-        own, n = np.unique(codes >> 8 >> 6 * (context_tree.DEPTH - depth) << 8 | codes & 255, return_counts=True)
-        rows.append(np.stack([np.full(len(own), depth), own >> 8, own & 255, n]))
-    model = context_tree.ByteModel(*np.concatenate(rows, axis=1))
-    assert np.allclose((10.0 ** model.table.astype(float)).sum(axis=1), 1, atol=1e-4)
-    known, unknown = (model.score(next(chunks(pa.array([t])))[2])[0] for t in ("the cat sat", "xqz kvw jjj"))
-    assert known > unknown / 2
+    learned = Counter(np.concatenate([context_tree.coded_bytes(part) for _, _, part in chunks(texts)]).tolist())
+    every = [(c << 8 | b, learned[c << 8 | b], 1) for c in {k >> 8 for k in learned} for b in range(256)]
+    found = context_tree.run_scores(spark.createDataFrame(every, "key long, n long, seen long")).collect()
+    sums = Counter()
+    for r in found:
+        sums[r.key >> 8] += 10.0**r.log_p
+    assert len(found) == len(every) and np.allclose(list(sums.values()), 1, atol=1e-4)
+    docs = spark.createDataFrame([(0, t) for t in texts.to_pylist()] + [(1, "the cat sat"), (2, "xqz kvw jjj")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in context_tree.score_texts(docs, F.col("doc_id") > 0).collect()}
+    assert score[1] > score[2] / 2
+
+
+def weighted_code(texts: list[bytes], asked: bytes) -> float:
+    """log10 probability of ``asked``, by the definition of context-tree weighting."""
+    counts = defaultdict(lambda: [0, 0])
+
+    def decisions(text: bytes):
+        padded = b"\xff" * context_tree.DEPTH + text + b"\xff"
+        for k in range(context_tree.DEPTH, len(padded)):
+            for bit in range(8):
+                yield padded[k - context_tree.DEPTH : k], (1 << bit) | padded[k] >> (8 - bit), padded[k] >> (7 - bit) & 1
+
+    for text in texts:
+        for context, node, one in decisions(text):
+            for depth in range(context_tree.DEPTH + 1):
+                counts[context[len(context) - depth :], node][one] += 1
+    children = defaultdict(list)
+    for context, node in counts:
+        if context:
+            children[context[1:], node].append((context, node))
+
+    def own(at) -> float:
+        zeros, ones = counts[at]
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @functools.cache
+    def both(at) -> float:
+        if len(at[0]) == context_tree.DEPTH:
+            return own(at)
+        return np.logaddexp(own(at), sum(map(both, children[at]))) - math.log(2)
+
+    def probability(context: bytes, node: int, depth: int = 0) -> float | None:
+        at = (context[len(context) - depth :], node)
+        if at not in counts:
+            return None
+        p = (counts[at][1] + 0.5) / (sum(counts[at]) + 1)
+        longer = probability(context, node, depth + 1) if depth < context_tree.DEPTH else None
+        share = math.exp(own(at) - math.log(2) - both(at))
+        return p if longer is None else share * p + (1 - share) * longer
+
+    total = 0.0
+    for context, node, one in decisions(asked):
+        p = probability(context, node)
+        p = 0.5 if p is None else p
+        total += math.log10(p if one else 1 - p)
+    return total
+
+
+@pytest.mark.parametrize("frequent", [context_tree.FREQUENT_RUNS, 100, 1])
+def test_byte_model_follows_its_definition(spark, monkeypatch, frequent):
+    monkeypatch.setattr(context_tree, "FREQUENT_RUNS", frequent)
+    learned, asked = ["call 12 or 13", "call 12 or 31", "é ü é", "", "call 21"], ["call 12", "13 é", "中 new"]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(learned + asked)], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in context_tree.score_texts(docs, F.col("doc_id") >= len(learned)).collect()}
+    for k, text in enumerate(learned + asked):
+        assert found[k] == pytest.approx(weighted_code([t.encode() for t in learned], text.encode()), rel=1e-4)
+
+
+def test_rare_contexts_stay_in_a_large_corpus(spark):
+    """Contexts met a few times in a million bytes, told apart by a digit."""
+    rows = [(0, "lorem ipsum " * 1000)] * 90 + [(0, "x1b"), (0, "x2c")] * 4 + [(1, "x1b"), (2, "x1c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r.doc_id: r.score for r in context_tree.score_texts(docs, F.col("doc_id") > 0).collect()}
+    assert score[1] > score[2] + 0.5
 
 
 def test_scores_match_the_unigram_formula(spark, odd_docs):
