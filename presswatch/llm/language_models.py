@@ -29,7 +29,8 @@ UNSEEN = 1 / 4096  # probability of a letter that a language never showed
 # hash of the text; one in CALIBRATION_SHARE of these only sets the rejection.
 TEXTS_PER_LANGUAGE = 4000
 CALIBRATION_SHARE = 5
-SLACK = 1.15  # times the worst cross-entropy of the calibration texts
+USUAL = 0.95  # share of the calibration texts that sets the limit; wrongly labelled ones are among the rest
+SLACK = 1.15  # times the worst cross-entropy of that share
 SPREAD = 4.0  # nats more for a text of one character, less by the root of its length
 
 UNKNOWN = "und"
@@ -193,12 +194,13 @@ def fit_languages(docs: DataFrame) -> tuple[list[str], list[LanguageModel], np.n
             return [pa.array(list(found)), chars]
 
         fields = [StructField("found", ArrayType(DoubleType())), StructField("chars", LongType())]
+        ascending = F.sort_array(F.collect_list("own"))  # a sample, however large the corpus is
         worst = (
-            with_text_columns(sample.where("calibrates"), fields, compute, keep=["lang"])
+            with_text_columns(sample.where("calibrates").dropDuplicates(["lang", "text"]), fields, compute, keep=["lang"])
             .where("chars >= 20")
             .select("lang", F.element_at("found", F.array_position(F.lit(names), F.col("lang")).cast("int")).alias("own"))
             .groupBy("lang")
-            .agg(F.max("own").alias("worst"))
+            .agg(F.get(ascending, F.floor((F.count("own") - 1) * USUAL).cast("int")).alias("worst"))
         )
         for row in worst.collect():  # one row a language
             if row["worst"] is not None:

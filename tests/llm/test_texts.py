@@ -240,6 +240,16 @@ def test_languages_of_held_out_texts(spark, sf001):
     assert right > 0.97 and rejected <= 0.01 * n
 
 
+def test_wrong_labels_dont_let_an_unknown_language_in(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("length(text) > 200")
+    english = docs.where("lang = 'en'")
+    wrong = english.where(F.pmod(F.hash("text"), F.lit(language_models.CALIBRATION_SHARE)) == 0).orderBy("doc_id").limit(2)
+    learn = docs.where("lang <> 'en'").select("lang", "text").union(wrong.select(F.lit("fr"), "text"))
+    rejected = language_models.identify_languages(docs, learn).groupBy((F.col("lang") == "en").alias("unknown")).agg(F.avg(F.col("rejected").cast("int")).alias("share"))
+    shares = {r.unknown: r.share for r in rejected.collect()}
+    assert shares[True] > 0.9 and shares[False] < 0.02
+
+
 def test_languages_of_odd_texts(spark, odd_docs):
     learn = spark.createDataFrame([("en", "the cat sat on the mat"), ("de", "die Katze saß auf der Matte"), (None, "x"), ("fr", None)] * 20, "lang string, text string")
     found = {r.doc_id: r for r in language_models.identify_languages(odd_docs, learn).collect()}
