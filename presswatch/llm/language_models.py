@@ -25,10 +25,12 @@ ORDER = 4  # characters in a run: the last is predicted from those before it
 SPACE = 32  # stands for any run of characters that aren't letters
 UNSEEN = 1 / 4096  # probability of a letter that a language never showed
 
-# The models learn from about so many texts of each language, chosen by the
-# hash of the text; one in CALIBRATION_SHARE of these only sets the rejection.
+# The models learn from about so many distinct texts of each language, chosen by
+# the hash of the text; one in CALIBRATION_SHARE of these only sets the rejection,
+# unless the language has too few to spare any.
 TEXTS_PER_LANGUAGE = 4000
 CALIBRATION_SHARE = 5
+ENOUGH_TEXTS = 50
 USUAL = 0.95  # share of the calibration texts that sets the limit; wrongly labelled ones are among the rest
 SLACK = 1.15  # times the worst cross-entropy of that share
 SPREAD = 4.0  # nats more for a text of one character, less by the root of its length
@@ -140,12 +142,14 @@ class LanguageModel:
 
 
 def _sampled(docs: DataFrame) -> DataFrame:
-    """``lang`` and ``text`` of about TEXTS_PER_LANGUAGE texts of each language,
-    with ``calibrates`` true for those kept out of the models."""
-    sizes = docs.groupBy("lang").count().toArrow().to_pylist()
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], TEXTS_PER_LANGUAGE / r["count"])]) if sizes else F.create_map(F.lit(""), F.lit(0.0))
+    """``lang`` and ``text`` of about TEXTS_PER_LANGUAGE distinct texts of each
+    language, with ``calibrates`` true for those kept out of the models."""
+    sizes = docs.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).toArrow().to_pylist()
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], TEXTS_PER_LANGUAGE / max(r["n"], 1))]) if sizes else F.create_map(F.lit(""), F.lit(0.0))
+    spares = F.col("lang").isin([r["lang"] for r in sizes if r["n"] >= ENOUGH_TEXTS])
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    return docs.where(draw < share[F.col("lang")] * (1 << 30)).select("lang", "text", (F.pmod(F.hash("text"), F.lit(CALIBRATION_SHARE)) == 0).alias("calibrates"))
+    chosen = docs.where(draw < share[F.col("lang")] * (1 << 30)).select("lang", "text").dropDuplicates()
+    return chosen.withColumn("calibrates", spares & (F.pmod(F.hash("text"), F.lit(CALIBRATION_SHARE)) == 0))
 
 
 def run_counts(docs: DataFrame) -> DataFrame:
@@ -177,7 +181,8 @@ def _cross_entropies(models: list[LanguageModel], texts: Texts) -> tuple[np.ndar
 
 def fit_languages(docs: DataFrame) -> tuple[list[str], list[LanguageModel], np.ndarray]:
     """Languages of ``docs`` (``lang``, ``text``), their models, and the largest
-    cross-entropy that each still accepts."""
+    cross-entropy that each still accepts.  Languages with too few texts to set
+    their own limit share that of all others' texts."""
     sample = _sampled(docs.where("lang IS NOT NULL AND text IS NOT NULL"))
     counts = run_counts(sample.where("NOT calibrates")).toArrow()
     lang = counts["lang"].to_numpy()
@@ -185,7 +190,7 @@ def fit_languages(docs: DataFrame) -> tuple[list[str], list[LanguageModel], np.n
     own = [lang == name for name in names]
     runs, n = counts["run"].to_numpy().view(np.uint64), counts["n"].to_numpy()
     models = [LanguageModel.fit(runs[x], n[x]) for x in own]
-    limits = np.full(len(names), np.inf)
+    limits = np.zeros(0)
     if names:
         shared = docs.sparkSession.sparkContext.broadcast(models)
 
@@ -196,15 +201,15 @@ def fit_languages(docs: DataFrame) -> tuple[list[str], list[LanguageModel], np.n
         fields = [StructField("found", ArrayType(DoubleType())), StructField("chars", LongType())]
         ascending = F.sort_array(F.collect_list("own"))  # a sample, however large the corpus is
         worst = (
-            with_text_columns(sample.where("calibrates").dropDuplicates(["lang", "text"]), fields, compute, keep=["lang"])
+            with_text_columns(sample.where("calibrates"), fields, compute, keep=["lang"])
             .where("chars >= 20")
-            .select("lang", F.element_at("found", F.array_position(F.lit(names), F.col("lang")).cast("int")).alias("own"))
-            .groupBy("lang")
+            .select("lang", F.get("found", F.array_position(F.lit(names), F.col("lang")).cast("int") - 1).alias("own"))
+            .where("own IS NOT NULL")
+            .rollup("lang")
             .agg(F.get(ascending, F.floor((F.count("own") - 1) * USUAL).cast("int")).alias("worst"))
         )
-        for row in worst.collect():  # one row a language
-            if row["worst"] is not None:
-                limits[names.index(row["lang"])] = SLACK * row["worst"]
+        found = {row["lang"]: SLACK * row["worst"] for row in worst.collect() if row["worst"] is not None}  # None: all languages
+        limits = np.array([found.get(name, found.get(None, np.inf)) for name in names])
     return names, models, limits
 
 

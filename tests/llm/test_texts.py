@@ -250,6 +250,17 @@ def test_wrong_labels_dont_let_an_unknown_language_in(spark, sf001):
     assert shares[True] > 0.9 and shares[False] < 0.02
 
 
+def test_a_language_with_one_text_is_learned(spark, sf001):
+    """Whatever its text hashes to, and however many copies it has."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("lang", "text")
+    rare = [(f"x{k}", " ".join([f"{a}ž{a}đ{a}"] * 8)) for k, a in enumerate("абвгдежзиклм")] * 3 + [("digits", "1 2 3")]
+    rare_texts = spark.createDataFrame(rare, "lang string, text string")
+    assert rare_texts.where(F.pmod(F.hash("text"), F.lit(language_models.CALIBRATION_SHARE)) == 0).count()
+    for others in (docs, empty(docs)):
+        found = language_models.identify_languages(rare_texts, others.union(rare_texts)).where("lang <> 'digits'").collect()
+        assert all(r.lang == r.lang_pred and not r.rejected for r in found)
+
+
 def test_languages_of_odd_texts(spark, odd_docs):
     learn = spark.createDataFrame([("en", "the cat sat on the mat"), ("de", "die Katze saß auf der Matte"), (None, "x"), ("fr", None)] * 20, "lang string, text string")
     found = {r.doc_id: r for r in language_models.identify_languages(odd_docs, learn).collect()}
