@@ -9,6 +9,7 @@ encoding whole texts; the ids are the same.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 
@@ -30,12 +31,12 @@ def tokenizer_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def pieces_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pieces_of(texts: Texts, special: re.Pattern[bytes] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of pieces that can be encoded apart, and each text's first
     piece.  The line feed that closes a text in the buffer is in none of them.
 
     A piece ends where a space follows what is surely none, and where a mark
-    follows a letter or digit.
+    follows a letter or digit.  What ``special`` finds is a piece of its own.
     """
     data = texts.data
     back = np.concatenate([np.zeros(3, np.uint8), data])
@@ -44,6 +45,9 @@ def pieces_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     solid = ((last < 0x80) & ~WHITE_SPACE[last] & (last >= 0x20)) | ((second >= 0xC3) & (second < 0xE0)) | (third >= 0xE4)
     cut = (WHITE_SPACE[data] & solid) | (_MARK[data] & (_ALNUM[last] | latin))
     closing = texts.bounds[1:] - 1
+    for found in special.finditer(data) if special else ():
+        cut[found.start() : found.end()] = False
+        cut[[found.start(), found.end()]] = True
     cut[texts.bounds[:-1]] = True
     cut[closing] = True
     start = np.flatnonzero(cut)
@@ -64,7 +68,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # such a string in a text is plain text
+        # The vocabulary's own marks, such as one for the end of a text, are found before words are.
+        marks = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile(b"|".join(map(re.escape, marks))) if marks else None
         self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         names = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(names.values()) + 1, dtype=np.int64)  # a token's name has one character a byte
@@ -116,7 +122,7 @@ class Encoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and where each text's ids begin among them."""
-        start, end, first = pieces_of(texts)
+        start, end, first = pieces_of(texts, self.special)
         if not len(start):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         keys, sample, which = np.unique(span_hashes(texts.data, start, end), return_index=True, return_inverse=True)
