@@ -1,6 +1,6 @@
 """Licences that documents mention, found by ordered signature rules.
 
-A text is searched only with the rules whose word it contains.  Where detections
+A text is searched only with the rules of whose words it contains one.  Where detections
 overlap, one within another is dropped; of two that overlap in part, or cover the
 same words, the one whose rule stands first remains.
 """
@@ -20,7 +20,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def parse_rules(rules: str = RULES) -> list[tuple[str, str, str]]:
-    """Label, word and pattern of each rule, in order."""
+    """Label, words (parted by spaces) and pattern of each rule, in order."""
     return [tuple(part.strip() for part in line.split("|", 2)) for line in rules.strip().splitlines()]
 
 
@@ -61,8 +61,8 @@ def scan_licenses(docs: DataFrame, rules: str = RULES, text: str = "text", keep:
     """
     added = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
     kept = [c for c in (docs.columns if keep is None else keep) if c not in added]
-    table = F.array(*[F.struct(F.lit(n).alias("rank"), *[F.lit(x).alias(c) for c, x in zip(("label", "word", "pattern"), rule)]) for n, rule in enumerate(parse_rules(rules))])
-    keywords = F.array(*[F.lit(w) for w in sorted({"license", *(word for _, word, _ in parse_rules(rules))})])
+    table = F.array(*[F.struct(F.lit(n).alias("rank"), F.lit(label).alias("label"), F.split(F.lit(words), " ").alias("words"), F.lit(pattern).alias("pattern")) for n, (label, words, pattern) in enumerate(parse_rules(rules))])
+    keywords = F.array(*[F.lit(w) for w in sorted({"license", *(word for _, words, _ in parse_rules(rules) for word in words.split())})])
 
     rows = docs.select(F.struct(*[column(c) for c in kept], F.lit(True).alias("_row")).alias("row"), F.coalesce(column(text).cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("words", F.split(F.lower("text"), NOT_WORD))
@@ -70,7 +70,7 @@ def scan_licenses(docs: DataFrame, rules: str = RULES, text: str = "text", keep:
     rows = rows.withColumn("spaced", F.when(F.size("present") > 0, spaced_words(F.col("text"))))
 
     spaced = F.col("spaced")
-    used = F.filter(table, lambda rule: F.array_contains("present", rule["word"]))
+    used = F.filter(table, lambda rule: F.arrays_overlap(F.col("present"), rule["words"]))
 
     def detections(rule: Column) -> Column:
         return F.transform(_places(spaced, rule["pattern"]), lambda p: F.struct(p["at"].alias("at"), (-p["end"]).alias("less_end"), rule["rank"].alias("rank"), rule["label"].alias("label")))

@@ -1,13 +1,13 @@
 """Signature rules for licence mentions, in order of priority.
 
-A rule is a label, a word that its matches hold, and a pattern over a text's
-words: A-Z in lower case, with one space between words and no marks.
+A rule is a label, words of which every match holds at least one, and a pattern
+over a text's words: A-Z in lower case, with one space between words and no marks.
 """
 
 RULES = """
 agpl-3.0 | affero | gnu affero general public licen[cs]e (as published by the free software foundation )?(either )?v(ersion)? ?3
 agpl-3.0 | affero | affero general public licen[cs]e
-agpl-3.0 | agpl | agpl( v)? ?3( 0)?( only| or later)?
+agpl-3.0 | agpl agpl3 | agpl( v)? ?3( 0)?( only| or later)?
 agpl-3.0 | agplv3 | agplv3
 agpl | agpl | agpl
 lgpl-2.0 | library | gnu library general public licen[cs]e
@@ -15,9 +15,9 @@ lgpl-2.1 | lesser | gnu lesser general public licen[cs]e (as published by the fr
 lgpl-3.0 | lesser | gnu lesser general public licen[cs]e (as published by the free software foundation )?(either )?v(ersion)? ?3
 lgpl | lesser | (gnu )?lesser general public licen[cs]e
 lgpl | library | (gnu )?library general public licen[cs]e
-lgpl-2.1 | lgpl | lgpl( v)? ?2 1( only| or later)?
-lgpl-3.0 | lgpl | lgpl( v)? ?3( 0)?( only| or later)?
-lgpl-2.0 | lgpl | lgpl( v)? ?2( 0)?( only| or later)?
+lgpl-2.1 | lgpl lgpl2 | lgpl( v)? ?2 1( only| or later)?
+lgpl-3.0 | lgpl lgpl3 | lgpl( v)? ?3( 0)?( only| or later)?
+lgpl-2.0 | lgpl lgpl2 | lgpl( v)? ?2( 0)?( only| or later)?
 lgpl-3.0 | lgplv3 | lgplv3
 lgpl-2.1 | lgplv2 | lgplv2 1
 lgpl | lgpl | lgpl
@@ -28,10 +28,10 @@ gpl-2.0 | general | (gnu )?general public licen[cs]e (as published by the free s
 gpl-1.0 | general | (gnu )?general public licen[cs]e (as published by the free software foundation )?(either )?v(ersion)? ?1( 0)?
 gpl | general | gnu general public licen[cs]e
 gpl | general | general public licen[cs]e
-gpl-3.0-or-later | gpl | gpl( v)? ?3( 0)? or later
-gpl-2.0-or-later | gpl | gpl( v)? ?2( 0)? or later
-gpl-3.0 | gpl | gpl( v)? ?3( 0)?( only)?
-gpl-2.0 | gpl | gpl( v)? ?2( 0)?( only)?
+gpl-3.0-or-later | gpl later | gpl( v)? ?3( 0)? or later
+gpl-2.0-or-later | gpl later | gpl( v)? ?2( 0)? or later
+gpl-3.0 | gpl gpl3 | gpl( v)? ?3( 0)?( only)?
+gpl-2.0 | gpl gpl2 | gpl( v)? ?2( 0)?( only)?
 gpl-3.0 | gplv3 | gplv3
 gpl-2.0 | gplv2 | gplv2
 gpl | gpl | gnu gpl
@@ -64,13 +64,13 @@ isc | isc | isc licen[cs]e
 isc | permission | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
 0bsd | 0bsd | 0bsd
 0bsd | zero | zero clause bsd( licen[cs]e)?
-bsd-2-clause | bsd | (bsd 2|2|two) clause( bsd)? licen[cs]e
+bsd-2-clause | bsd clause | (bsd 2|2|two) clause( bsd)? licen[cs]e
 bsd-2-clause | simplified | simplified bsd( licen[cs]e)?
 bsd-2-clause | freebsd | freebsd licen[cs]e
-bsd-3-clause | bsd | (bsd 3|3|three) clause( bsd)? licen[cs]e
-bsd-3-clause | revised | (modified|new|revised) bsd( licen[cs]e)?
+bsd-3-clause | bsd clause | (bsd 3|3|three) clause( bsd)? licen[cs]e
+bsd-3-clause | revised bsd | (modified|new|revised) bsd( licen[cs]e)?
 bsd-3-clause | bsd | (new|modified) bsd( licen[cs]e)?
-bsd-4-clause | bsd | (bsd 4|4|four) clause( bsd)? licen[cs]e
+bsd-4-clause | bsd clause | (bsd 4|4|four) clause( bsd)? licen[cs]e
 bsd-4-clause | original | original bsd( licen[cs]e)?
 bsd-2-clause | bsd | bsd 2 clause
 bsd-3-clause | bsd | bsd 3 clause
@@ -81,8 +81,8 @@ mpl-2.0 | mozilla | mozilla public licen[cs]e( version| v)? ?2( 0)?
 mpl-1.1 | mozilla | mozilla public licen[cs]e( version| v)? ?1 1
 mpl-1.0 | mozilla | mozilla public licen[cs]e( version| v)? ?1 0
 mpl | mozilla | mozilla public licen[cs]e
-mpl-2.0 | mpl | mpl( v)? ?2( 0)?
-mpl-1.1 | mpl | mpl( v)? ?1 1
+mpl-2.0 | mpl mpl2 | mpl( v)? ?2( 0)?
+mpl-1.1 | mpl mpl1 | mpl( v)? ?1 1
 epl-2.0 | eclipse | eclipse public licen[cs]e( version| v)? ?2( 0)?
 epl-1.0 | eclipse | eclipse public licen[cs]e( version| v)? ?1( 0)?
 epl | eclipse | eclipse public licen[cs]e
@@ -177,14 +177,14 @@ cc | commons | (under a )?creative commons licen[cs]e
 odbl-1.0 | database | open database licen[cs]e
 odbl-1.0 | odbl | odbl
 odc-by-1.0 | commons | open data commons attribution licen[cs]e
-pddl-1.0 | commons | (open data commons )?public domain dedication and licen[cs]e
+pddl-1.0 | commons dedication | (open data commons )?public domain dedication and licen[cs]e
 cdla-permissive | community | community data licen[cs]e agreement permissive
 cdla-sharing | community | community data licen[cs]e agreement sharing
 ogl-uk-3.0 | government | open government licen[cs]e( v| version)? ?3( 0)?
 ogl | government | open government licen[cs]e
-openrail | rail | (open rail|rail|responsible ai) licen[cs]e
+openrail | rail responsible | (open rail|rail|responsible ai) licen[cs]e
 openrail | openrail | openrail( m)?( licen[cs]e)?
-llama | llama | llama ?[23]?( [0-9])? community licen[cs]e( agreement)?
+llama | llama community | llama ?[23]?( [0-9])? community licen[cs]e( agreement)?
 public-domain | domain | (released|placed|dedicated) (in|into|to) the public domain
 public-domain | domain | (is|are) in the public domain
 proprietary | proprietary | proprietary and confidential
@@ -196,7 +196,23 @@ spdx | spdx | spdx licen[cs]e identifier
 commercial | commercial | commercial licen[cs]e (agreement|is required|required)
 eula | eula | eula
 eula | user | end user licen[cs]e agreement
-unknown | license | (released|licensed|distributed|available|provided) under (the|a|an) ([a-z0-9]+ ){1,3}licen[cs]e
-unknown | license | see( the)? licen[cs]e( file)? for( the)?( full)?( licen[cs]e)? (terms|details|text|information)
-unknown | license | subject to the( terms of the| following)? licen[cs]e
+nasa-1.3 | nasa | nasa open source agreement
+ntp | ntp | ntp licen[cs]e
+unicode | unicode | unicode licen[cs]e( agreement)?
+icu | icu | icu licen[cs]e
+intel | intel | intel open source licen[cs]e
+zpl-2.1 | zope | zope public licen[cs]e
+watcom | watcom | sybase open watcom public licen[cs]e
+rpl-1.5 | reciprocal | reciprocal public licen[cs]e
+oclc-2.0 | oclc | oclc research public licen[cs]e
+lpl-1.02 | lucent | lucent public licen[cs]e
+motosoto | motosoto | motosoto open source licen[cs]e
+nokia | nokia | nokia open source licen[cs]e
+sissl | sun | sun industry standards source licen[cs]e
+spl-1.0 | sun | sun public licen[cs]e
+npl | netscape | netscape public licen[cs]e
+cern-ohl | cern | cern open hardware licen[cs]e
+unknown | license licence | (released|licensed|distributed|available|provided) under (the|a|an) ([a-z0-9]+ ){1,3}licen[cs]e
+unknown | license licence | see( the)? licen[cs]e( file)? for( the)?( full)?( licen[cs]e)? (terms|details|text|information)
+unknown | license licence | subject to the( terms of the| following)? licen[cs]e
 """
