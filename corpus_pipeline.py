@@ -1,7 +1,8 @@
 """A training corpus from a documents table, in five stages.
 
 Each stage takes what the one before kept and returns the columns of documents;
-the last returns where each document stands in the corpus's token files.
+the last returns where each document stands in the corpus's token files.  What a
+stage takes is stored as Parquet files, so each row has a number that stays.
 """
 
 from __future__ import annotations
@@ -20,6 +21,16 @@ from presswatch.operators.joins import sized_broadcast
 MAX_BROADCAST_IDS = 2_000_000  # contaminated documents; more are joined by a shuffle
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Stored ``docs`` with ``row_number``, unique to each row: its file's number,
+    then its place in the file.  Reading the files in other parts doesn't change it."""
+    placed = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_place"))
+    paths = sorted(r[0] for r in placed.select("row_file").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "file_number long, row_file string")
+    number = F.shiftleft("file_number", 40) + F.col("row_place")
+    return placed.join(F.broadcast(files), "row_file").select(*[column(c) for c in docs.columns], number.alias("row_number"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents written in one of the languages that the labelled ones show."""
     found = identify_languages(docs, docs.select("lang", "text"))
@@ -28,19 +39,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents that share four fifths of their five-word shingles, directly or
-    through others, the one with the smallest id.  Of rows with one id, one stays;
-    rows without an id stay."""
-    groups = group_similar(docs, size=5, numerator=8, denominator=10)
-    leaders = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL")).select(*[column(c) for c in docs.columns])
+    through others, the one with the smallest id; one without an id only if none has
+    any.  Rows that share an id but not their text are different documents."""
+    rows = numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    groups = group_similar(rows.withColumn("order", order), size=5, numerator=8, denominator=10, key="order")
+    leaders = groups.where("order = component_id").select("order.row_number")
+    return rows.join(leaders, "row_number", "left_semi").select(*[column(c) for c in docs.columns])
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any phrase of a benchmark item."""
-    found = stored(find_items(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")), "benchmark-matches")
-    hit, _ = sized_broadcast(found.where("contaminated").select("doc_id").distinct(), MAX_BROADCAST_IDS)
-    return docs.join(hit, "doc_id", "left_anti").select(*[column(c) for c in docs.columns])
+    rows = numbered(docs)
+    found = stored(find_items(rows, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), key="row_number"), "benchmark-matches")
+    hit, _ = sized_broadcast(found.where("contaminated").select("row_number"), MAX_BROADCAST_IDS)
+    return rows.join(hit, "row_number", "left_anti").select(*[column(c) for c in docs.columns])
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
