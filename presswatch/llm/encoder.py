@@ -120,9 +120,12 @@ class Encoder:
         at = np.searchsorted(self.keys, keys)
         self.keys, self.first, self.size = (np.insert(old, at, new) for old, new in ((self.keys, keys), (self.first, first), (self.size, size)))
 
+    def pieces(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return pieces_of(texts, self.special)
+
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and where each text's ids begin among them."""
-        start, end, first = pieces_of(texts, self.special)
+        start, end, first = self.pieces(texts)
         if not len(start):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         keys, sample, which = np.unique(span_hashes(texts.data, start, end), return_index=True, return_inverse=True)
