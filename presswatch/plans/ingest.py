@@ -204,14 +204,16 @@ def mentions_of_archives(listing: DataFrame, media: DataFrame, glob: str = "*",
 
 def _load(files: DataFrame, unreadable_location: str | None, append: Callable[[DataFrame], None]) -> None:
     """Unzip ``files`` once and ``append`` their lines.  With a location for them,
-    the paths of unreadable archives are appended there; else one fails the load."""
-    if unreadable_location is None:
-        append(arc.unzip_lines(files))
-        return
+    the paths of unreadable archives are appended there; else they fail the load
+    before anything is written."""
     lines = arc.unzip_lines(files, on_error="mark").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        unreadable = lines.where(F.col("entry").isNull()).select("path")
+        if unreadable_location is None and (paths := sorted(r.path for r in unreadable.collect())):
+            raise RuntimeError(f"unreadable feed archives: {', '.join(paths)}")
         append(lines)
-        sinks.sink_append(lines.where(F.col("entry").isNull()).select("path"), unreadable_location)
+        if unreadable_location is not None:
+            sinks.sink_append(unreadable, unreadable_location)
     finally:
         lines.unpersist()
 
@@ -221,8 +223,8 @@ def load_events(
 ) -> None:
     """Append the events of the selected archives to the events table.
 
-    An unreadable archive fails the load, naming it; with ``unreadable_location``
-    it adds no rows and its path is appended to the table there.
+    Unreadable archives fail the load, naming them; with ``unreadable_location``
+    they add no rows and their paths are appended to the table there.
     """
     files = arc.select_archives(listing, "export", glob)
     _load(files, unreadable_location, lambda lines: sinks.sink_append(events_of_lines(lines, condition), events_location))
@@ -381,7 +383,7 @@ def load_mentions_job(spark: SparkSession, tables_dir: str, glob: str = "*", ton
     """Load mention archives into a new mentions table and return it as stored.
 
     Unreadable archives are listed by path in the table ``unreadable_archives``
-    beside it; with ``strict`` the first one fails the load, naming it.
+    beside it; with ``strict`` they fail the load, naming them.
     """
     t = feed(spark, tables_dir)
     run = session.new_run_dir(spark, "mentions")

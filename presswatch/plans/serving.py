@@ -111,7 +111,7 @@ def opinion_payload_v1(cells: DataFrame, codes: DataFrame, start: int, end: int)
     a = F.col("Avg")
     merged = coded.groupBy(F.col("Day").cast("string").alias("day_key"), "alpha2").agg(
         F.sum("Mention").cast("long").alias("count"),
-        (F.sum(F.when(a.isNotNull(), a * F.col("Mention"))) / F.sum(F.when(a.isNotNull(), F.col("Mention")))).alias("tone"),
+        F.try_divide(F.sum(F.when(a.isNotNull(), a * F.col("Mention"))), F.sum(F.when(a.isNotNull(), F.col("Mention")))).alias("tone"),
     )
     return nest_payload(merged, "day_key", "alpha2")
 

@@ -115,8 +115,11 @@ def test_load_mentions_lists_unreadable_archives_or_fails(spark, feed_dir, scrat
     readable = ingest.mentions_of_archives(files, media, glob="20170101000000")
     assert_same_rows(spark.read.parquet(mentions).select(*readable.columns).collect(), readable.collect())
     assert [os.path.basename(r.path) for r in spark.read.parquet(unreadable).collect()] == ["20170101001500.mentions.CSV.zip"]
-    with pytest.raises(Exception, match="20170101001500.mentions.CSV.zip"):
+    cut_short = [("/feed/20170101003000.mentions.CSV.zip", bytearray(b"PK cut short as well"))]
+    files = files.select("path", "content").union(spark.createDataFrame(cut_short, "path string, content binary"))
+    with pytest.raises(RuntimeError, match="20170101001500.mentions.CSV.zip, .*20170101003000.mentions.CSV.zip|20170101003000.mentions.CSV.zip, .*20170101001500.mentions.CSV.zip"):
         ingest.load_mentions(files, media, os.path.join(scratch_dir, "strict"))
+    assert not os.path.exists(os.path.join(scratch_dir, "strict"))
 
 
 def test_opinions_of_loaded_tables_pair_every_mention_with_every_event_row(spark):

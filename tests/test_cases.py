@@ -153,6 +153,13 @@ def test_empty_range_gives_empty_maps(spark):
         serving.opinion_records(cells, "20170230", "20170301")
 
 
+def test_cells_without_mentions_have_no_tone(spark):
+    cells = spark.createDataFrame([(20170101, "USA", 0, 1.5), (20170101, "FRA", 2, 3.0)], "Day int, Country string, Mention long, Avg double")
+    payload = serving.opinion_payload_v1(cells, fx.codes(spark), 20170101, 20170102).first()
+    assert payload.Frequency == {"20170101": {"US": 0, "FR": 2}}
+    assert payload.Tone["20170101"].get("US") is None and payload.Tone["20170101"]["FR"] == 3.0
+
+
 def test_payload_round_trip(spark):
     cells = opinions.daily_opinions(fx.mentions(spark), fx.media(spark), fx.events(spark))
     payload = serving.opinion_payload(cells, fx.codes(spark), D1, dt.date(2017, 1, 3))
