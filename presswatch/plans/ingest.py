@@ -28,6 +28,7 @@ from presswatch.operators.joins import MAX_BROADCAST_EVENT_IDS, MAX_BROADCAST_LI
 from presswatch.plans.opinions import OPINION_KEYS, feed, opinions_of_events, store_opinions
 from presswatch.sources import archives as arc
 from presswatch.sources import sinks
+from presswatch.sources.tsv import read_events_tsv, read_mentions_tsv, unpack_archives
 from presswatch.sources.media import read_media_csv
 
 EVENT_POSITIONS = {
@@ -405,6 +406,20 @@ def opinions_from_archives_job(spark: SparkSession, tables_dir: str, glob: str =
     return store_opinions(cells, f"{run}/opinions")
 
 
+def scan_events_tsv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpack the event archives to text files and read them typed, rejected lines included."""
+    path = _out(spark, "events_tsv")
+    unpack_archives(feed(spark, tables_dir).feed_archives, "export", path)
+    return read_events_tsv(spark, path)
+
+
+def scan_mentions_tsv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpack the mention archives to text files and read them typed, rejected lines included."""
+    path = _out(spark, "mentions_tsv")
+    unpack_archives(feed(spark, tables_dir).feed_archives, "mentions", path)
+    return read_mentions_tsv(spark, path)
+
+
 def load_media_csv(spark: SparkSession, path: str, key_col: str = "mentionsourcename") -> DataFrame:
     """The publisher table read from its CSV file (see ``sources.media``)."""
     return read_media_csv(spark, path, key_col)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import os
+import re
 import zipfile
 
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from presswatch import schemas
 from presswatch.plans import ingest, quality
 from presswatch.sources import archives as arc
+from presswatch.sources.tsv import read_events_tsv, read_mentions_tsv
 from tests import fixtures as fx
 from tests.compare import assert_same_rows
 
@@ -186,8 +188,6 @@ def test_scan_by_regex_reads_no_content(spark, feed_dir):
 
 
 def test_tsv_reader_matches_line_parser(spark, feed_dir, scratch_dir):
-    from presswatch.sources.tsv import read_events_tsv, read_mentions_tsv
-
     lines = arc.record_lines(ingest.unzip_feed_lines(listing(spark, feed_dir)).where(F.col("line").isNotNull()))
     for kind, reader, parser in (
         ("export", read_events_tsv, arc.parse_event_lines),
@@ -196,7 +196,44 @@ def test_tsv_reader_matches_line_parser(spark, feed_dir, scratch_dir):
         chosen = lines.where(F.col("path").contains(f".{kind}."))
         path = os.path.join(scratch_dir, f"{kind}.tsv")
         chosen.select("line").write.text(path)
-        assert_same_rows(reader(spark, path).collect(), parser(chosen).collect())
+        assert_same_rows(reader(spark, path).drop("rejected").collect(), parser(chosen).collect())
+
+
+def rejected_by_hand(line, fields):
+    parts = line.split("\t")
+    if len(parts) != len(fields):
+        return True
+    for part, (_, dtype) in zip(parts, fields):
+        kind = dtype.simpleString()
+        try:
+            if part and kind in ("int", "bigint"):
+                assert re.fullmatch("[+-]?[0-9]+", part) and abs(int(part)) < 2 ** (31 if kind == "int" else 63)
+            elif part and kind == "double":
+                float(part)
+        except (ValueError, AssertionError):
+            return True
+    return False
+
+
+@pytest.mark.parametrize("kind", ["export", "mentions"])
+def test_good_and_rejected_lines_add_up(spark, sf001, kind):
+    job, fields = {"export": (ingest.scan_events_tsv_job, schemas.EVENT_FIELDS), "mentions": (ingest.scan_mentions_tsv_job, schemas.MENTION_FIELDS)}[kind]
+    listing_ = spark.read.parquet(f"{sf001}/feed_archives.parquet")
+    lines = [r.line for r in ingest.unzip_feed_lines(arc.select_archives(listing_, kind)).collect() if r.line]
+    found = job(spark, sf001)
+    assert found.count() == len(lines) > 0
+    expected = sorted(x for x in lines if rejected_by_hand(x, fields))
+    assert sorted(r.rejected for r in found.where("rejected IS NOT NULL").select("rejected").collect()) == expected
+    assert found.where("rejected IS NULL").select("GlobalEventID").count() == len(lines) - len(expected)
+
+
+def test_lines_of_empty_fields_and_short_ones_are_kept(spark, scratch_dir):
+    # Made-up lines, one of them with a number that is none.
+    path = os.path.join(scratch_dir, "lines")
+    lines = ["\t" * 15, "1\t2", "", "x" + "\t" * 15, "5" + "\t" * 15 + "\r"]
+    spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.text(path)
+    found = read_mentions_tsv(spark, path).select("GlobalEventID", "rejected").collect()
+    assert [tuple(r) for r in found] == [(None, None), (1, "1\t2"), (None, lines[3]), (5, None)]
 
 
 def test_scans_select_files_by_name(spark, feed_dir):
