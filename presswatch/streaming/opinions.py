@@ -62,20 +62,6 @@ def closing_instant(last: dt.datetime, delay: str = "3 days", size: str = "24 ho
     return last + dt.timedelta(seconds=agg.duration_seconds(delay) + agg.duration_seconds(size) + 1)
 
 
-def close_if_quiet(
-    spark: SparkSession, source_dir: str, heartbeat_dir: str, quiet: str = "1 hour", delay: str = "3 days", size: str = "24 hours"
-) -> bool:
-    """Write a heartbeat that closes all open windows if no mention file has arrived
-    for ``quiet``; tells whether it did.  Call it before a scheduled start."""
-    mentions = spark.read.schema(schemas.EVENT_MENTIONS).parquet(source_dir)
-    silence = F.unix_seconds(F.current_timestamp()) - F.unix_seconds(F.max("_metadata.file_modification_time"))
-    last, seconds = mentions.agg(F.max(instant_of("MentionTimeDate")), silence).first()
-    if last is None or seconds < agg.duration_seconds(quiet):
-        return False
-    write_heartbeat(spark, heartbeat_dir, closing_instant(last, delay, size))
-    return True
-
-
 def _with_heartbeats(timed: DataFrame, folder: str) -> DataFrame:
     beats = timed.sparkSession.readStream.schema("ts timestamp").parquet(folder)
     given = {name: F.lit(value) for name, value in HEARTBEAT.items()}
@@ -83,7 +69,8 @@ def _with_heartbeats(timed: DataFrame, folder: str) -> DataFrame:
     return timed.unionByName(beats.select(*fields, "ts"))
 
 
-def _weighted(stream: DataFrame, media: DataFrame, events: DataFrame) -> DataFrame:
+def weighted_mentions(stream: DataFrame, media: DataFrame, events: DataFrame) -> DataFrame:
+    """Web mentions of the actor's events with ``country``, ``tone`` and weight ``w``."""
     web = stream.where(F.col("MentionType") == 1).select(
         "GlobalEventID", "MentionTimeDate", "MentionSourceName", "MentionDocTone", *[c for c in ("ts",) if c in stream.columns]
     )
@@ -143,7 +130,7 @@ def start_daily_opinions(
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         spark.createDataFrame([], schemas.OPINIONS).write.partitionBy("day").parquet(opinions_location)
-    rows = _weighted(read_mention_stream(spark, source_dir, max_files), media, events).withColumn(
+    rows = weighted_mentions(read_mention_stream(spark, source_dir, max_files), media, events).withColumn(
         "day", mention_day("MentionTimeDate")
     )
     parts = agg.opinion_parts(rows, OPINION_KEYS)
@@ -180,7 +167,7 @@ def start_sliding_opinion(
     timed = read_mention_stream(spark, source_dir, max_files).withColumn("ts", instant_of("MentionTimeDate"))
     if heartbeat_dir is not None:
         timed = _with_heartbeats(timed, heartbeat_dir)
-    rows = _weighted(timed.withWatermark("ts", delay), media, events)
+    rows = weighted_mentions(timed.withWatermark("ts", delay), media, events)
     windowed = rows.withColumn("win", F.window("ts", size, step))
     parts = agg.opinion_parts(windowed, ["win", "country"])
     out = parts.select(

@@ -13,7 +13,7 @@ from presswatch.plans import ingest, opinions
 from presswatch.sources.archives import file_name, list_archives, stamp_of
 from presswatch.sources.tables import FeedTables
 from presswatch.streaming import ingest as stream_ingest
-from presswatch.streaming import matches
+from presswatch.streaming import closing, matches
 from presswatch.streaming import opinions as stream_opinions
 from tests.compare import assert_same_rows, duck
 
@@ -122,12 +122,25 @@ def test_matches_come_whichever_side_arrives_first(spark, sf0001, scratch_dir):
     assert spark.read.parquet(pending).count() == t.event_mentions.where("MentionType = 1").join(known, "GlobalEventID", "left_anti").count()
 
 
-def test_only_a_quiet_feed_gets_a_heartbeat(spark, sf0001, scratch_dir):
-    source, beats = (os.path.join(scratch_dir, n) for n in ("source", "beats"))
-    FeedTables(spark, sf0001).event_mentions.write.parquet(source)
-    assert not stream_opinions.close_if_quiet(spark, source, beats, "1 hour")
-    assert stream_opinions.close_if_quiet(spark, source, beats, "0 seconds")
-    assert spark.read.parquet(beats).count() == 1
+def test_running_stream_closes_its_windows_when_the_feed_falls_quiet(spark, sf0001, scratch_dir):
+    t = FeedTables(spark, sf0001)
+    source, table, ckpt = (os.path.join(scratch_dir, n) for n in ("source", "windows", "ckpt"))
+
+    def run(quiet, wait):
+        query = closing.start_closing_windows(spark, source, t.media_sources, t.event_export, table, ckpt, quiet=quiet, every="1 second")
+        closing.stop_when_quiet(query, wait)
+        return stream_opinions.read_windows(spark, table).collect()
+
+    early, late = _halves(t)
+    early.write.parquet(source)
+    first = run("1 hour", "0 seconds")  # stopped while windows are open
+    late.write.mode("append").parquet(source)
+    closed = run("5 seconds", "5 seconds")
+    assert 0 < len(first) < len(closed)
+    assert_same_rows(closed, duck(sf0001).execute(opinions.SLIDING_OPINION_BY_COUNTRY_SQL).fetchall())
+    # The same mentions once more: all their windows are closed.
+    late.write.mode("append").parquet(source)
+    assert sorted(map(repr, run("5 seconds", "5 seconds"))) == sorted(map(repr, closed))
 
 
 def test_micro_batches_join_the_stored_events(spark, sf0001, scratch_dir):
