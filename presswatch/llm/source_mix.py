@@ -4,8 +4,8 @@ Each document of a source is expected in the mix equally often: the source's
 target over its size.  Documents are lined up, their expected copies are summed
 from the first on, a random offset is added, and a document is taken once for
 every whole number that its part of the sum crosses.  Lined up by size, long and
-short documents are taken alike.  Of a few random offsets, a source uses the one
-whose words come closest to its target.
+short documents are taken alike, so a source's words differ from its target by less
+than its longest document has, times the most copies.
 """
 
 from __future__ import annotations
@@ -18,28 +18,32 @@ from presswatch.llm.shared import column, parts_with_text, stored
 WEIGHTS = (1, 2, 3)  # of the sources in order of name, over and over
 MAX_COPIES = 3
 
-OFFSETS = 32  # drawn for each source
-
 SHARDS = 1024  # that documents of one source and size are dealt to
 
 
 def word_count(text: Column) -> Column:
     """Words between white space; 0 for NULL."""
-    return parts_with_text(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"))
+    return _never_null(parts_with_text(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+")), 0)
+
+
+def _never_null(value: Column, instead: int | str) -> Column:
+    """A join key that Spark knows to have no NULL, so it adds no filter that works it out again."""
+    return F.coalesce(value, F.lit(instead))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MAX_COPIES) -> DataFrame:
-    """``target`` words of each source (``source``, ``source_size``).
+    """``target`` words of each source (``source``, empty for none; ``source_size``).
 
     Sources share all words by weight.  None gets more than ``most`` times its own
     size; what it would get beyond goes to the others by weight.  Sources that reach
     their limit do so in order of limit over weight, so running sums in that order
     tell which do.
     """
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    order = [F.col("source") == "", F.col("source")]
+    place = F.row_number().over(Window.orderBy(*order)) - 1
     limit = (F.col("source_size") * most).cast("double")
     rows = sizes.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int"))).withColumn("limit", limit)
-    by_limit = Window.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last())
+    by_limit = Window.orderBy(F.col("limit") / F.col("weight"), *order)
     every = Window.partitionBy()
     left = F.sum("source_size").over(every) - F.coalesce(F.sum("limit").over(by_limit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     share = left / F.sum("weight").over(by_limit.rowsBetween(Window.currentRow, Window.unboundedFollowing))
@@ -53,20 +57,6 @@ def _crossed(first: Column, last: Column) -> Column:
     return F.floor(F.col("expected") * last + F.col("offset")) - F.floor(F.col("expected") * first + F.col("offset"))
 
 
-def _with_offset(targets: DataFrame, lined_up: DataFrame, seed: int) -> DataFrame:
-    """``targets`` with ``expected`` copies of a document, and the best ``offset``
-    of those drawn.  What an offset takes follows from how many documents have each
-    size; no document is looked at."""
-    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draws = F.transform(F.sequence(F.lit(1), F.lit(OFFSETS)), lambda k: F.pmod(F.xxhash64(F.coalesce("source", F.lit("")), F.lit(seed), k), F.lit(1024)) / 1024)
-    sources = targets.withColumn("expected", expected).withColumn("offset", F.explode(F.array_distinct(draws)))
-    tried = sources.alias("t").join(lined_up.alias("z"), F.expr("t.source <=> z.source"))
-    taken = F.sum(F.col("size") * _crossed(F.col("before_size"), F.col("before_size") + F.col("n")))
-    by_offset = tried.groupBy("t.source", "source_size", "target", "expected", "offset").agg(taken.alias("taken"))
-    nearest = F.min(F.struct(F.abs(F.col("taken") - F.col("target")), "offset"))["offset"]
-    return by_offset.groupBy("source", "source_size", "target", "expected").agg(nearest.alias("offset"))
-
-
 def mix_sources(docs: DataFrame, seed: int = 0, text: str = "text", source: str = "source", key: str = "doc_id", keep: list[str] | None = None) -> DataFrame:
     """``keep`` (all columns if None) with ``size``, ``source_size``, ``target``,
     ``copies`` (how often the mix takes the document) and ``taken`` (words taken).
@@ -81,10 +71,11 @@ def mix_sources(docs: DataFrame, seed: int = 0, text: str = "text", source: str
     draw = F.xxhash64(column(key).cast("string"), column(text).cast("string"), F.lit(seed))
     rows = docs.select(
         F.struct(*[column(c) for c in kept], F.lit(True).alias("_row")).alias("row"),
-        column(source).cast("string").alias("source"),
+        # Sources as keys: a mark and the name, or nothing without a source.
+        _never_null(F.concat(F.lit("="), column(source).cast("string")), "").alias("source"),
         word_count(column(text).cast("string")).alias("size"),
         draw.alias("draw"),
-    ).withColumn("shard", F.pmod("draw", F.lit(SHARDS)).cast("int"))
+    ).withColumn("shard", _never_null(F.pmod("draw", F.lit(SHARDS)).cast("int"), 0))
 
     # How many documents stand before each shard of a size, counted on shards, not documents.
     shards = stored(rows.groupBy("source", "size", "shard").agg(F.count(F.lit(1)).alias("n")), "mix-shards")
@@ -93,18 +84,23 @@ def mix_sources(docs: DataFrame, seed: int = 0, text: str = "text", source: str
     before_shard = F.sum("n").over(Window.partitionBy("source", "size").orderBy("shard")) - F.col("n")
     lined_up = sizes.withColumn("before_size", before_size)
     targets = source_targets(sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")))
-    sources = _with_offset(targets, lined_up, seed)
+    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+    sources = targets.withColumn("expected", expected).withColumn("offset", offset)
+    before = (F.col("before_shard") + F.col("before_size")).alias("before")
     places = (
-        shards.withColumn("before_shard", before_shard).alias("s")
-        .join(lined_up.alias("z"), F.expr("s.source <=> z.source AND s.size = z.size"))
-        .join(sources.alias("t"), F.expr("s.source <=> t.source"))
-        .select("s.source", "s.size", "s.shard", (F.col("before_shard") + F.col("before_size")).alias("before"), "source_size", "target", "expected", "offset")
+        shards.withColumn("before_shard", before_shard)
+        .join(lined_up.drop("n"), ["source", "size"])
+        .join(sources, "source")
+        .select("source", "size", "shard", before, "source_size", "target", "expected", "offset")
     )
-    within = F.row_number().over(Window.partitionBy("d.source", "d.size", "d.shard").orderBy("draw"))
-    placed = rows.alias("d").join(places.alias("p"), F.expr("d.source <=> p.source AND d.size = p.size AND d.shard = p.shard"))
+    # The join and the numbering deal rows out by the same keys, so texts move once.
+    keys = ["source", "size", "shard"]
+    placed = rows.join(places, keys)
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy("draw"))
     place = F.col("before") + within
     copies = _crossed(place - 1, place)
-    placed = placed.select("row", "d.size", "source_size", "target", copies.alias("copies"))
+    placed = placed.select("row", "size", "source_size", "target", copies.alias("copies"))
     return placed.select(*[F.col("row")[c].alias(c) for c in kept], "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 

@@ -162,8 +162,31 @@ def test_mix_comes_close_to_its_targets(spark, request, folder):
 
 def test_targets_reach_limits_in_turn(spark):
     sizes = {"a": 1000, "b": 10, "c": 1, "d": 0, "e": 70, None: 2}
-    found = source_mix.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
-    assert {r.source: r.target for r in found} == pytest.approx(shared_out(sizes))
+    found = source_mix.source_targets(spark.createDataFrame([(k or "", n) for k, n in sizes.items()], "source string, source_size long")).collect()
+    assert {r.source or None: r.target for r in found} == pytest.approx(shared_out(sizes))
+
+
+def test_mix_takes_a_document_for_each_whole_number_crossed(spark):
+    # All texts have two words, so where they stand in line doesn't matter: any run of
+    # n documents is taken n times the expected copies, rounded up or down.
+    rows = [(k, f"word w{k}", "ab"[k % 5 > 3]) for k in range(1000)] + [(2000, "only", None), (2001, "", ""), (2002, None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = defaultdict(list)
+    for r in source_mix.mix_sources(docs).collect():
+        copies[r.source].append((r.copies, r.target / r.source_size if r.source_size else 0.0))
+    for found in copies.values():
+        expected = found[0][1]
+        assert {c for c, _ in found} <= {int(expected), int(expected) + 1}
+        assert abs(sum(c for c, _ in found) - expected * len(found)) < 1 + 1e-6
+    assert {c for c, _ in copies[""]} == {0}
+
+
+def test_mix_moves_texts_once_and_counts_words_outside_filters(spark, sf001):
+    mixed = source_mix.mix_sources(spark.read.parquet(f"{sf001}/documents.parquet").hint("merge"))
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Filter" in x and "split(" in x]
+    texts = plan[: plan.index("documents.parquet")]  # down to the scan of texts
+    assert len([x for x in texts.splitlines() if " Exchange " in x]) <= 1
 
 
 def test_site_boilerplate(spark, monkeypatch):
