@@ -7,6 +7,9 @@ stage takes is stored as Parquet files, so each row has a number that stays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,24 @@ from presswatch.operators.joins import sized_broadcast
 MAX_BROADCAST_IDS = 2_000_000  # contaminated documents; more are joined by a shuffle
 
 
+READ = ("doc_id", "text", "lang", "source")  # columns that the stages work on
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """``stage`` with all other columns of its input set aside under names that no
+    operator uses, and given back as they were."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        aside = {c: c if c in READ else f"input column {n}" for n, c in enumerate(docs.columns)}
+        found = stage(spark, docs.select(*[column(c).alias(name) for c, name in aside.items()]), tables_dir)
+        return found.select(*[column(name).alias(c) for c, name in aside.items()])
+
+    return run_stage
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """Stored ``docs`` with ``row_number``, unique to each row: its file's number,
     then its place in the file.  Reading the files in other parts doesn't change it."""
@@ -31,12 +52,14 @@ def numbered(docs: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(files), "row_file").select(*[column(c) for c in docs.columns], number.alias("row_number"))
 
 
+@keeps_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents written in one of the languages that the labelled ones show."""
     found = identify_languages(docs, docs.select("lang", "text"))
     return found.where("NOT rejected").select(*[column(c) for c in docs.columns])
 
 
+@keeps_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents that share four fifths of their five-word shingles, directly or
     through others, the one with the smallest id; one without an id only if none has
@@ -48,6 +71,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     return rows.join(leaders, "row_number", "left_semi").select(*[column(c) for c in docs.columns])
 
 
+@keeps_columns
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any phrase of a benchmark item."""
     rows = numbered(docs)
@@ -56,6 +80,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return rows.join(hit, "row_number", "left_anti").select(*[column(c) for c in docs.columns])
 
 
+@keeps_columns
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
     mixed = mix_sources(docs)
