@@ -7,8 +7,10 @@ a given share; a group is all that links connect.  No link is missed:
 2. The range of shingle hashes is cut into more parts than two similar sets can
    have differences, so they agree on all of some part.  Sets that agree on a
    part, directly or through others, form a cluster: all links are within clusters.
-3. Each cluster is joined with itself by signature trees, in blocks of a bounded
-   size, and the links found are connected.
+3. Signature trees join each cluster, in blocks of a bounded size.  The sets of a
+   large cluster are first joined within their own block, which also holds one set of
+   the cluster that all blocks have.  Only sets that this leaves outside the cluster's
+   largest group are then compared with those of other blocks.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
@@ -161,17 +163,9 @@ def _clustered(texts: DataFrame, size: int, numerator: int, denominator: int) ->
     return connected_components(parts.selectExpr("a", "min(a) OVER (PARTITION BY part) AS b"))
 
 
-def _joined(sets: DataFrame, numerator: int, denominator: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect the similar sets of each cluster.
-
-    ``sets``: ``cluster``, ``node``, ``shingles``.  A large cluster is dealt into
-    blocks; each pair of blocks is a task's work.
-    """
-    sizes = sets.groupBy("cluster").agg(F.count("node").alias("n"), F.sum(F.size("shingles")).alias("s"))
-    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("s") / BLOCK_SHINGLES), F.lit(1)).cast("int")
-    dealt = sets.join(sizes.where("n > 1").select("cluster", blocks.alias("blocks")), "cluster")
-    dealt = dealt.withColumn("block", F.pmod(F.hash("node"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = dealt.select("cluster", "node", "shingles", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+def _links(dealt: DataFrame, numerator: int, denominator: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect the similar sets of each ``cluster``, ``i`` and
+    ``j``: within block ``i`` if ``i`` is ``j``, else between the two ``block``s."""
 
     def join(table: pa.Table) -> pa.Table:
         node, block = table["node"].to_numpy(), table["block"].to_numpy()
@@ -179,14 +173,60 @@ def _joined(sets: DataFrame, numerator: int, denominator: int) -> DataFrame:
         lists = table["shingles"].combine_chunks()
         values, at = lists.values.to_numpy(), lists.offsets.to_numpy()
         _, once = np.unique(node, return_index=True)  # repeated rows of a set
-        once = once[np.lexsort((node[once], np.diff(at)[once], block[once] != i))]
+        # Similar sets mostly have the same smallest shingle, so they become neighbours.
+        once = once[np.lexsort((node[once], values[at[once]], block[once] != i))]
         sets_ = [values[at[k] : at[k + 1]] for k in once]
         cut = int((block[once] == i).sum())
         root = linked_sets(sets_, None, numerator, denominator) if i == j else linked_sets(sets_[:cut], sets_[cut:], numerator, denominator) if 0 < cut < len(once) else np.arange(len(once))
         linked = root != np.arange(len(root))
         return pa.table({"a": node[once][linked], "b": node[once][root[linked]]})
 
-    return pairs.groupBy("cluster", "i", "j").applyInArrow(join, "a long, b long")
+    return dealt.select("cluster", "node", "shingles", "block", "i", "j").groupBy("cluster", "i", "j").applyInArrow(join, "a long, b long")
+
+
+def _in_blocks(sets: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``sets`` of more than one set for each of ``keys``, with the number of their
+    blocks as ``name``."""
+    sizes = sets.groupBy(*keys).agg(F.count("node").alias("n"), F.sum(F.size("shingles")).alias("s"))
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("s") / BLOCK_SHINGLES), F.lit(1)).cast("int")
+    return sizes.select(*keys, "n", blocks.alias(name))
+
+
+def _each(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _joined(sets: DataFrame, numerator: int, denominator: int) -> DataFrame:
+    """``node`` and ``root`` of the sets (``cluster``, ``node``, ``shingles``) that links
+    connect, directly or through others."""
+    blocks = _in_blocks(sets, ["cluster"], "blocks").where("n > 1").drop("n")
+    dealt = sets.join(blocks, "cluster").withColumn("block", F.pmod(F.hash("node"), "blocks"))
+    shared = sets.groupBy("cluster").agg(F.min("node").alias("node"))
+    shared = dealt.where("blocks > 1").join(shared, ["cluster", "node"], "left_semi").withColumn("block", _each("blocks"))
+    own = dealt.unionByName(shared).withColumn("i", F.col("block")).withColumn("j", F.col("block"))
+    links = stored(_links(own, numerator, denominator), "block-links")
+    large = dealt.where("blocks > 1").select("cluster", "node", "shingles")
+    if large.isEmpty():
+        return connected_components(links)
+
+    placed = large.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = stored(placed, "placed-sets")
+    counts = placed.groupBy("cluster", "root").agg(F.count("node").alias("n"))
+    main = counts.groupBy("cluster").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
+    main, _ = sized_broadcast(main, MAX_BROADCAST_SAMPLES)
+    placed = placed.join(main, "cluster").withColumn("apart", F.col("root") != F.col("main"))
+    sizes = _in_blocks(placed, ["cluster", "apart"], "blocks")
+    sizes = sizes.groupBy("cluster").agg(F.max(F.when(F.col("apart"), F.col("blocks"))).alias("rest"), F.max(F.when(~F.col("apart"), F.col("blocks"))).alias("most"))
+    sizes, _ = sized_broadcast(sizes.where("rest IS NOT NULL"), MAX_BROADCAST_SAMPLES)
+    placed = placed.join(sizes, "cluster").drop("root", "main")
+    place = F.hash("node")
+    rest = placed.where("apart").withColumn("block", F.pmod(place, "rest"))
+    among = rest.withColumn("other", _each("rest")).withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("other")
+    # Blocks of the largest group are numbered after those of the rest.
+    towards = rest.withColumn("i", F.col("block")).withColumn("j", _each("most")).withColumn("j", F.col("rest") + F.col("j"))
+    back = placed.where("NOT apart").withColumn("block", F.col("rest") + F.pmod(place, "most")).withColumn("j", F.col("block")).withColumn("i", _each("rest"))
+    more = _links(among.unionByName(towards).unionByName(back), numerator, denominator)
+    return connected_components(links.unionByName(more))
 
 
 def group_similar(docs: DataFrame, size: int = 5, numerator: int = 8, denominator: int = 10, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -219,11 +259,12 @@ def group_similar(docs: DataFrame, size: int = 5, numerator: int = 8, denominato
         return [set_hashes(shingles, bounds), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(shingles.view(np.int64)))]
 
     sets = stored(with_text_columns(texts_of, [StructField("node", LongType()), StructField("shingles", ArrayType(LongType()))], spell, keep=["cluster"]), "clustered-sets")
-    groups = connected_components(_joined(sets, numerator, denominator))
+    groups = _joined(sets, numerator, denominator)
 
     own = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))
     placed = stored(described.join(groups, "node", "left").select("key", "n_shingles", own.alias("root")), "placed-documents")
-    smallest = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("key").alias("least"))
+    # Stored first, so that a group of very many documents is split over tasks in the join.
+    smallest = stored(placed.where("root IS NOT NULL").groupBy("root").agg(F.min("key").alias("least")), "smallest-keys")
     return placed.join(smallest, "root", "left").select(F.col("key").alias(key), "n_shingles", F.when(F.col("root").isNull(), F.col("key")).otherwise(F.col("least")).alias("component_id"))
 
 

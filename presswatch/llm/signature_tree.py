@@ -5,14 +5,23 @@ sets, nodes hold the bits of all sets below them and their range of sizes.  Two
 nodes are compared level by level: if the bits they share, and their sizes,
 can't give any pair below them the overlap asked for, the pair is dropped with
 everything below.
+
+That works if neighbouring leaves are alike, so that a node's bitmap isn't much fuller
+than theirs, and if bitmaps have many more bits than a set has elements.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-WORDS = 64  # 64-bit words of a signature
 FAN_OUT = 8
+BITS = 2 * FAN_OUT**2  # for each element of an average set: nodes of unlike sets then share too few bits
+WORDS_AT_ONCE = 1 << 20
+
+
+def signature_words(sets: list[np.ndarray]) -> int:
+    """64-bit words of the signatures of these sets."""
+    return max(1, -(-BITS * sum(map(len, sets)) // (64 * max(1, len(sets)))))
 
 
 class SignatureTree:
@@ -20,12 +29,13 @@ class SignatureTree:
     ``most`` (sizes), and ``hidden``: at most so many elements of a set below
     share a bit with another of its elements."""
 
-    def __init__(self, sets: list[np.ndarray]):
+    def __init__(self, sets: list[np.ndarray], words: int | None = None):
+        words = words or signature_words(sets)
         size = np.array([len(s) for s in sets], dtype=np.int64)
-        bits = np.zeros((len(sets), WORDS), dtype=np.uint64)
+        bits = np.zeros((len(sets), words), dtype=np.uint64)
         values = np.concatenate(sets).astype(np.uint64)
         row = np.repeat(np.arange(len(sets)), size)
-        place = values % np.uint64(WORDS * 64)
+        place = values % np.uint64(words * 64)
         np.bitwise_or.at(bits, (row, (place >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (place & np.uint64(63)))
         hidden = size - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
         self.levels = [(bits, size, size, hidden)]
@@ -41,8 +51,9 @@ def _possible(a: tuple, b: tuple, i: np.ndarray, j: np.ndarray, similarity: floa
     sizes = (a[2][i] >= similarity * b[1][j] - 1e-9) & (b[2][j] >= similarity * a[1][i] - 1e-9)
     i, j = i[sizes], j[sizes]
     shared = np.empty(len(i), dtype=np.int64)
-    for k in range(0, len(i), 1 << 14):
-        part = slice(k, k + (1 << 14))
+    step = max(1, WORDS_AT_ONCE // a[0].shape[1])
+    for k in range(0, len(i), step):
+        part = slice(k, k + step)
         shared[part] = np.bitwise_count(a[0][i[part]] & b[0][j[part]]).sum(axis=1, dtype=np.int64)
     overlap = shared + np.minimum(a[3][i], b[3][j])
     needed = similarity / (1 + similarity) * (a[1][i] + b[1][j])
@@ -92,9 +103,10 @@ def linked_sets(left: list[np.ndarray], right: list[np.ndarray] | None, numerato
     group of near copies takes about as many exact checks as it has sets.
     """
     similarity = numerator / denominator
-    tree = SignatureTree(left)
-    i, j = candidate_pairs(tree, tree if right is None else SignatureTree(right), similarity)
     sets = left if right is None else left + right
+    words = signature_words(sets)
+    tree = SignatureTree(left, words)
+    i, j = candidate_pairs(tree, tree if right is None else SignatureTree(right, words), similarity)
     j = j if right is None else j + len(left)
     root = np.arange(len(sets))
     while len(i):

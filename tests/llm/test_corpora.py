@@ -83,6 +83,36 @@ def test_signature_tree_loses_no_pair():
     assert len(found) < len(sets) ** 2 / 8
 
 
+@pytest.mark.parametrize("size", [100, 1000])
+def test_signature_tree_drops_unlike_sets_above_its_leaves(monkeypatch, size):
+    rng = np.random.default_rng(5)
+    sets = [np.sort(rng.integers(0, 2**52, size)) for _ in range(600)]
+    sets += [np.sort(np.append(s[1:], rng.integers(0, 2**52, 1))) for s in sets[:100]]  # near copies
+    sets.sort(key=lambda s: s[0])
+    compared, possible = [], signature_tree._possible
+    monkeypatch.setattr(signature_tree, "_possible", lambda a, b, i, j, s: compared.append(len(i)) or possible(a, b, i, j, s))
+    tree = signature_tree.SignatureTree(sets)
+    found, _ = signature_tree.candidate_pairs(tree, tree, 0.8)
+    assert len(found) == 100
+    assert compared[-1] < len(sets) ** 2 / 2 / 20  # leaves
+
+
+def test_large_clusters_are_copied_a_few_times_only(spark, monkeypatch):
+    """Made-up sets: a thousand near copies, and a few that only share a cluster with them."""
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 20)
+    base = list(range(1000, 1100))
+    sets = [(1, k, sorted([*base[: k % 100], *base[k % 100 + 1 :], k])) for k in range(1000)]
+    sets += [(1, 2000 + k, sorted([*base[:40], *range(5000 + k // 2 * 100, 5060 + k // 2 * 100)])) for k in range(6)]
+    copies, links = [], shingle_join._links
+    monkeypatch.setattr(shingle_join, "_links", lambda dealt, *a: copies.append(dealt.count()) or links(dealt, *a))
+    found = shingle_join._joined(spark.createDataFrame(sets, "cluster long, node long, shingles array<long>"), 8, 10).collect()
+    groups = defaultdict(set)
+    for r in found:
+        groups[r.root].add(r.node)
+    assert sorted(map(len, groups.values())) == [2, 2, 2, 1000]
+    assert sum(copies) < 3 * len(sets)  # comparing all blocks would copy each set 50 times
+
+
 def test_connected_components(spark):
     edges = spark.createDataFrame([(5, 3), (3, 9), (9, 20), (7, 8), (4, 4)], "a long, b long")
     assert {r.node: r.root for r in connected_components(edges).collect()} == {3: 3, 5: 3, 9: 3, 20: 3, 7: 7, 8: 7}
