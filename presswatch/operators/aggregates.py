@@ -126,27 +126,17 @@ def slide_slots(parts: DataFrame, slot: str, keys: Sequence[str], size: str, ste
 MAX_BROADCAST_OFFSETS = 2_000_000
 
 
-def weighted_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    percents: Sequence[int] = (10, 50, 90),
-    partitions: int | None = None,
-) -> DataFrame:
-    """Exact weighted percentiles of ``value`` per group of ``keys``.
-
-    Returns ``keys``, ``n`` (the sum of weights of non-NULL values) and one
-    column ``p<N>`` per percent: the nearest-rank percentile, the value holding
-    rank ``max(1, ceil(N * n / 100))`` among the ``n`` weighted values sorted
-    ascending.  Groups without a non-NULL value are absent.
+def weighted_ranks(df: DataFrame, keys: Sequence[str], value: str, partitions: int | None = None) -> DataFrame:
+    """Each distinct non-NULL ``value`` of a group of ``keys`` with the group's sum of
+    weights ``n``, its own weight ``_w`` and the last rank it holds, ``_hi``.
 
     A weight is never expanded into rows.  Weights are summed per distinct
     (group, value); those rows are range-partitioned on (keys, value), so a
     group holding a large share of all rows is split over many tasks, and each
     task takes running sums of its slice.  A small table of per-(task, group)
     totals gives every slice its offset in the group, which turns the running
-    sums into global ranks; only the rows covering a target rank are kept.
-    The ranked slices are checkpointed, so the input is computed once.
+    sums into global ranks.  The ranked slices are checkpointed, so the input is
+    computed once.
     """
     w = weight(df)
     values = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum(w).cast("long").alias("_w"))
@@ -169,10 +159,29 @@ def weighted_quantiles(
     cond = slices["_task"] == offsets["_o_task"]
     for k in keys:
         cond = cond & slices[k].eqNullSafe(offsets[f"_o_{k}"])
-    ranked = slices.join(offsets, cond, "inner").select(
+    return slices.join(offsets, cond, "inner").select(
         *keys, value, "n", (F.col("_off") + F.col("_cum")).alias("_hi"), "_w"
     )
 
+
+def weighted_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Sequence[int] = (10, 50, 90),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Exact weighted percentiles of ``value`` per group of ``keys``.
+
+    Returns ``keys``, ``n`` (the sum of weights of non-NULL values) and one
+    column ``p<N>`` per percent: the nearest-rank percentile, the value holding
+    rank ``max(1, ceil(N * n / 100))`` among the ``n`` weighted values sorted
+    ascending.  Groups without a non-NULL value are absent.
+
+    Only the rows of ``weighted_ranks`` that cover a target rank are kept.
+    """
+    ranked = weighted_ranks(df, keys, value, partitions)
+
     def rank_of(pct: int) -> Column:
         # max(1, ceil(pct * n / 100)) in integer arithmetic.
         return F.greatest(F.lit(1).cast("long"), F.expr(f"(n * {int(pct)} + 99) div 100"))
