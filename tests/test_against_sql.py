@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from presswatch.plans import actors, coverage, ingest, layout, map_views, opinions, publishers, quality, serving, trends
+from presswatch.plans import actors, coverage, ingest, layout, map_views, opinions, origins, publishers, quality, serving, trends
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -56,6 +56,7 @@ CASES = {
     "relative_country_tone": (publishers.relative_country_tone_job, publishers.RELATIVE_COUNTRY_TONE_SQL),
     "attribute_publishers": (publishers.attribute_publishers_job, publishers.ATTRIBUTE_PUBLISHERS_SQL),
     "actor_opinions": (actors.actor_opinions_job, actors.ACTOR_OPINIONS_SQL),
+    "origin_shifts": (origins.origin_shifts_job, origins.ORIGIN_SHIFTS_SQL),
     "opinion_trend": (trends.opinion_trend_job, trends.OPINION_TREND_SQL),
     "top_countries_daily": (trends.top_countries_daily_job, trends.TOP_COUNTRIES_DAILY_SQL),
     "publisher_concentration": (trends.publisher_concentration_job, trends.PUBLISHER_CONCENTRATION_SQL),
@@ -73,7 +74,7 @@ def test_job_matches_sql(spark, sf001, name):
     assert_same_rows(df.collect(), expected)
 
 
-@pytest.mark.parametrize("name", ["daily_opinions", "mentions_from_feed", "unknown_domains", "validate_opinion_cells", "opinion_trend", "publisher_concentration", "event_day_opinions", "arrival_delays", "event_class_opinions", "clean_media_sources", "attribute_publishers", "actor_opinions", "relative_country_tone", "event_coverage", "affected_country_opinions", "feed_gaps"])
+@pytest.mark.parametrize("name", ["daily_opinions", "mentions_from_feed", "unknown_domains", "validate_opinion_cells", "opinion_trend", "publisher_concentration", "event_day_opinions", "arrival_delays", "event_class_opinions", "clean_media_sources", "attribute_publishers", "actor_opinions", "origin_shifts", "relative_country_tone", "event_coverage", "affected_country_opinions", "feed_gaps"])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     expected = duck(odd_dir).execute(sql).fetchall()
