@@ -69,9 +69,14 @@ def filter_events(events: DataFrame, condition: Column | None = None) -> DataFra
     return events.where(actor_code() if condition is None else condition)
 
 
+def is_web() -> Column:
+    """The mention was published on the web (``MentionType`` 1)."""
+    return F.col("MentionType") == WEB
+
+
 def filter_web_mentions(mentions: DataFrame) -> DataFrame:
-    """Mentions published on the web (``MentionType`` 1)."""
-    return mentions.where(F.col("MentionType") == WEB)
+    """Mentions published on the web."""
+    return mentions.where(is_web())
 
 
 def _as_date(value) -> Column:

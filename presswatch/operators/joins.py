@@ -33,14 +33,14 @@ MAX_BROADCAST_LISTINGS = 2_000_000
 MAX_BROADCAST_EVENT_IDS = 4_000_000
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+def sized_broadcast(df: DataFrame, max_rows: int | None) -> tuple[DataFrame, bool]:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    Returns the frame and whether it is broadcast.  The count is one pass over
+    Returns the frame and whether it is broadcast.  With ``max_rows=None`` nothing
+    is counted or marked: Spark picks the smaller side itself.  The count is one pass over
     a side that is already reduced, so it is cheap next to the fact table.
     """
-    n = df.count()
-    if n <= max_rows:
+    if max_rows is not None and df.count() <= max_rows:
         return F.broadcast(df), True
     return df, False
 

@@ -22,7 +22,7 @@ from presswatch.functions.dates import day_of_int, instant_of, mention_day
 from presswatch.functions.lines import split_fields, typed_field
 from presswatch.functions.tones import truncate_tone
 from presswatch.operators.analytics import first_row
-from presswatch.operators.filters import actor_code, actor_preset, filter_events, filter_web_mentions
+from presswatch.operators.filters import actor_code, actor_preset, filter_events, filter_web_mentions, is_web
 from presswatch.operators import aggregates as agg
 from presswatch.operators.joins import MAX_BROADCAST_EVENT_IDS, MAX_BROADCAST_LISTINGS, lookup_first_country, sized_broadcast
 from presswatch.plans.opinions import OPINION_KEYS, feed, opinions_of_events, store_opinions
@@ -78,14 +78,14 @@ def events_short(export: DataFrame) -> DataFrame:
     )
 
 
-def _listed(web: DataFrame, media: DataFrame, max_rows: int) -> DataFrame:
+def _listed(web: DataFrame, media: DataFrame, max_rows: int | None) -> DataFrame:
     # Every listing of a domain is a row of the table, so join the listings themselves.
     listings = media.where(F.col("DomainName").isNotNull()).select("DomainName", "FIPSCountryCode")
     listings, _ = sized_broadcast(listings, max_rows)
     return web.join(listings, web["MentionSourceName"] == listings["DomainName"], "inner")
 
 
-def shape_mentions(web: DataFrame, media: DataFrame, tone: str = "exact", max_rows: int = MAX_BROADCAST_LISTINGS) -> DataFrame:
+def shape_mentions(web: DataFrame, media: DataFrame, tone: str = "exact", max_rows: int | None = MAX_BROADCAST_LISTINGS) -> DataFrame:
     """Web mention rows joined with their listings, in the five-column shape."""
     listed = _listed(web, media, max_rows)
     t = F.col("MentionDocTone")
@@ -174,10 +174,10 @@ def scan_feed_files_regex(listing: DataFrame, regex: str) -> DataFrame:
     return arc.describe_files(arc.select_archives_regex(meta, regex))
 
 
-def _typed(lines: DataFrame, positions: dict[str, int], fields: list[tuple[str, object]]) -> DataFrame:
+def _typed(lines: DataFrame, positions: dict[str, int], fields: list[tuple[str, object]], keep: tuple[str, ...] = ()) -> DataFrame:
     types = dict(fields)
     parts = split_fields("line")
-    return lines.select(*[typed_field(parts, i, types[name]).alias(name) for name, i in positions.items()])
+    return lines.select(*keep, *[typed_field(parts, i, types[name]).alias(name) for name, i in positions.items()])
 
 
 def events_of_lines(lines: DataFrame, condition: Column | None = None) -> DataFrame:
@@ -191,6 +191,25 @@ def mentions_of_lines(lines: DataFrame, media: DataFrame, tone: str = "exact") -
     return shape_mentions(filter_web_mentions(typed), media, tone)
 
 
+def records_of_archives(archives: DataFrame) -> DataFrame:
+    """The records of both tables in one pass over mixed archives.
+
+    ``kind`` is ``event`` (of the US government), ``mention`` (on the web) or
+    ``unreadable``, one row for such an archive; columns of the other kind mean nothing.
+    """
+    lines = arc.unzip_lines(archives, on_error="mark")
+    is_export = arc.file_name("path").rlike(r"[.]export[.]CSV[.]zip$")
+    kind = F.when(F.col("entry").isNull(), "unreadable").when(F.length("line") > 0, F.when(is_export, "event").otherwise("mention"))
+    typed = _typed(
+        lines.withColumn("kind", kind).where(F.col("kind").isNotNull()),
+        EVENT_POSITIONS | MENTION_POSITIONS,
+        schemas.EVENT_FIELDS + schemas.MENTION_FIELDS,
+        keep=("kind", "path"),
+    )
+    kept = F.when(F.col("kind") == "event", actor_code()).when(F.col("kind") == "mention", is_web()).otherwise(True)
+    return typed.where(kept)
+
+
 def events_of_archives(listing: DataFrame, glob: str = "*", condition: Column | None = None) -> DataFrame:
     """Event archives matching ``glob`` to events-table rows.  An unreadable
     selected archive fails the job, naming it."""

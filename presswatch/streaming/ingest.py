@@ -12,47 +12,61 @@ re-run after a failure rewrites the same rows instead of adding them again.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from presswatch import schemas
-from presswatch.plans.ingest import events_of_lines, mentions_of_lines
+from presswatch.plans.ingest import project_events, records_of_archives, shape_mentions
 from presswatch.sources import archives as arc
 from presswatch.sources import sinks
 
 
-def _overwrite_batch(df: DataFrame, location: str, partition_by: tuple[str, ...]) -> None:
-    (
+LANES = 8
+# Each lane has this many batch ids to itself, so that lanes writing to the same tables never share a partition.
+LANE_BATCHES = 10**12
+
+
+def _overwriting(df: DataFrame) -> DataFrameWriter:
+    """A writer that makes few folders and marker files: small batches spend most of
+    their time on those.  Should a write stop halfway, its batch is written again."""
+    return (
         df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(location)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
     )
 
 
+def _overwrite_batch(df: DataFrame, location: str, partition_by: tuple[str, ...]) -> None:
+    _overwriting(df).option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(location)
+
+
 def ingest_batch(
-    batch: DataFrame,
+    records: DataFrame,
     batch_id: int,
     media: DataFrame,
     events_location: str,
     mentions_location: str,
     quarantine_location: str,
 ) -> None:
-    """Write one micro-batch of archives to the three tables (idempotent per batch id)."""
-    files = batch.where(arc.file_name("path").rlike(arc.FEED_NAME_REGEX))
-    lines = arc.unzip_lines(files, on_error="mark").persist(StorageLevel.MEMORY_AND_DISK)
+    """Write the ``records_of_archives`` of one micro-batch to the three tables
+    (idempotent per batch id).  Tables it has no rows for are left alone."""
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tag = F.lit(int(batch_id)).cast("long").alias("ingest_batch")
-        is_export = arc.file_name("path").rlike(r"[.]export[.]CSV[.]zip$")
-        events = events_of_lines(lines.where(is_export))
-        _overwrite_batch(events.select("*", tag), events_location, ("ingest_batch",))
-        mentions = sinks.clustered(mentions_of_lines(lines.where(~is_export), media), "MentionDate", ["CountryCode"])
-        _overwrite_batch(mentions.select("*", tag), mentions_location, ("MentionDate", "ingest_batch"))
-        bad = lines.where(F.col("entry").isNull()).select("path", tag)
-        _overwrite_batch(bad, quarantine_location, ("ingest_batch",))
+        kinds = {r.kind for r in records.select("kind").distinct().collect()}
+        if "event" in kinds:
+            events = project_events(records.where("kind = 'event'"))
+            _overwriting(events).parquet(f"{events_location}/ingest_batch={int(batch_id)}")
+        if "mention" in kinds:
+            # The records' size is known by now: if the publishers are more, they aren't copied to every task.
+            mentions = shape_mentions(records.where("kind = 'mention'"), media, max_rows=None)
+            tagged = sinks.clustered(mentions, "MentionDate", ["CountryCode"]).withColumn("ingest_batch", F.lit(int(batch_id)).cast("long"))
+            _overwrite_batch(tagged, mentions_location, ("MentionDate", "ingest_batch"))
+        if "unreadable" in kinds:
+            bad = records.where("kind = 'unreadable'").select("path")
+            _overwriting(bad).parquet(f"{quarantine_location}/ingest_batch={int(batch_id)}")
     finally:
-        lines.unpersist()
+        records.unpersist()
 
 
 def read_archive_stream(spark: SparkSession, source_dir: str, max_files: int = 96) -> DataFrame:
@@ -67,6 +81,36 @@ def read_listing_stream(spark: SparkSession, source_dir: str, max_files: int = 9
     return spark.readStream.schema(schemas.ARCHIVE_LISTING).option("maxFilesPerTrigger", int(max_files)).parquet(source_dir)
 
 
+def write_lanes(listing: DataFrame, source_dir: str, lanes: int = LANES) -> None:
+    """Add listing rows to the folders that ``start_lane_ingests`` reads: one file an
+    archive, in order of ``modificationTime`` in each lane.
+
+    A lane holds archives of one dataset, so that each of its batches fills one table.
+    """
+    is_export = arc.file_name("path").rlike(arc.name_pattern("export")).cast("int")
+    lane = F.pmod(F.xxhash64("path"), F.lit(lanes // 2)) * 2 + is_export if lanes > 1 else F.lit(0)
+    dealt = listing.select(*schemas.ARCHIVE_LISTING.fieldNames(), lane.cast("int").alias("lane"))
+    ordered = dealt.repartition(lanes, "lane").sortWithinPartitions("lane", "modificationTime")
+    ordered.write.option("maxRecordsPerFile", 1).mode("append").partitionBy("lane").parquet(source_dir)
+
+
+def _create_tables(spark: SparkSession, events_location: str, mentions_location: str, quarantine_location: str) -> None:
+    # An overwrite of the partitions of no rows: tables with rows keep them.
+    for location, schema in ((events_location, schemas.EVENTS), (mentions_location, schemas.MENTIONS), (quarantine_location, "path string")):
+        none = spark.createDataFrame([], schema).withColumn("ingest_batch", F.lit(0).cast("long"))
+        _overwrite_batch(none, location, ("ingest_batch",))
+
+
+def _start(archives: DataFrame, media: DataFrame, locations: tuple[str, str, str], checkpoint: str, available_now: bool, first_batch: int = 0) -> StreamingQuery:
+    # Defined on the stream, the records' columns are not built again for each batch.
+    records = records_of_archives(archives.where(arc.file_name("path").rlike(arc.FEED_NAME_REGEX)))
+    writer = records.writeStream.foreachBatch(
+        lambda df, batch_id: ingest_batch(df, first_batch + batch_id, media, *locations)
+    ).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def start_archive_ingest(
     archives: DataFrame,
     media: DataFrame,
@@ -81,11 +125,38 @@ def start_archive_ingest(
     ``available_now=True`` processes what has arrived, in the stream's batches, and
     stops (a scheduled run); otherwise it polls.
     """
-    writer = archives.writeStream.foreachBatch(
-        lambda df, batch_id: ingest_batch(df, batch_id, media, events_location, mentions_location, quarantine_location)
-    ).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    locations = (events_location, mentions_location, quarantine_location)
+    _create_tables(archives.sparkSession, *locations)
+    return _start(archives, media, locations, checkpoint, available_now)
+
+
+def start_lane_ingests(
+    spark: SparkSession,
+    source_dir: str,
+    media: DataFrame,
+    events_location: str,
+    mentions_location: str,
+    quarantine_location: str,
+    checkpoint: str,
+    lanes: int = LANES,
+    max_files: int = 96,
+    available_now: bool = True,
+) -> list[StreamingQuery]:
+    """Ingest the folders of ``write_lanes`` side by side into the same tables.
+
+    A stream runs one batch at a time, and a small batch keeps few cores busy; with
+    many archives, several streams with batches of at most ``max_files`` archives
+    each are done sooner.  Each lane has its own checkpoint, so ``lanes`` may grow
+    between runs but must not shrink.
+    """
+    locations = (events_location, mentions_location, quarantine_location)
+    _create_tables(spark, *locations)
+    queries = []
+    for lane in range(lanes):
+        # The braces make it a pattern, which may match no folder yet.
+        archives = read_listing_stream(spark, f"{source_dir}/{{lane={lane}}}", max_files)
+        queries.append(_start(archives, media, locations, f"{checkpoint}/lane={lane}", available_now, lane * LANE_BATCHES))
+    return queries
 
 
 def read_ingested_mentions(spark: SparkSession, mentions_location: str) -> DataFrame:

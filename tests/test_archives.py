@@ -17,6 +17,7 @@ from presswatch import schemas
 from presswatch.plans import ingest, quality
 from presswatch.sources import archives as arc
 from presswatch.sources.tsv import read_events_tsv, read_mentions_tsv
+from presswatch.streaming import ingest as stream_ingest
 from tests import fixtures as fx
 from tests.compare import assert_same_rows
 
@@ -251,3 +252,40 @@ def test_scans_select_files_by_name(spark, feed_dir):
     assert [os.path.basename(r.path) for r in regex.collect()] == ["20170101000000.gkg.csv.zip"]
     assert regex.first().content is not None
     assert arc.scan_archives_regex(spark, feed_dir, r"^nothing$").count() == 0
+
+
+def test_lanes_load_each_archive_once(spark, feed_dir, scratch_dir):
+    files, media = listing(spark, feed_dir), fx.media(spark)
+    names = ("source", "events", "mentions", "quarantine", "checkpoint")
+    source, events, mentions, quarantine, checkpoint = (os.path.join(scratch_dir, n) for n in names)
+
+    def take_arrived():
+        queries = stream_ingest.start_lane_ingests(spark, source, media, events, mentions, quarantine, checkpoint, lanes=4, max_files=1)
+        for query in queries:
+            query.awaitTermination()
+        return [p["numInputRows"] for query in queries for p in query.recentProgress if p["numInputRows"]]
+
+    is_late = F.col("path").contains("20170101001500")
+    stream_ingest.write_lanes(files.where(~is_late), source, lanes=4)
+    assert take_arrived() == [1] * 4
+    assert stream_ingest.read_quarantine(spark, quarantine).collect() == []
+    stream_ingest.write_lanes(files.where(is_late), source, lanes=4)
+    assert take_arrived() == [1] * 2
+    assert take_arrived() == []  # nothing new
+
+    first = ingest.mentions_of_archives(files, media, glob="20170101000000").collect()
+    assert_same_rows(stream_ingest.read_ingested_mentions(spark, mentions).collect(), first)
+    assert_same_rows(stream_ingest.read_ingested_events(spark, events).collect(), ingest.events_of_archives(files).collect())
+    bad = [r.path for r in stream_ingest.read_quarantine(spark, quarantine).collect()]
+    assert [os.path.basename(p) for p in bad] == ["20170101001500.mentions.CSV.zip"]
+
+
+def test_small_batches_do_not_copy_many_publishers_to_every_task(spark):
+    # Made-up publishers, more than Spark broadcasts by itself.
+    media = spark.range(3_000_000).selectExpr("concat(id, '.example') DomainName", "'US' FIPSCountryCode")
+    web = spark.createDataFrame([(1, 20170101120000, "7.example", "https://7.example/1", 0.5)], "GlobalEventID long, MentionTimeDate long, MentionSourceName string, MentionIdentifier string, MentionDocTone double")
+    web.persist().count()
+    rows = ingest.shape_mentions(web, media, max_rows=None)
+    assert [r.CountryCode for r in rows.collect()] == ["US"]
+    web.unpersist()
+    assert "BuildLeft" in rows._jdf.queryExecution().toString()
